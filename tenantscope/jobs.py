@@ -1,16 +1,26 @@
 """Runnable jobs: each takes ``(spark, data_dir)``, reads the portfolio tables
-under ``data_dir`` and returns the analysis as a lazy DataFrame with default
+under ``data_dir`` and returns the analysis as a DataFrame with default
 parameters.  ``data_dir`` holds ``rental_properties.parquet``,
 ``resident_leases.parquet``, ``benefit_enrollments.parquet`` and
 ``lease_export_lines.parquet``.
+
+Jobs that publish datasets (cleansed tables, refreshes, exports, streams) write
+them under a fresh folder below the session's ``spark.checkpoint.dir`` and
+return the table read back from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantscope.operators import churn, cohorts, findings, metrics, quality, timeline
-from tenantscope.sources.tables import load_portfolio
+from tenantscope.operators import approx, churn, cleanse, cohorts, findings, metrics, models, quality, timeline
+from tenantscope.plans import dashboards, full_run, refresh
+from tenantscope.plans.publishing import Publisher
+from tenantscope.session import scratch_folder
+from tenantscope.sources import lease_csv
+from tenantscope.sources.datasets import exists, publish, read_dataset
+from tenantscope.sources.tables import EXPORT_LINES, load_portfolio, read_table
+from tenantscope.streaming import enrollments as streams
 
 
 def _p(spark: SparkSession, data_dir: str):
@@ -97,3 +107,133 @@ def churn_by_rent_band(spark, data_dir) -> DataFrame: return churn.churn_by_rent
 def churn_by_lease_term(spark, data_dir) -> DataFrame: return churn.churn_by_lease_term(_p(spark, data_dir))
 def retention_impact(spark, data_dir) -> DataFrame: return findings.retention_impact(_p(spark, data_dir))
 def findings_brief(spark, data_dir) -> DataFrame: return findings.findings_brief(_p(spark, data_dir))
+
+
+# Estimates, sketches and distributions
+def approx_distinct_residents_by_benefit(spark, data_dir) -> DataFrame:
+    return approx.approx_distinct_residents_by_benefit(_p(spark, data_dir))
+def approx_rent_quantiles_by_city(spark, data_dir) -> DataFrame:
+    return approx.approx_rent_quantiles_by_city(_p(spark, data_dir))
+def approx_activation_lag_quantiles(spark, data_dir) -> DataFrame:
+    return approx.approx_activation_lag_quantiles(_p(spark, data_dir))
+def heavy_hitter_residents(spark, data_dir) -> DataFrame: return approx.heavy_hitter_residents(_p(spark, data_dir))
+def churn_rate_sample_estimate(spark, data_dir) -> DataFrame:
+    return approx.churn_rate_sample_estimate(_p(spark, data_dir))
+def benefit_co_enrollment(spark, data_dir) -> DataFrame: return approx.benefit_co_enrollment(_p(spark, data_dir))
+def activation_lag_distribution(spark, data_dir) -> DataFrame:
+    return approx.activation_lag_distribution(_p(spark, data_dir))
+
+
+# Models
+def churn_hazard_model(spark, data_dir) -> DataFrame: return models.churn_hazard_model(_p(spark, data_dir))
+
+
+def churn_risk_scores(spark, data_dir) -> DataFrame:
+    """Scores of active residents; the held-out evaluation is published beside them."""
+    scores, evaluation = models.churn_risk_scores(_p(spark, data_dir))
+    out = scratch_folder(spark, "churn_risk_scores")
+    publish(evaluation, out, "evaluation")
+    publish(scores, out, "scores")
+    return read_dataset(spark, out, "scores")
+
+
+# Trusted tables and raw loads
+def lease_cleanse(spark, data_dir) -> DataFrame:
+    p = _p(spark, data_dir)
+    clean, quarantine = cleanse.lease_cleanse(p.leases, p.properties)
+    out = scratch_folder(spark, "lease_cleanse")
+    publish(quarantine, out, "quarantine")
+    publish(clean, out, "leases")
+    return read_dataset(spark, out, "leases")
+
+
+def enrollment_cleanse(spark, data_dir) -> DataFrame:
+    p = _p(spark, data_dir)
+    clean, quarantine = cleanse.enrollment_cleanse(p.enrollments, p.leases)
+    out = scratch_folder(spark, "enrollment_cleanse")
+    publish(quarantine, out, "quarantine")
+    publish(clean, out, "enrollments")
+    return read_dataset(spark, out, "enrollments")
+
+
+def lease_csv_load(spark, data_dir) -> DataFrame:
+    loaded, quarantine = lease_csv.parse_lease_lines(read_table(spark, data_dir, EXPORT_LINES))
+    out = scratch_folder(spark, "lease_csv_load")
+    publish(quarantine, out, "quarantine")
+    publish(loaded, out, "leases")
+    return read_dataset(spark, out, "leases")
+
+
+# Audits, refreshes and exports
+def portfolio_quality_audit(spark, data_dir) -> DataFrame:
+    return refresh.portfolio_quality_audit(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "audit")))
+
+
+def core_metrics_refresh(spark, data_dir) -> DataFrame:
+    return refresh.core_metrics_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "metrics")))
+
+
+def cohort_retention_refresh(spark, data_dir) -> DataFrame:
+    return refresh.cohort_retention_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "cohorts")))
+
+
+def churn_investigation_refresh(spark, data_dir) -> DataFrame:
+    return refresh.churn_investigation_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "churn")))
+
+
+def executive_dashboard_export(spark, data_dir) -> DataFrame:
+    pub = Publisher(spark, scratch_folder(spark, "dashboards/executive"))
+    return dashboards.executive_dashboard_export(_p(spark, data_dir), pub)
+
+
+def retention_dashboard_export(spark, data_dir) -> DataFrame:
+    pub = Publisher(spark, scratch_folder(spark, "dashboards/retention"))
+    return dashboards.retention_dashboard_export(_p(spark, data_dir), pub)
+
+
+def full_analysis_run(spark, data_dir) -> DataFrame:
+    return full_run.full_analysis_run(spark, data_dir, scratch_folder(spark, "full_analysis_run"))
+
+
+# Streams, run until all files present have been processed
+def _stream_result(spark, out: str, schema: str) -> DataFrame:
+    if exists(spark, out):
+        return spark.read.parquet(out)
+    return spark.createDataFrame([], schema)
+
+
+def stream_enrollment_quality(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "stream_enrollment_quality")
+    streams.enrollment_quality_stream(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/result",
+                          "rows_seen bigint, null_enrollment_id bigint, null_resident_id bigint, "
+                          "invalid_activation_rows bigint, invalid_cancellation_rows bigint, "
+                          "suspicious_fee_rows bigint, same_day_cancellation_rows bigint")
+
+
+def stream_daily_enrollments(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "stream_daily_enrollments")
+    streams.daily_enrollments_stream(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/result", "enrollment_date date, enrollments bigint, activated bigint")
+
+
+def stream_mrr_by_benefit(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "stream_mrr_by_benefit")
+    streams.mrr_by_benefit_stream(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/result",
+                          "benefit_type string, active_enrollments bigint, mrr_contribution bigint")
+
+
+def stream_weekly_enrollments_watermarked(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "stream_weekly_enrollments")
+    streams.weekly_enrollments_watermarked(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/result",
+                          "week_start date, week_end date, enrollments bigint, activated bigint")
+
+
+def lease_upsert_stream(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "lease_upsert_stream")
+    streams.lease_upsert_stream(spark, data_dir, f"{work}/leases", f"{work}/quarantine", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/leases",
+                          "resident_id string, property_id string, lease_start_date date, lease_end_date date, "
+                          "move_out_date date, rent_amount bigint")
