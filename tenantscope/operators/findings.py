@@ -63,23 +63,25 @@ FIGURES = ("alexandria_churn_pct", "rest_churn_pct", "alexandria_lift_pct", "res
 def findings_brief(p: Portfolio, city: str = "Alexandria", site: str = "P017") -> DataFrame:
     """Nine headline figures, each a double (NULL when its source row is absent)."""
     def pick(df, key_col, key, cols_as):
-        sel = df.where(F.col(key_col) == F.lit(key))
-        return [sel.select(F.lit(name).alias("figure"), F.col(c).cast("double").alias("value"))
-                for c, name in cols_as]
-    lift = churn_lift_by_city(p)
-    impact = retention_impact(p)
+        """The named columns of one row of ``df`` as (figure, value) rows, one pass over ``df``."""
+        figures = F.explode(F.array(*[F.struct(F.lit(name).alias("figure"), F.col(c).cast("double").alias("value"))
+                                      for c, name in cols_as]))
+        return [df.where(F.col(key_col) == F.lit(key)).select(figures.alias("f")).select("f.*")]
     speed = churn_by_activation_speed(p)
-    gap = dq_activation_gap(p)
+    speed_wide = speed.groupBy().agg(
+        F.max(F.when(F.col("activation_group") == EARLY_LABEL, F.col("churn_rate_pct"))).alias("early"),
+        F.max(F.when(F.col("activation_group") == LATE_LABEL, F.col("churn_rate_pct"))).alias("late"),
+    ).withColumn("_k", F.lit(1))
     parts = (
-        pick(lift, "city", city, [("churn_rate_pct", "alexandria_churn_pct"),
-                                  ("rest_churn_rate_pct", "rest_churn_pct"),
-                                  ("relative_lift_pct", "alexandria_lift_pct")])
-        + pick(impact, "city", city, [("residents_retained", "residents_retained"),
-                                      ("carr_preserved", "carr_preserved")])
-        + pick(speed, "activation_group", EARLY_LABEL, [("churn_rate_pct", "early_churn_pct")])
-        + pick(speed, "activation_group", LATE_LABEL, [("churn_rate_pct", "late_churn_pct")])
-        + pick(gap, "property_id", site, [("null_activation_pct", "p017_null_activation_pct"),
-                                          ("portfolio_null_activation_pct", "portfolio_null_activation_pct")])
+        pick(churn_lift_by_city(p), "city", city, [("churn_rate_pct", "alexandria_churn_pct"),
+                                                   ("rest_churn_rate_pct", "rest_churn_pct"),
+                                                   ("relative_lift_pct", "alexandria_lift_pct")])
+        + pick(retention_impact(p), "city", city, [("residents_retained", "residents_retained"),
+                                                   ("carr_preserved", "carr_preserved")])
+        + pick(speed_wide, "_k", 1, [("early", "early_churn_pct"), ("late", "late_churn_pct")])
+        + pick(dq_activation_gap(p), "property_id", site,
+               [("null_activation_pct", "p017_null_activation_pct"),
+                ("portfolio_null_activation_pct", "portfolio_null_activation_pct")])
     )
     found = reduce(DataFrame.unionByName, parts).groupBy("figure").agg(F.first("value").alias("value"))
     names = p.leases.sparkSession.createDataFrame([(f, i) for i, f in enumerate(FIGURES)],

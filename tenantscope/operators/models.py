@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,14 +143,17 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
     labelled = (feats.where(F.col("lease_start_date") <= F.date_sub(a, 365))
                 .withColumn("label", F.coalesce((d.between(0, 365)).cast("double"), F.lit(0.0))))
     bucket = (F.abs(F.xxhash64(F.lit(seed), F.col("resident_id"))) % 1000) < int(holdout * 1000)
-    train = labelled.where(~bucket)
+    # The optimiser passes over the training rows once per iteration; keep them
+    # materialised (spilling to disk as needed) instead of recomputing the joins.
+    train = labelled.where(~bucket).persist(StorageLevel.MEMORY_AND_DISK)
     test = labelled.where(bucket)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ])
     model = pipeline.fit(train)
+    train.unpersist()
     prob = vector_to_array(F.col("probability"))[1]
     city_rate = train.groupBy("city").agg(F.avg("label").alias("baseline"))
     scored_test = (model.transform(test).withColumn("score", prob)

@@ -21,8 +21,7 @@ def executive_dashboard_export(p: Portfolio, pub: Publisher) -> DataFrame:
         "churn_by_activation_speed": churn.churn_by_activation_speed,
     }
     start = len(pub.records)
-    for name, build in builders.items():
-        pub.put(name, lambda build=build: build(p))
+    pub.put_all({name: (lambda build=build: build(p)) for name, build in builders.items()})
     return p.leases.sparkSession.createDataFrame(pub.records[start:], "dataset string, row_count bigint")
 
 
@@ -39,6 +38,5 @@ def retention_dashboard_export(p: Portfolio, pub: Publisher, as_of: str = AS_OF)
         "churn_by_activation_status": lambda: churn.churn_by_activation_status(p),
     }
     start = len(pub.records)
-    for name, build in builders.items():
-        pub.put(name, build)
+    pub.put_all(builders)
     return p.leases.sparkSession.createDataFrame(pub.records[start:], "dataset string, row_count bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +26,32 @@ class Publisher:
         self._done = done
         self._mark = mark
 
-    def put(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def _write(self, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
         target = f"{self.root}/{name}"
         if not (self._done and self._done(target)):
             publish(build(), self.root, name)
             if self._mark:
                 self._mark(target)
         df = read_dataset(self.spark, self.root, name)
-        self.records.append((name, df.count()))
+        return df, df.count()
+
+    def put(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        df, n = self._write(name, build)
+        self.records.append((name, n))
         return df
 
+    def put_all(self, builders: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> dict[str, DataFrame]:
+        """Publish independent datasets as concurrent Spark jobs; records keep the given order.
+
+        Small result datasets leave most of a cluster idle when written one at a
+        time; submitting a few jobs at once keeps the executors busy.
+        """
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            futures = {name: pool.submit(self._write, name, build) for name, build in builders.items()}
+            done = {name: f.result() for name, f in futures.items()}
+        for name in builders:
+            self.records.append((name, done[name][1]))
+        return {name: done[name][0] for name in builders}
+
     def report(self) -> DataFrame:
         return self.spark.createDataFrame(self.records, "dataset string, row_count bigint")

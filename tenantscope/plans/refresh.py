@@ -41,9 +41,10 @@ def portfolio_quality_audit(p: Portfolio, pub: Publisher, as_of: str = AS_OF) ->
         ("dq_future_lease_ends", lambda: quality.dq_future_lease_ends(p, as_of), "future_lease_end_rows"),
         ("dq_same_day_cancellations", lambda: quality.dq_same_day_cancellations(p), "same_day_cancellation_rows"),
     ]
+    published = pub.put_all({name: build for name, build, _ in checks})
     counts = []
-    for name, build, how in checks:
-        df = pub.put(name, build)
+    for name, _, how in checks:
+        df = published[name]
         if how is None:
             value = df.count()
         elif callable(how):
@@ -51,29 +52,29 @@ def portfolio_quality_audit(p: Portfolio, pub: Publisher, as_of: str = AS_OF) ->
         else:
             value = df.agg(F.coalesce(F.sum(how), F.lit(0)).cast("long")).first()[0]
         counts.append((name, int(value or 0)))
-    pub.put("dq_missing_activation_by_property", lambda: quality.dq_missing_activation_by_property(p))
-    pub.put("dq_activation_gap", lambda: quality.dq_activation_gap(p))
+    pub.put_all({"dq_missing_activation_by_property": lambda: quality.dq_missing_activation_by_property(p),
+                 "dq_activation_gap": lambda: quality.dq_activation_gap(p)})
     summary = p.leases.sparkSession.createDataFrame(counts, "check_name string, violations bigint")
     return pub.put("portfolio_quality_audit", lambda: summary)
 
 
 def core_metrics_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
     """Publish the ten core metric datasets and return the executive summary row."""
-    for name in ("active_units", "occupancy_by_property", "mrr", "carr", "mrr_by_benefit",
-                 "activation_by_benefit", "activation_rate", "benefits_per_resident",
-                 "active_benefits_per_resident"):
-        pub.put(name, lambda name=name: getattr(metrics, name)(p))
-    return pub.put("executive_summary", lambda: metrics.executive_summary(p))
+    names = ("active_units", "occupancy_by_property", "mrr", "carr", "mrr_by_benefit",
+             "activation_by_benefit", "activation_rate", "benefits_per_resident",
+             "active_benefits_per_resident", "executive_summary")
+    return pub.put_all({name: (lambda name=name: getattr(metrics, name)(p)) for name in names})["executive_summary"]
 
 
 def cohort_retention_refresh(p: Portfolio, pub: Publisher, as_of: str = AS_OF) -> DataFrame:
     """Publish the five cohort datasets for ``as_of``; return cohort retention."""
-    result = pub.put("cohort_retention", lambda: cohorts.cohort_retention(p, as_of))
-    pub.put("cohort_churn", lambda: cohorts.cohort_churn(p, as_of))
-    pub.put("retention_by_city", lambda: cohorts.retention_by_city(p, as_of))
-    pub.put("retention_by_period", lambda: cohorts.retention_by_period(p))
-    pub.put("survival_curve", lambda: cohorts.survival_curve(p, as_of))
-    return result
+    return pub.put_all({
+        "cohort_retention": lambda: cohorts.cohort_retention(p, as_of),
+        "cohort_churn": lambda: cohorts.cohort_churn(p, as_of),
+        "retention_by_city": lambda: cohorts.retention_by_city(p, as_of),
+        "retention_by_period": lambda: cohorts.retention_by_period(p),
+        "survival_curve": lambda: cohorts.survival_curve(p, as_of),
+    })["cohort_retention"]
 
 
 CHURN_DATASETS = ("churn_by_city", "churn_top_properties", "churn_by_activation_speed",
@@ -84,7 +85,7 @@ CHURN_DATASETS = ("churn_by_city", "churn_top_properties", "churn_by_activation_
 
 def churn_investigation_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
     """Publish the twelve churn breakdowns; return churn by city."""
-    out = {name: pub.put(name, lambda name=name: getattr(churn, name)(p)) for name in CHURN_DATASETS}
+    out = pub.put_all({name: (lambda name=name: getattr(churn, name)(p)) for name in CHURN_DATASETS})
     return out["churn_by_city"]
 
 
