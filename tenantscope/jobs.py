@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantscope.operators import approx, churn, cleanse, cohorts, findings, metrics, models, quality, timeline
 from tenantscope.plans import dashboards, full_run, refresh
 from tenantscope.plans.publishing import Publisher
-from tenantscope.session import scratch_folder
+from tenantscope.session import checkpoint_root, scratch_folder
 from tenantscope.sources import lease_csv
 from tenantscope.sources.datasets import exists, publish, read_dataset
+from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS
 from tenantscope.sources.tables import EXPORT_LINES, load_portfolio, read_table
 from tenantscope.streaming import enrollments as streams
 
@@ -140,7 +141,10 @@ def churn_risk_scores(spark, data_dir) -> DataFrame:
 # Trusted tables and raw loads
 def lease_cleanse(spark, data_dir) -> DataFrame:
     p = _p(spark, data_dir)
-    clean, quarantine = cleanse.lease_cleanse(p.leases, p.properties)
+    checkpoint_root(spark)
+    # Checked once, then split: the checkpoint cuts the lineage so both outputs reuse it.
+    checked = cleanse.check_leases(p.leases, p.properties).checkpoint()
+    clean, quarantine = cleanse.split_checked(checked, LEASE_COLUMNS)
     out = scratch_folder(spark, "lease_cleanse")
     publish(quarantine, out, "quarantine")
     publish(clean, out, "leases")
@@ -149,7 +153,9 @@ def lease_cleanse(spark, data_dir) -> DataFrame:
 
 def enrollment_cleanse(spark, data_dir) -> DataFrame:
     p = _p(spark, data_dir)
-    clean, quarantine = cleanse.enrollment_cleanse(p.enrollments, p.leases)
+    checkpoint_root(spark)
+    checked = cleanse.check_enrollments(p.enrollments, p.leases).checkpoint()
+    clean, quarantine = cleanse.split_checked(checked, ENROLLMENT_COLUMNS)
     out = scratch_folder(spark, "enrollment_cleanse")
     publish(quarantine, out, "quarantine")
     publish(clean, out, "enrollments")

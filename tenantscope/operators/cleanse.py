@@ -34,8 +34,9 @@ def _latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key], F.col("_r._pos").alias("_pos"))
 
 
-def lease_cleanse(leases: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (clean, quarantine) lease tables.
+def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
+    """Latest lease row per resident plus every row without a resident_id, each
+    with ``failed_rule`` (NULL when the row passes) and its table position.
 
     ``leases`` and ``properties`` must be read straight from files (their table
     order comes from the Parquet scan).  Values are kept as stored.
@@ -55,26 +56,35 @@ def lease_cleanse(leases: DataFrame, properties: DataFrame) -> tuple[DataFrame,
         ("rent_amount_null", c("rent_amount").isNull()),
         ("rent_out_of_range", (c("rent_amount") <= 0) | (c("rent_amount") > MAX_RENT)),
     ]
-    flagged = checked.withColumn("failed_rule", _first_failure(rules))
-    clean = flagged.where(c("failed_rule").isNull()).select(*LEASE_COLUMNS)
+    flagged = checked.withColumn("failed_rule", _first_failure(rules)).select(*LEASE_COLUMNS, "_pos", "failed_rule")
     null_keys = (leases.where(c("resident_id").isNull())
                  .select(*LEASE_COLUMNS, table_order().alias("_pos"))
                  .withColumn("failed_rule", F.lit("resident_id_null")))
-    quarantine = (flagged.where(c("failed_rule").isNotNull())
-                  .select(*LEASE_COLUMNS, "_pos", "failed_rule").unionByName(null_keys)
-                  .select(*LEASE_COLUMNS, c("_pos.file").alias("source_file"),
-                          c("_pos.row").alias("source_row"), "failed_rule"))
+    return flagged.unionByName(null_keys)
+
+
+def split_checked(checked: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(clean, quarantine) from checked rows; quarantine keeps the source position and rule."""
+    clean = checked.where(F.col("failed_rule").isNull()).select(*columns)
+    quarantine = checked.where(F.col("failed_rule").isNotNull()).select(
+        *columns, F.col("_pos.file").alias("source_file"), F.col("_pos.row").alias("source_row"), "failed_rule")
     return clean, quarantine
 
 
+def lease_cleanse(leases: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return (clean, quarantine) lease tables."""
+    return split_checked(check_leases(leases, properties), LEASE_COLUMNS)
+
+
 def normal_benefit_type(c: Column) -> Column:
     """Trimmed, lower-case, spaces replaced by underscores."""
     trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     return F.regexp_replace(F.lower(trimmed), " ", "_")
 
 
-def enrollment_cleanse(enrollments: DataFrame, leases: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (clean, quarantine) enrollment tables; benefit_type is normalised.
+def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:
+    """Latest enrollment row per enrollment_id plus every row without an id, each
+    with ``failed_rule``; passing rows carry the normalised benefit_type.
 
     The resident check joins one row per enrollment to one row per known
     resident; a resident holding a large share of enrollments is a skewed key
@@ -96,14 +106,16 @@ def enrollment_cleanse(enrollments: DataFrame, leases: DataFrame) -> tuple[DataF
         ("fee_out_of_range", (c("monthly_fee") < 0) | (c("monthly_fee") > MAX_FEE)),
     ]
     flagged = checked.withColumn("failed_rule", _first_failure(rules))
-    clean = (flagged.where(c("failed_rule").isNull())
-             .withColumn("benefit_type", normal_benefit_type(c("benefit_type")))
-             .select(*ENROLLMENT_COLUMNS))
+    flagged = flagged.withColumn(
+        "benefit_type",
+        F.when(c("failed_rule").isNull(), normal_benefit_type(c("benefit_type"))).otherwise(c("benefit_type")),
+    ).select(*ENROLLMENT_COLUMNS, "_pos", "failed_rule")
     null_keys = (enrollments.where(c("enrollment_id").isNull())
                  .select(*ENROLLMENT_COLUMNS, table_order().alias("_pos"))
                  .withColumn("failed_rule", F.lit("enrollment_id_null")))
-    quarantine = (flagged.where(c("failed_rule").isNotNull())
-                  .select(*ENROLLMENT_COLUMNS, "_pos", "failed_rule").unionByName(null_keys)
-                  .select(*ENROLLMENT_COLUMNS, c("_pos.file").alias("source_file"),
-                          c("_pos.row").alias("source_row"), "failed_rule"))
-    return clean, quarantine
+    return flagged.unionByName(null_keys)
+
+
+def enrollment_cleanse(enrollments: DataFrame, leases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return (clean, quarantine) enrollment tables; benefit_type is normalised in the clean one."""
+    return split_checked(check_enrollments(enrollments, leases), ENROLLMENT_COLUMNS)

@@ -104,24 +104,20 @@ def lease_property_pairs(leases: DataFrame, properties: DataFrame, property_dims
 
 
 def with_totals(df: DataFrame, **totals) -> DataFrame:
-    """Attach grand totals (one-row aggregate) to every row of a grouped result.
+    """Attach grand totals (a one-row aggregate of ``df``) to every row of ``df``.
 
     The totals are a global aggregate with partial aggregation on each executor,
-    so one row crosses the network; it is attached with a broadcast hash join on
-    a constant key, a relation of exactly one row whatever the data size.
+    evaluated once as a scalar subquery whose single value is inlined into the
+    projection: no join, and nothing whose size grows with the data is shipped.
     """
-    one_row = df.agg(*[expr.alias(name) for name, expr in totals.items()])
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    one = df.agg(F.struct(*[expr.alias(name) for name, expr in totals.items()])).scalar()
+    return df.select("*", *[one.getField(name).alias(name) for name in totals])
 
 
 def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row DataFrame to every row of ``df``.
 
-    A left broadcast hash join on a constant key: ``df`` keeps its rows even if
-    ``one_row`` is empty, and the broadcast side is one row by construction.
+    Evaluated as a scalar subquery; when ``one_row`` is empty its columns are NULL.
     """
-    return (df.withColumn("_one", F.lit(1))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left")
-            .drop("_one"))
+    one = one_row.select(F.struct(*one_row.columns)).scalar()
+    return df.select("*", *[one.getField(c).alias(c) for c in one_row.columns])

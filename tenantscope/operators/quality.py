@@ -341,3 +341,16 @@ def dq_category_variants(p: Portfolio) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("row_count"))
             .where(F.col("spellings") >= 2)
             .orderBy("table_name", "column_name", "normal_value"))
+
+
+DQ_CATEGORY_VARIANTS_SQL = """
+with v as (
+  select 'rental_properties' as table_name, 'city' as column_name, city as raw from rental_properties
+  union all select 'rental_properties', 'state', state from rental_properties
+  union all select 'rental_properties', 'property_manager_name', property_manager_name from rental_properties
+  union all select 'benefit_enrollments', 'benefit_type', benefit_type from benefit_enrollments)
+select table_name, column_name,
+       regexp_replace(lower(regexp_replace(raw, '^\\s+|\\s+$', '', 'g')), '[ _]+', '_', 'g') as normal_value,
+       count(distinct raw) as spellings, count(*) as row_count
+from v where raw is not null group by 1, 2, 3 having count(distinct raw) >= 2
+"""

@@ -49,3 +49,36 @@ def test_full_run_is_rerunnable(spark, data_root, tmp_path):
     names = {r[0] for r in first}
     assert {"portfolio_quality_audit", "executive_summary", "cohort_retention", "churn_by_city",
             "findings_brief", "survival_curve"} <= names
+
+
+def test_findings_brief_agrees_with_its_sources(spark, data_root):
+    from tenantscope.operators import churn, findings, quality
+    p = load_portfolio(spark, f"{data_root}/sf0.01")
+    brief = dict(findings.findings_brief(p).collect())
+    lift = churn.churn_lift_by_city(p).where("city = 'Alexandria'").first()
+    gap = quality.dq_activation_gap(p).where("property_id = 'P017'").first()
+    speed = {r.activation_group: r.churn_rate_pct for r in churn.churn_by_activation_speed(p).collect()}
+    impact = findings.retention_impact(p).where("city = 'Alexandria'").first()
+    assert brief["alexandria_churn_pct"] == lift.churn_rate_pct
+    assert brief["alexandria_lift_pct"] == lift.relative_lift_pct
+    assert brief["rest_churn_pct"] == lift.rest_churn_rate_pct
+    assert brief["residents_retained"] == impact.residents_retained
+    assert brief["carr_preserved"] == impact.carr_preserved
+    assert brief["early_churn_pct"] == speed[churn.EARLY_LABEL]
+    assert brief["late_churn_pct"] == speed[churn.LATE_LABEL]
+    assert brief["p017_null_activation_pct"] == gap.null_activation_pct
+    assert brief["portfolio_null_activation_pct"] == gap.portfolio_null_activation_pct
+    assert len(brief) == 9
+
+
+def test_audit_counts_equal_each_check(spark, data_root, tmp_path):
+    from tenantscope.operators import quality
+    p = load_portfolio(spark, f"{data_root}/odd")
+    audit = dict(refresh.portfolio_quality_audit(p, Publisher(spark, str(tmp_path / "a"))).collect())
+    nulls = quality.dq_nulls_enrollments(p).first()
+    assert audit["dq_nulls_enrollments"] == sum(v for k, v in nulls.asDict().items() if k.startswith("null_"))
+    assert audit["dq_duplicate_enrollments"] == quality.dq_duplicate_enrollments(p).count()
+    orphans = quality.dq_orphan_residents(p).agg({"residents_missing_property": "sum"}).first()[0]
+    assert audit["dq_orphan_residents"] == orphans
+    assert audit["dq_fee_range"] == quality.dq_fee_range(p).first()[0]
+    assert audit["dq_future_lease_ends"] == quality.dq_future_lease_ends(p).first()[0]
