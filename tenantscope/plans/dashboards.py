@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tenantscope.operators import churn, cohorts, metrics
 from tenantscope.plans.publishing import Publisher
+from tenantscope.sources.datasets import publish
 from tenantscope.sources.tables import Portfolio
 
 AS_OF = "2025-01-31"
@@ -40,3 +41,20 @@ def retention_dashboard_export(p: Portfolio, pub: Publisher, as_of: str = AS_OF)
     start = len(pub.records)
     pub.put_all(builders)
     return p.leases.sparkSession.createDataFrame(pub.records[start:], "dataset string, row_count bigint")
+
+
+def export_reports(reports: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
+    """Publish any set of named results in ``fmt`` (parquet, orc, json, or csv with a header).
+
+    Returns (dataset, row_count) for what was written, counted from the files.
+    """
+    if not reports:
+        raise ValueError("nothing to export")
+    spark = next(iter(reports.values())).sparkSession
+    options = {"header": "true"} if fmt == "csv" else {}
+    records = []
+    for name, df in reports.items():
+        target = publish(df, root, name, fmt=fmt, options=options)
+        written = spark.read.format(fmt).options(**options).schema(df.schema).load(target)
+        records.append((name, written.count()))
+    return spark.createDataFrame(records, "dataset string, row_count bigint")

@@ -20,14 +20,15 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", run_id: str | None = None) -> str:
+def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", run_id: str | None = None,
+            options: dict[str, str] | None = None) -> str:
     """Write ``df`` as dataset ``name`` under ``root``, replacing any previous version whole."""
     spark = df.sparkSession
     run_id = run_id or uuid.uuid4().hex
     root = root.rstrip("/")
     target = f"{root}/{name}"
     staging = f"{root}/_staging/{name}/{run_id}"
-    df.write.mode("errorifexists").format(fmt).save(staging)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(staging)
     fs, target_path, jvm = _fs(spark, target)
     staging_path = jvm.org.apache.hadoop.fs.Path(staging)
     if fs.exists(target_path):

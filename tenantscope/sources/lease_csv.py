@@ -2,7 +2,7 @@
 
 Exports arrive as text lines (``source_file``, ``line_number``, ``line``).  The
 parser is a set of built-in column expressions, so it runs inside whole-stage
-code generation on every executor; the only shuffle is a per-file header check
+code generation on every executor; the only join is with each file's header check
 (one row per file).
 """
 
@@ -61,10 +61,11 @@ def parse_lease_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     integer.  An empty field is NULL; fields are neither trimmed nor re-cased.
     """
     clean = lines.withColumn("_text", _clean_line(F.col("line")))
-    headers = (clean.groupBy("source_file")
-               .agg(F.min_by("_text", "line_number").alias("_first"))
-               .select("source_file", (F.col("_first") == LEASE_CSV_HEADER).alias("_header_ok")))
+    # Line 1 of each file must be the header; a file without it has no valid header.
+    headers = clean.where(F.col("line_number") == 1).select(
+        "source_file", (F.col("_text") == LEASE_CSV_HEADER).alias("_header_ok"))
     body = (clean.join(headers, "source_file", "left")
+            .withColumn("_header_ok", F.coalesce(F.col("_header_ok"), F.lit(False)))
             .where((F.trim(F.col("_text")) != "") & (F.col("_text") != LEASE_CSV_HEADER)))
     raw = F.split(F.col("_text"), _FIELD_SPLIT, -1)
     body = body.withColumn("_f", F.transform(raw, _unquote))

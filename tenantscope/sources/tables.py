@@ -69,3 +69,25 @@ def table_order() -> Column:
 def with_table_order(df: DataFrame) -> DataFrame:
     """Add ``_table_order`` to a DataFrame read straight from Parquet files."""
     return df.withColumn(ORDER_COL, table_order())
+
+
+def read_csv_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
+    """Load the three tables from headed CSV files with the fixed schemas.
+
+    ``<data_dir>/<table>.csv`` may be a file or a folder of part files.  An
+    empty field is NULL, and a value that does not fit its column fails the read
+    instead of silently becoming NULL.
+    """
+    def read(name):
+        return (spark.read.schema(_SCHEMAS[name]).option("header", True).option("enforceSchema", False)
+                .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .csv(f"{data_dir.rstrip('/')}/{name}.csv"))
+    return Portfolio(properties=read(PROPERTIES), leases=read(LEASES), enrollments=read(ENROLLMENTS))
+
+
+def catalog_portfolio(spark: SparkSession, namespace: str) -> Portfolio:
+    """The three tables from the session catalog, as ``<namespace>.<table>``."""
+    def table(name):
+        return spark.table(f"{namespace}.{name}").select(*[f.name for f in _SCHEMAS[name].fields])
+    return Portfolio(properties=table(PROPERTIES), leases=table(LEASES), enrollments=table(ENROLLMENTS))
