@@ -243,3 +243,10 @@ def lease_upsert_stream(spark, data_dir) -> DataFrame:
     return _stream_result(spark, f"{work}/leases",
                           "resident_id string, property_id string, lease_start_date date, lease_end_date date, "
                           "move_out_date date, rent_amount bigint")
+
+
+# Further analyses
+def activation_funnel(spark, data_dir) -> DataFrame: return metrics.activation_funnel(_p(spark, data_dir))
+def manager_scorecard(spark, data_dir) -> DataFrame: return metrics.manager_scorecard(_p(spark, data_dir))
+def churn_by_onboarding_quarter(spark, data_dir) -> DataFrame:
+    return churn.churn_by_onboarding_quarter(_p(spark, data_dir))
