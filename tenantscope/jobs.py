@@ -250,3 +250,5 @@ def activation_funnel(spark, data_dir) -> DataFrame: return metrics.activation_f
 def manager_scorecard(spark, data_dir) -> DataFrame: return metrics.manager_scorecard(_p(spark, data_dir))
 def churn_by_onboarding_quarter(spark, data_dir) -> DataFrame:
     return churn.churn_by_onboarding_quarter(_p(spark, data_dir))
+def activation_reminder_targets(spark, data_dir) -> DataFrame:
+    return metrics.activation_reminder_targets(_p(spark, data_dir))

@@ -155,9 +155,11 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
     model = pipeline.fit(train)
     train.unpersist()
     prob = vector_to_array(F.col("probability"))[1]
+    # One row per city; adaptive execution broadcasts it once its measured size
+    # is under the threshold, and otherwise shuffles both sides on city.
     city_rate = train.groupBy("city").agg(F.avg("label").alias("baseline"))
     scored_test = (model.transform(test).withColumn("score", prob)
-                   .join(F.broadcast(city_rate), test["city"].eqNullSafe(city_rate["city"]), "left")
+                   .join(city_rate, test["city"].eqNullSafe(city_rate["city"]), "left")
                    .withColumn("baseline", F.coalesce(F.col("baseline"), F.lit(0.0))))
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
     model_auc = evaluator.setRawPredictionCol("score").evaluate(scored_test)

@@ -186,3 +186,22 @@ def test_kaplan_meier_product_limit(spark):
     ])
     rows = [tuple(r) for r in cohorts.kaplan_meier_survival(p).collect()]
     assert rows == [(10, 4, 1, 0.75), (20, 3, 1, 0.5)]
+
+
+def test_activation_reminder_targets_window_and_skew(spark):
+    # A resident with many pending rows (a master lease) counts once as a resident;
+    # moved-out residents, activated, cancelled and too-recent enrollments are left out.
+    many = [enr(f"E{i}", "R1", en="2024-12-01", fee=10) for i in range(30)]
+    p = portfolio(spark, [prop("P001"), prop("P002")], [
+        lease("R1"), lease("R2", pid="P002"), lease("R3", out="2024-06-01"), lease("R4", pid="P002"),
+    ], many + [
+        enr("F1", "R2", en="2025-01-24", fee=20),
+        enr("F2", "R2", en="2025-01-25", fee=20),
+        enr("F3", "R2", en="2024-01-01", ac="2024-01-02"),
+        enr("F4", "R2", en="2024-01-01", ca="2024-02-01"),
+        enr("F5", "R3", en="2024-01-01"),
+        enr("F6", "R4", en="2024-01-01", fee=None),
+        enr("F7", None, en="2024-01-01"),
+    ])
+    got = [tuple(r) for r in metrics.activation_reminder_targets(p).collect()]
+    assert got == [("P001", 1, 30, 300), ("P002", 2, 2, 20)]
