@@ -23,16 +23,26 @@ _DATE_FIELDS = ("lease_start_date", "lease_end_date", "move_out_date")
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export CSV files under ``path`` as (source_file, line_number, line).
 
-    Line numbers are positions within each file: Spark's text reader keeps each
-    file's lines in order within a split and splits in order, so a running count
-    per file over the scan position gives the 1-based line number.
+    Line numbers are 1-based positions within each file.  Spark reads each file
+    split sequentially in one task, so a line's rank within its split is its
+    scan id less the split's first id.  Each split's line count becomes a
+    running offset within its file, ordered by the split's byte offset; that
+    step sees one row per split, so a very large file is numbered by as many
+    tasks as it has splits.
     """
     from pyspark.sql import Window
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    return lines.select("source_file", F.row_number().over(w).cast("long").alias("line_number"), "line")
+    blocks = lines.groupBy("source_file", "_block").agg(F.min("_pos").alias("_first"),
+                                                        F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (lines.join(offsets, ["source_file", "_block"])
+            .select("source_file",
+                    (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias("line_number"),
+                    "line"))
 
 
 def _clean_line(line: Column) -> Column:

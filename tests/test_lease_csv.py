@@ -74,3 +74,25 @@ def test_read_export_files_numbers_lines(spark, tmp_path):
     assert [(r.resident_id, r.line_number) for r in loaded.collect()] == [("R3", 4)]
     reasons = {r.line_number: r.reason for r in quarantine.collect()}
     assert reasons == {2: "bad_rent", 3: "bad_date"}
+
+
+def test_line_numbers_survive_many_splits(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Invented exports: one large file read in many splits, and two small ones.
+    texts = {
+        "big.csv": [LEASE_CSV_HEADER] + [f"R{i},P{i % 7},2024-01-01,,,{1000 + i}" for i in range(4000)],
+        "small.csv": [LEASE_CSV_HEADER, "S1,P1,2024-01-01,,,900"],
+        "tiny.csv": [LEASE_CSV_HEADER],
+    }
+    for name, rows in texts.items():
+        (folder / name).write_text("\n".join(rows) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        lines = lease_csv.read_export_lines(spark, str(folder))
+        got = {(r.source_file.rsplit("/", 1)[-1], r.line_number): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    expected = {(name, i + 1): text for name, rows in texts.items() for i, text in enumerate(rows)}
+    assert got == expected
