@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import (
@@ -157,9 +157,52 @@ def count_violations(df: DataFrame, name: str, cond) -> DataFrame:
     return df.agg(count_if(cond).cast("long").alias(name))
 
 
+def lease_conditions(as_of: str = AS_OF, max_rent: int = 10000) -> dict[str, tuple[str, Column]]:
+    """Row-level lease checks: check name -> (output column, condition that flags a row)."""
+    rent = F.col("rent_amount")
+    return {
+        "dq_lease_dates": ("invalid_lease_date_rows", F.col("lease_end_date") < F.col("lease_start_date")),
+        "dq_move_out_dates": ("invalid_move_out_rows", F.col("move_out_date") < F.col("lease_start_date")),
+        "dq_rent_range": ("suspicious_rent_rows", (rent <= 0) | (rent > max_rent)),
+        "dq_future_lease_ends": ("future_lease_end_rows", F.col("lease_end_date") > as_date(as_of)),
+    }
+
+
+def enrollment_conditions(max_fee: int = 1000) -> dict[str, tuple[str, Column]]:
+    """Row-level enrollment checks: check name -> (output column, condition that flags a row)."""
+    fee = F.col("monthly_fee")
+    return {
+        "dq_activation_dates": ("invalid_activation_rows", F.col("activation_date") < F.col("enrollment_date")),
+        "dq_cancellation_dates": ("invalid_cancellation_rows",
+                                  F.col("cancellation_date") < F.col("activation_date")),
+        "dq_fee_range": ("suspicious_fee_rows", (fee < 0) | (fee > max_fee)),
+        "dq_same_day_cancellations": ("same_day_cancellation_rows",
+                                      F.col("cancellation_date") == F.col("activation_date")),
+    }
+
+
+def single_pass_checks(df: DataFrame, table_name: str, null_checks, conditions) -> DataFrame:
+    """One aggregate row holding a table's NULL counts and every row-condition count.
+
+    An audit that runs all checks of a table reads it once this way, instead of
+    once per check; each check's own result is a projection of this row.
+    """
+    return df.agg(F.lit(table_name).alias("table_name"),
+                  *[sum_if(F.col(c).isNull()).alias(name) for c, name in null_checks],
+                  *[count_if(cond).cast("long").alias(col) for col, cond in conditions.values()])
+
+
+def lease_row_checks(p: Portfolio, as_of: str = AS_OF) -> DataFrame:
+    return single_pass_checks(p.leases, "residents", LEASE_NULL_CHECKS, lease_conditions(as_of))
+
+
+def enrollment_row_checks(p: Portfolio) -> DataFrame:
+    return single_pass_checks(p.enrollments, "benefit_enrollments", ENROLLMENT_NULL_CHECKS,
+                              enrollment_conditions())
+
+
 def dq_lease_dates(p: Portfolio) -> DataFrame:
-    return count_violations(p.leases, "invalid_lease_date_rows",
-                            F.col("lease_end_date") < F.col("lease_start_date"))
+    return count_violations(p.leases, *lease_conditions()["dq_lease_dates"])
 
 
 DQ_LEASE_DATES_SQL = """
@@ -168,8 +211,7 @@ select count(*) filter (where lease_end_date < lease_start_date) as invalid_leas
 
 
 def dq_move_out_dates(p: Portfolio) -> DataFrame:
-    return count_violations(p.leases, "invalid_move_out_rows",
-                            F.col("move_out_date") < F.col("lease_start_date"))
+    return count_violations(p.leases, *lease_conditions()["dq_move_out_dates"])
 
 
 DQ_MOVE_OUT_DATES_SQL = """
@@ -178,8 +220,7 @@ select count(*) filter (where move_out_date < lease_start_date) as invalid_move_
 
 
 def dq_activation_dates(p: Portfolio) -> DataFrame:
-    return count_violations(p.enrollments, "invalid_activation_rows",
-                            F.col("activation_date") < F.col("enrollment_date"))
+    return count_violations(p.enrollments, *enrollment_conditions()["dq_activation_dates"])
 
 
 DQ_ACTIVATION_DATES_SQL = """
@@ -188,8 +229,7 @@ select count(*) filter (where activation_date < enrollment_date) as invalid_acti
 
 
 def dq_cancellation_dates(p: Portfolio) -> DataFrame:
-    return count_violations(p.enrollments, "invalid_cancellation_rows",
-                            F.col("cancellation_date") < F.col("activation_date"))
+    return count_violations(p.enrollments, *enrollment_conditions()["dq_cancellation_dates"])
 
 
 DQ_CANCELLATION_DATES_SQL = """
@@ -198,8 +238,7 @@ select count(*) filter (where cancellation_date < activation_date) as invalid_ca
 
 
 def dq_rent_range(p: Portfolio, max_rent: int = 10000) -> DataFrame:
-    rent = F.col("rent_amount")
-    return count_violations(p.leases, "suspicious_rent_rows", (rent <= 0) | (rent > max_rent))
+    return count_violations(p.leases, *lease_conditions(max_rent=max_rent)["dq_rent_range"])
 
 
 DQ_RENT_RANGE_SQL = """
@@ -208,8 +247,7 @@ select count(*) filter (where rent_amount <= 0 or rent_amount > 10000) as suspic
 
 
 def dq_fee_range(p: Portfolio, max_fee: int = 1000) -> DataFrame:
-    fee = F.col("monthly_fee")
-    return count_violations(p.enrollments, "suspicious_fee_rows", (fee < 0) | (fee > max_fee))
+    return count_violations(p.enrollments, *enrollment_conditions(max_fee)["dq_fee_range"])
 
 
 DQ_FEE_RANGE_SQL = """
@@ -218,7 +256,7 @@ select count(*) filter (where monthly_fee < 0 or monthly_fee > 1000) as suspicio
 
 
 def dq_future_lease_ends(p: Portfolio, as_of: str = AS_OF) -> DataFrame:
-    return count_violations(p.leases, "future_lease_end_rows", F.col("lease_end_date") > as_date(as_of))
+    return count_violations(p.leases, *lease_conditions(as_of)["dq_future_lease_ends"])
 
 
 DQ_FUTURE_LEASE_ENDS_SQL = """
@@ -227,8 +265,7 @@ select count(*) filter (where lease_end_date > date '2025-01-31') as future_leas
 
 
 def dq_same_day_cancellations(p: Portfolio) -> DataFrame:
-    return count_violations(p.enrollments, "same_day_cancellation_rows",
-                            F.col("cancellation_date") == F.col("activation_date"))
+    return count_violations(p.enrollments, *enrollment_conditions()["dq_same_day_cancellations"])
 
 
 DQ_SAME_DAY_CANCELLATIONS_SQL = """

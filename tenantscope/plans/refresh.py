@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tenantscope.operators import churn, cohorts, findings, metrics, quality
 from tenantscope.plans.publishing import Publisher
+from tenantscope.session import checkpoint_root
 from tenantscope.sources.tables import Portfolio
 
 AS_OF = "2025-01-31"
@@ -18,37 +19,53 @@ def portfolio_quality_audit(p: Portfolio, pub: Publisher, as_of: str = AS_OF) ->
 
     Null checks count the sum of their NULL counts, duplicate checks the keys
     found, orphan checks the orphan rows, and the rest their single count.
+
+    The NULL and row-condition checks of the lease and enrollment tables are
+    computed in one pass per table (one aggregate row, checkpointed), so the
+    audit reads each large table once for all of them rather than once per check.
     """
-    def total(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c.startswith("null_")]
-        return df.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in cols).cast("long").alias("v"))
-
-    checks = [
-        ("dq_nulls_properties", lambda: quality.dq_nulls_properties(p), total),
-        ("dq_nulls_residents", lambda: quality.dq_nulls_residents(p), total),
-        ("dq_nulls_enrollments", lambda: quality.dq_nulls_enrollments(p), total),
-        ("dq_duplicate_properties", lambda: quality.dq_duplicate_properties(p), None),
-        ("dq_duplicate_residents", lambda: quality.dq_duplicate_residents(p), None),
-        ("dq_duplicate_enrollments", lambda: quality.dq_duplicate_enrollments(p), None),
-        ("dq_orphan_residents", lambda: quality.dq_orphan_residents(p), "residents_missing_property"),
-        ("dq_orphan_enrollments", lambda: quality.dq_orphan_enrollments(p), "enrollments_missing_resident"),
-        ("dq_lease_dates", lambda: quality.dq_lease_dates(p), "invalid_lease_date_rows"),
-        ("dq_move_out_dates", lambda: quality.dq_move_out_dates(p), "invalid_move_out_rows"),
-        ("dq_activation_dates", lambda: quality.dq_activation_dates(p), "invalid_activation_rows"),
-        ("dq_cancellation_dates", lambda: quality.dq_cancellation_dates(p), "invalid_cancellation_rows"),
-        ("dq_rent_range", lambda: quality.dq_rent_range(p), "suspicious_rent_rows"),
-        ("dq_fee_range", lambda: quality.dq_fee_range(p), "suspicious_fee_rows"),
-        ("dq_future_lease_ends", lambda: quality.dq_future_lease_ends(p, as_of), "future_lease_end_rows"),
-        ("dq_same_day_cancellations", lambda: quality.dq_same_day_cancellations(p), "same_day_cancellation_rows"),
-    ]
-    published = pub.put_all({name: build for name, build, _ in checks})
+    checkpoint_root(p.leases.sparkSession)
+    lease_row = quality.lease_row_checks(p, as_of).checkpoint()
+    enrollment_row = quality.enrollment_row_checks(p).checkpoint()
+
+    def nulls(row: DataFrame, checks) -> tuple:
+        names = [name for _, name in checks]
+        return (lambda: row.select("table_name", *names),
+                lambda: row.select(sum(F.coalesce(F.col(c), F.lit(0)) for c in names).cast("long").alias("v")))
+
+    def one(row: DataFrame, column: str) -> tuple:
+        return lambda: row.select(column), lambda: row.select(F.col(column).alias("v"))
+
+    lease_cond = quality.lease_conditions(as_of)
+    enrollment_cond = quality.enrollment_conditions()
+    checks = {
+        "dq_nulls_properties": (lambda: quality.dq_nulls_properties(p), "nulls"),
+        "dq_nulls_residents": nulls(lease_row, quality.LEASE_NULL_CHECKS),
+        "dq_nulls_enrollments": nulls(enrollment_row, quality.ENROLLMENT_NULL_CHECKS),
+        "dq_duplicate_properties": (lambda: quality.dq_duplicate_properties(p), None),
+        "dq_duplicate_residents": (lambda: quality.dq_duplicate_residents(p), None),
+        "dq_duplicate_enrollments": (lambda: quality.dq_duplicate_enrollments(p), None),
+        "dq_orphan_residents": (lambda: quality.dq_orphan_residents(p), "residents_missing_property"),
+        "dq_orphan_enrollments": (lambda: quality.dq_orphan_enrollments(p), "enrollments_missing_resident"),
+        "dq_lease_dates": one(lease_row, lease_cond["dq_lease_dates"][0]),
+        "dq_move_out_dates": one(lease_row, lease_cond["dq_move_out_dates"][0]),
+        "dq_activation_dates": one(enrollment_row, enrollment_cond["dq_activation_dates"][0]),
+        "dq_cancellation_dates": one(enrollment_row, enrollment_cond["dq_cancellation_dates"][0]),
+        "dq_rent_range": one(lease_row, lease_cond["dq_rent_range"][0]),
+        "dq_fee_range": one(enrollment_row, enrollment_cond["dq_fee_range"][0]),
+        "dq_future_lease_ends": one(lease_row, lease_cond["dq_future_lease_ends"][0]),
+        "dq_same_day_cancellations": one(enrollment_row, enrollment_cond["dq_same_day_cancellations"][0]),
+    }
+    published = pub.put_all({name: build for name, (build, _) in checks.items()})
     counts = []
-    for name, _, how in checks:
+    for name, (_, how) in checks.items():
         df = published[name]
         if how is None:
             value = df.count()
+        elif how == "nulls":
+            value = nulls(df, quality.PROPERTY_NULL_CHECKS)[1]().first()["v"]
         elif callable(how):
-            value = how(df).first()["v"]
+            value = how().first()["v"]
         else:
             value = df.agg(F.coalesce(F.sum(how), F.lit(0)).cast("long")).first()[0]
         counts.append((name, int(value or 0)))

@@ -82,3 +82,25 @@ def test_audit_counts_equal_each_check(spark, data_root, tmp_path):
     assert audit["dq_orphan_residents"] == orphans
     assert audit["dq_fee_range"] == quality.dq_fee_range(p).first()[0]
     assert audit["dq_future_lease_ends"] == quality.dq_future_lease_ends(p).first()[0]
+
+
+def test_audit_publishes_the_same_rows_as_each_check(spark, data_root, tmp_path):
+    """The audit's one-pass table checks publish exactly what each standalone check returns."""
+    from tenantscope.operators import quality
+    p = load_portfolio(spark, f"{data_root}/odd")
+    root = str(tmp_path / "audit")
+    refresh.portfolio_quality_audit(p, Publisher(spark, root)).collect()
+    for name in ("dq_nulls_residents", "dq_nulls_enrollments", "dq_lease_dates", "dq_move_out_dates",
+                 "dq_activation_dates", "dq_cancellation_dates", "dq_rent_range", "dq_fee_range",
+                 "dq_future_lease_ends", "dq_same_day_cancellations"):
+        published = spark.read.parquet(f"{root}/{name}")
+        alone = getattr(quality, name)(p)
+        assert published.columns == alone.columns, name
+        assert published.collect() == alone.collect(), name
+
+
+def test_row_checks_read_each_table_once(spark, data_root):
+    from tenantscope.operators import quality
+    p = load_portfolio(spark, f"{data_root}/sf0.001")
+    plan = quality.lease_row_checks(p)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
