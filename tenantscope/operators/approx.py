@@ -111,13 +111,13 @@ def churn_rate_sample_estimate(p: Portfolio, fraction: float = 0.01, seed: int =
 def benefit_co_enrollment(p: Portfolio) -> DataFrame:
     """Residents holding each unordered pair of benefit types.
 
-    Enrollments first reduce to distinct (resident, type), which removes repeats
-    and collapses a resident with very many rows to a handful; each resident's
-    pairs come from its sorted set of types, bounded by the number of types.
+    Each resident's set of types is built in one aggregation whose map-side
+    partial step already removes repeats, so a resident with very many rows
+    crosses the shuffle as a handful of types; its pairs come from the sorted
+    set, bounded by the number of types.
     """
-    held = (p.enrollments.where(F.col("resident_id").isNotNull() & F.col("benefit_type").isNotNull())
-            .select("resident_id", "benefit_type").distinct())
-    sets = held.groupBy("resident_id").agg(F.array_sort(F.collect_list("benefit_type")).alias("t"))
+    held = p.enrollments.where(F.col("resident_id").isNotNull() & F.col("benefit_type").isNotNull())
+    sets = held.groupBy("resident_id").agg(F.array_sort(F.collect_set("benefit_type")).alias("t"))
     pairs = F.flatten(F.transform(
         "t", lambda x, i: F.transform(F.slice("t", i + 2, F.greatest(F.size("t") - i - 1, F.lit(0))),
                                       lambda y: F.struct(x.alias("a"), y.alias("b")))))
