@@ -1,8 +1,8 @@
 """Incremental enrollment and lease jobs with checkpointed, exactly-once progress.
 
-Every job reads its table as a file stream, keeps its running result in
-Spark's state store under ``checkpoint_dir``, and writes the result to
-``output_dir``.  Stopping and restarting with the same checkpoint resumes from
+Every job reads its table as a file stream, keeps its running result under
+``checkpoint_dir`` (in Spark's state store, or for MRR as per-batch running
+totals), and writes the result to ``output_dir``.  Stopping and restarting with the same checkpoint resumes from
 the last committed micro-batch: no row is counted twice or missed, whatever
 the batch split (``max_files_per_trigger``).
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantscope.functions.expressions import count_if, is_live
-from tenantscope.sources.datasets import _fs
+from tenantscope.sources.datasets import _fs, exists, publish, read_dataset
 from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA, LEASE_COLUMNS, LEASES_SCHEMA
 from tenantscope.sources.tables import ENROLLMENTS, LEASES, read_table, table_order, table_path
 
@@ -104,24 +104,76 @@ from benefit_enrollments where enrollment_date is not null group by 1
 """
 
 
+def _latest_batch_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """Highest ``batch_id=<n>`` folder under ``folder`` with n < ``batch_id``, if any."""
+    fs, p, _ = _fs(spark, folder)
+    if not fs.exists(p):
+        return None
+    ids = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
+           if st.getPath().getName().startswith("batch_id=")]
+    earlier = [i for i in ids if i < batch_id]
+    return max(earlier) if earlier else None
+
+
+def mrr_batch_writer(active: DataFrame, totals_dir: str, output_dir: str):
+    """foreachBatch function that folds one batch of enrollments into running MRR totals.
+
+    ``active`` holds the active lease rows per resident (``resident_id``, ``k``).
+    The batch is reduced per (resident, benefit type) before it meets ``active``,
+    so a resident holding much of a batch crosses the shuffle as one row per type.
+    The running totals after batch ``b`` are the totals of the latest earlier
+    batch plus this batch's, written to ``totals_dir/batch_id=b``; a rerun of
+    ``b`` after a failure rewrites the same folder from the same inputs, so no
+    batch is counted twice.  The result table is then replaced in place.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        live = batch.where(is_live() & F.col("resident_id").isNotNull())
+        reduced = (live.groupBy("resident_id", "benefit_type")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("monthly_fee").alias("fee"),
+                        F.count("monthly_fee").alias("fee_n")))
+        delta = (reduced.join(active, "resident_id")
+                 .groupBy("benefit_type")
+                 .agg(F.sum(F.col("n") * F.col("k")).alias("pairs"),
+                      F.sum(F.col("fee") * F.col("k")).alias("fee"),
+                      F.sum(F.col("fee_n") * F.col("k")).alias("fee_n")))
+        previous = _latest_batch_before(spark, totals_dir, batch_id)
+        if previous is not None:
+            delta = delta.unionByName(spark.read.parquet(f"{totals_dir}/batch_id={previous}"))
+        totals = (delta.groupBy("benefit_type")
+                  .agg(F.sum("pairs").alias("pairs"), F.sum("fee").alias("fee"), F.sum("fee_n").alias("fee_n")))
+        target = f"{totals_dir}/batch_id={batch_id}"
+        totals.coalesce(1).write.mode("overwrite").parquet(target)
+        (spark.read.parquet(target)
+         .select("benefit_type", F.col("pairs").cast("long").alias("active_enrollments"),
+                 F.when(F.col("fee_n") > 0, F.col("fee")).cast("long").alias("mrr_contribution"))
+         .write.mode("overwrite").parquet(output_dir))
+    return write
+
+
 def mrr_by_benefit_stream(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str,
                           max_files_per_trigger: int | None = None, until_done: bool = True):
     """Billable enrollments and MRR per benefit type as enrollments stream in.
 
-    Each micro-batch joins live enrollments to a fixed table of active lease
-    rows per resident (a stream-static join, re-read per batch); a resident's
-    share of a batch is bounded by the batch size set with the trigger.
+    The lease table is fixed while the stream runs, so its active rows are
+    reduced once, at the first start, to a count per resident and published
+    beside the checkpoint; every micro-batch joins to that compact table rather
+    than re-reading the leases.  See ``mrr_batch_writer`` for how batches are
+    folded in exactly once.
     """
+    tables = f"{checkpoint_dir}/mrr_by_benefit_tables"
+    if not exists(spark, f"{tables}/active_leases"):
+        active = (read_table(spark, data_dir, LEASES)
+                  .where(F.col("move_out_date").isNull() & F.col("resident_id").isNotNull())
+                  .groupBy("resident_id").agg(F.count(F.lit(1)).alias("k")))
+        publish(active, tables, "active_leases")
+    active = read_dataset(spark, tables, "active_leases")
     e = read_table_stream(spark, data_dir, ENROLLMENTS, ENROLLMENTS_SCHEMA, max_files_per_trigger)
-    active = (read_table(spark, data_dir, LEASES)
-              .where(F.col("move_out_date").isNull() & F.col("resident_id").isNotNull())
-              .groupBy("resident_id").agg(F.count(F.lit(1)).alias("k")))
-    live = e.where(is_live() & F.col("resident_id").isNotNull())
-    result = (live.join(active, "resident_id")
-              .groupBy("benefit_type")
-              .agg(F.sum("k").alias("active_enrollments"),
-                   F.sum(F.col("k") * F.col("monthly_fee")).alias("mrr_contribution")))
-    return _start_complete(result, output_dir, checkpoint_dir, "mrr_by_benefit", until_done)
+    writer = (e.writeStream
+              .option("checkpointLocation", f"{checkpoint_dir}/mrr_by_benefit")
+              .foreachBatch(mrr_batch_writer(active, f"{tables}/totals", output_dir)))
+    writer = writer.trigger(availableNow=True) if until_done else writer
+    return _run(writer.start(), until_done)
 
 
 def weekly_enrollments_watermarked(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str,

@@ -101,3 +101,20 @@ def test_weekly_watermarked_counts_final_weeks(spark, tmp_path, data_root):
     # A single batch has no late rows, so every finalised week is exact.
     for r in rows:
         assert r.enrollments == exact[r.week_start]
+
+
+def test_mrr_batch_rerun_counts_once(spark, tmp_path, data_root):
+    """Replaying a batch id after a failure rewrites its totals instead of adding them again."""
+    src = f"{data_root}/odd"
+    p = load_portfolio(spark, src)
+    active = (p.leases.where("move_out_date is null and resident_id is not null")
+              .groupBy("resident_id").count().withColumnRenamed("count", "k"))
+    out = str(tmp_path / "out")
+    write = streams.mrr_batch_writer(active, str(tmp_path / "totals"), out)
+    first, second = p.enrollments.randomSplit([0.5, 0.5], seed=3)
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)
+    batch = metrics.mrr_by_benefit(p).select("benefit_type", "active_enrollments", "mrr_contribution").collect()
+    ok, why = same_rows(spark.read.parquet(out).collect(), batch)
+    assert ok, why
