@@ -27,7 +27,17 @@ def build_session(app_name: str = "tenantscope", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    # Keyed stream state (one row per resident for the lease upsert) grows with
+    # the data; RocksDB keeps it on local disk instead of the executor heap.
+    # A provider chosen by the cluster is left as it is.
+    if not spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    return spark
+
+
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
