@@ -252,3 +252,4 @@ def churn_by_onboarding_quarter(spark, data_dir) -> DataFrame:
     return churn.churn_by_onboarding_quarter(_p(spark, data_dir))
 def activation_reminder_targets(spark, data_dir) -> DataFrame:
     return metrics.activation_reminder_targets(_p(spark, data_dir))
+def mrr_at_lease_end(spark, data_dir) -> DataFrame: return metrics.mrr_at_lease_end(_p(spark, data_dir))

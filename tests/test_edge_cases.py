@@ -205,3 +205,24 @@ def test_activation_reminder_targets_window_and_skew(spark):
     ])
     got = [tuple(r) for r in metrics.activation_reminder_targets(p).collect()]
     assert got == [("P001", 1, 30, 300), ("P002", 2, 2, 20)]
+
+
+def test_mrr_at_lease_end_window_and_multiplicity(spark):
+    p = portfolio(spark, [prop("P001"), prop("P001"), prop("P002", city="Alexandria")], [
+        lease("R1", end="2025-01-31"),                        # ends on as_of: not expiring
+        lease("R2", end="2025-02-01"),                        # first day after as_of
+        lease("R3", end="2025-04-30"),                        # last day of the window
+        lease("R4", end="2025-05-01"),                        # past the window
+        lease("R5", end="2025-03-10", out="2024-12-01"),      # moved out
+        lease(None, pid="P002", end="2025-03-10"),            # no resident: a lease, no enrollments
+        lease("R6", pid="P002", end="2025-03-11"),
+    ], [
+        enr("E1", "R2", ac="2023-01-06", fee=10),
+        enr("E2", "R2", ac="2023-01-06", ca="2024-01-01", fee=99),   # cancelled: not billed
+        enr("E3", "R3", ac="2023-01-06", fee=None),                  # live, fee unknown
+        enr("E4", "R6", ac=None, fee=20),                            # never activated
+    ])
+    rows = {(r.city, r.lease_end_month): tuple(r)[2:] for r in metrics.mrr_at_lease_end(p).collect()}
+    # P001 appears twice in the property table, so each of its leases forms two pairs.
+    assert rows == {("Arlington", "2025-02"): (2, 2, 20), ("Arlington", "2025-04"): (2, 2, 0),
+                    ("Alexandria", "2025-03"): (2, 0, 0)}
