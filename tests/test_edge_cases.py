@@ -226,3 +226,18 @@ def test_mrr_at_lease_end_window_and_multiplicity(spark):
     # P001 appears twice in the property table, so each of its leases forms two pairs.
     assert rows == {("Arlington", "2025-02"): (2, 2, 20), ("Arlington", "2025-04"): (2, 2, 0),
                     ("Alexandria", "2025-03"): (2, 0, 0)}
+
+
+def test_market_summary_empty_market_and_repeats(spark):
+    p = portfolio(spark, [prop("P001", units=10), prop("P001", units=10), prop("P002", city="Alexandria", units=None),
+                          prop("P003", city="Washington", units=5)], [
+        lease("R1"), lease("R2", out="2024-03-01"), lease("R3", pid="P002"),
+    ], [
+        enr("E1", "R1", ac="2023-01-06", fee=10),
+        enr("E2", "R3", ac="2023-01-06", fee=7),
+    ])
+    rows = {r.city: tuple(r)[1:] for r in metrics.market_summary(p).collect()}
+    # P001 appears twice: its units, leases and fees all count twice.
+    assert rows["Arlington"] == (1, 20, 2, 10.0, 50.0, 20, 240)
+    assert rows["Alexandria"] == (1, None, 1, None, 0.0, 7, 84)
+    assert rows["Washington"] == (1, 5, 0, 0.0, None, 0, 0)
