@@ -31,10 +31,29 @@ HAZARD_TERMS = ("alexandria", "washington", "early")
 
 
 def _cox_newton(rows, n_terms: int, max_iter: int = 50, tol: float = 1e-10) -> np.ndarray:
-    """Breslow partial-likelihood maximisation over (time, x..., at_time, events) rows."""
+    """Breslow partial-likelihood maximisation over (time, x..., at_time, events) rows.
+
+    A covariate that takes one value for every subject (for example a market
+    with no properties in the data) has no identifiable coefficient: it is
+    left out of the fit and reported as NaN, as are all terms when there are
+    no events.
+    """
     data = np.array(rows, dtype=float)
     if data.size == 0:
         return np.full(n_terms, np.nan)
+    data = data[data[:, 1 + n_terms] > 0]
+    beta = np.full(n_terms, np.nan)
+    if data.size == 0 or data[:, 2 + n_terms].sum() == 0:
+        return beta
+    x_all = data[:, 1:1 + n_terms]
+    varying = [j for j in range(n_terms) if x_all[:, j].min() != x_all[:, j].max()]
+    if varying:
+        fit_rows = np.column_stack([data[:, 0], x_all[:, varying], data[:, 1 + n_terms:3 + n_terms]])
+        beta[varying] = _cox_fit(fit_rows, len(varying), max_iter, tol)
+    return beta
+
+
+def _cox_fit(data: np.ndarray, n_terms: int, max_iter: int, tol: float) -> np.ndarray:
     t, x, n, d = data[:, 0], data[:, 1:1 + n_terms], data[:, 1 + n_terms], data[:, 2 + n_terms]
     times = np.unique(t)
     idx = np.searchsorted(times, t)
@@ -84,7 +103,7 @@ def churn_hazard_model(p: Portfolio, as_of: str = AS_OF, early_days: int = 7) ->
     rows = [tuple(r) for r in stats.select("t", *HAZARD_TERMS, "n", "d").collect()]
     beta = _cox_newton(rows, len(HAZARD_TERMS))
     spark = p.leases.sparkSession
-    out = [(term, float(b), float(math.exp(b)) if np.isfinite(b) else None)
+    out = [(term, float(b), float(math.exp(b))) if np.isfinite(b) else (term, None, None)
            for term, b in zip(HAZARD_TERMS, beta)]
     return spark.createDataFrame(out, "term string, coefficient double, hazard_ratio double")
 

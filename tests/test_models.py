@@ -60,3 +60,35 @@ def test_risk_scores_beat_city_baseline(spark, data_root, folder):
     s = scores.collect()
     assert len({r.resident_id for r in s}) == len(s)
     assert all(0.0 <= r.churn_score <= 1.0 for r in s)
+
+
+def test_cox_reports_null_for_a_market_without_properties(spark, data_root):
+    """With no property in one market, that term has no estimate; the others still
+    equal a direct fit without it."""
+    data_dir = f"{data_root}/sf0.01"
+    p = load_portfolio(spark, data_dir)
+    no_washington = p.__class__(p.properties.where("city is null or city != 'Washington'"), p.leases, p.enrollments)
+    got = {r.term: (r.coefficient, r.hazard_ratio) for r in models.churn_hazard_model(no_washington).collect()}
+    assert got["washington"] == (None, None)
+    rows = duck(data_dir).execute("""
+        with f as (select resident_id, min(date_diff('day', enrollment_date, activation_date)) as lag
+                   from benefit_enrollments where resident_id is not null group by 1)
+        select case when r.move_out_date <= date '2025-01-31' then date_diff('day', r.lease_start_date, r.move_out_date)
+                    else date_diff('day', r.lease_start_date, date '2025-01-31') end as t,
+               coalesce(r.move_out_date <= date '2025-01-31', false)::int as e,
+               (p.city = 'Alexandria')::int, coalesce(f.lag <= 7, false)::int
+        from resident_leases r join rental_properties p on r.property_id = p.property_id
+        left join f on r.resident_id = f.resident_id
+        where p.city in ('Arlington', 'Alexandria') and r.lease_start_date <= date '2025-01-31'
+          and (r.move_out_date is null or r.move_out_date >= r.lease_start_date)""").fetchall()
+    a = np.array(rows, dtype=float)
+    expected = _direct_cox(a[:, 0], a[:, 1], a[:, 2:])
+    assert np.allclose([got["alexandria"][0], got["early"][0]], expected, atol=1e-8)
+
+
+def test_cox_without_events_has_no_estimates(spark):
+    from tests.portfolio_builder import lease, portfolio, prop
+    p = portfolio(spark, [prop("P001"), prop("P002", city="Alexandria")],
+                  [lease("R1"), lease("R2", pid="P002")])
+    rows = models.churn_hazard_model(p).collect()
+    assert [(r.coefficient, r.hazard_ratio) for r in rows] == [(None, None)] * 3
