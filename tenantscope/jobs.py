@@ -254,3 +254,4 @@ def activation_reminder_targets(spark, data_dir) -> DataFrame:
     return metrics.activation_reminder_targets(_p(spark, data_dir))
 def mrr_at_lease_end(spark, data_dir) -> DataFrame: return metrics.mrr_at_lease_end(_p(spark, data_dir))
 def market_summary(spark, data_dir) -> DataFrame: return metrics.market_summary(_p(spark, data_dir))
+def monthly_mrr_bridge(spark, data_dir) -> DataFrame: return timeline.monthly_mrr_bridge(_p(spark, data_dir))

@@ -164,6 +164,98 @@ group by m.e order by 1
 """
 
 
+def monthly_mrr_bridge(p: Portfolio, as_of: str = AS_OF, first_month: str = FIRST_MONTH) -> DataFrame:
+    """How MRR moved each month: opening, new, cancelled, moved out, closing.
+
+    A billable pair (activated enrollment and lease row of the same resident)
+    counts at a month end from the month of its later start (activation, lease
+    start) until the month of its earlier end (cancellation, move-out).  Each
+    pair adds its fee to ``new_mrr`` in its first month, or to the opening of
+    the first month if it started earlier, and takes it away in the month it
+    stops counting: ``cancelled_mrr`` when the cancellation ends it (also when
+    the move-out falls in the same month), otherwise ``moved_out_mrr``.
+    ``closing_mrr`` equals ``monthly_mrr``; ``opening_mrr`` is the previous
+    month's close.
+
+    Pairs reduce to per-resident month keys before the join, as in
+    ``monthly_mrr``; each pair then yields at most two events, summed per month.
+    """
+    n = _month_count(first_month, as_of)
+    e = (p.enrollments.where(F.col("resident_id").isNotNull() & F.col("activation_date").isNotNull())
+         .groupBy("resident_id",
+                  month_index(F.col("activation_date"), first_month).alias("ea"),
+                  month_index(F.col("cancellation_date"), first_month).alias("ec"))
+         .agg(F.coalesce(F.sum("monthly_fee"), F.lit(0)).alias("fee")))
+    r = (p.leases.where(F.col("resident_id").isNotNull() & F.col("lease_start_date").isNotNull())
+         .groupBy("resident_id",
+                  month_index(F.col("lease_start_date"), first_month).alias("rs"),
+                  month_index(F.col("move_out_date"), first_month).alias("ro"))
+         .agg(F.count(F.lit(1)).alias("nr")))
+    lo = F.greatest(F.col("ea"), F.col("rs"))
+    hi = F.least(F.col("ec"), F.col("ro"))  # NULL only while neither has happened
+    fee = F.col("fee") * F.col("nr")
+    zero = F.lit(0).cast("long")
+
+    def event(i, new, cancelled, moved_out):
+        return F.struct(i.alias("i"), new.alias("new"), cancelled.alias("cancelled"), moved_out.alias("moved_out"))
+
+    # Month -1 stands for "before the first month": its new amount is the opening.
+    starts = F.when((lo <= n - 1) & (hi.isNull() | (hi > F.greatest(lo, F.lit(-1)))),
+                    event(F.greatest(lo, F.lit(-1)), fee, zero, zero))
+    by_cancel = F.col("ec").isNotNull() & (F.col("ec") == hi)
+    ends = F.when(hi.isNotNull() & (hi >= 0) & (hi <= n - 1) & (hi > lo),
+                  event(hi, zero, F.when(by_cancel, fee).otherwise(zero), F.when(by_cancel, zero).otherwise(fee)))
+    events = (e.join(r, "resident_id")
+              .select(F.explode(F.filter(F.array(starts, ends), lambda x: x.isNotNull())).alias("x"))
+              .groupBy(F.col("x.i").alias("i"))
+              .agg(F.sum("x.new").alias("new"), F.sum("x.cancelled").alias("cancelled"),
+                   F.sum("x.moved_out").alias("moved_out")))
+    spark = p.leases.sparkSession
+    first = as_date(first_month)
+    grid = spark.range(-1, n).select(
+        F.col("id").alias("i"),
+        F.date_format(F.add_months(first, F.col("id").cast("int")), "yyyy-MM").alias("year_month"))
+    w = Window.orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    j = grid.join(events, "i", "left").select(
+        "i", "year_month",
+        *[F.coalesce(F.col(c), zero).cast("long").alias(c) for c in ("new", "cancelled", "moved_out")])
+    net = F.col("new_mrr") - F.col("cancelled_mrr") - F.col("moved_out_mrr")
+    res = (j.select("i", "year_month", F.col("new").alias("new_mrr"), F.col("cancelled").alias("cancelled_mrr"),
+                    F.col("moved_out").alias("moved_out_mrr"))
+           .withColumn("closing_mrr", F.sum(net).over(w).cast("long")))
+    return (res.where(F.col("i") >= 0)
+            .select("year_month", (F.col("closing_mrr") - net).cast("long").alias("opening_mrr"),
+                    "new_mrr", "cancelled_mrr", "moved_out_mrr", "closing_mrr")
+            .orderBy("year_month"))
+
+
+MONTHLY_MRR_BRIDGE_SQL = """
+with m as (select (date '2022-07-01' + to_months(i::int) + interval 1 month - interval 1 day)::date as e,
+                  (date '2022-07-01' + to_months(i::int) - interval 1 day)::date as prev_e
+           from range(0, 31) t(i)),
+p as (select e.activation_date, e.cancellation_date, coalesce(e.monthly_fee, 0) as fee,
+             r.lease_start_date, r.move_out_date
+      from benefit_enrollments e join resident_leases r on e.resident_id = r.resident_id
+      where e.activation_date is not null and r.lease_start_date is not null),
+b as (select m.e, p.cancellation_date, p.fee,
+             (p.activation_date <= m.e and (p.cancellation_date is null or p.cancellation_date > m.e)
+              and p.lease_start_date <= m.e and (p.move_out_date is null or p.move_out_date > m.e)) as now_on,
+             (p.activation_date <= m.prev_e and (p.cancellation_date is null or p.cancellation_date > m.prev_e)
+              and p.lease_start_date <= m.prev_e and (p.move_out_date is null or p.move_out_date > m.prev_e)) as was_on
+      from m, p)
+select strftime(m.e, '%Y-%m') as year_month,
+       coalesce(sum(b.fee) filter (where b.was_on), 0)::bigint as opening_mrr,
+       coalesce(sum(b.fee) filter (where b.now_on and not b.was_on), 0)::bigint as new_mrr,
+       coalesce(sum(b.fee) filter (where b.was_on and not b.now_on and b.cancellation_date <= m.e), 0)::bigint
+         as cancelled_mrr,
+       coalesce(sum(b.fee) filter (where b.was_on and not b.now_on
+                                   and (b.cancellation_date is null or b.cancellation_date > m.e)), 0)::bigint
+         as moved_out_mrr,
+       coalesce(sum(b.fee) filter (where b.now_on), 0)::bigint as closing_mrr
+from m left join b on b.e = m.e group by m.e order by 1
+"""
+
+
 def monthly_resident_flow(p: Portfolio, as_of: str = AS_OF, first_month: str = FIRST_MONTH) -> DataFrame:
     """Move-ins, move-outs and net change per calendar month; empty months kept."""
     n = _month_count(first_month, as_of)

@@ -241,3 +241,36 @@ def test_market_summary_empty_market_and_repeats(spark):
     assert rows["Arlington"] == (1, 20, 2, 10.0, 50.0, 20, 240)
     assert rows["Alexandria"] == (1, None, 1, None, 0.0, 7, 84)
     assert rows["Washington"] == (1, 5, 0, 0.0, None, 0, 0)
+
+
+def test_mrr_bridge_closes_on_monthly_mrr(spark, data_root):
+    from tenantscope.operators import timeline
+    from tenantscope.sources.tables import load_portfolio
+    p = load_portfolio(spark, f"{data_root}/odd")
+    bridge = timeline.monthly_mrr_bridge(p).collect()
+    level = {r.year_month: r.mrr for r in timeline.monthly_mrr(p).collect()}
+    assert [r.closing_mrr for r in bridge] == [level[r.year_month] for r in bridge]
+    for before, after in zip(bridge, bridge[1:]):
+        assert after.opening_mrr == before.closing_mrr
+    for r in bridge:
+        assert r.closing_mrr == r.opening_mrr + r.new_mrr - r.cancelled_mrr - r.moved_out_mrr
+
+
+def test_mrr_bridge_attributes_each_end(spark):
+    from tenantscope.operators import timeline
+    p = portfolio(spark, [prop("P001")], [
+        lease("R1", start="2022-01-01", out="2022-09-15"),
+        lease("R2", start="2022-08-10", out="2022-10-20"),
+        lease("R3", start="2022-08-10"),
+    ], [
+        enr("E1", "R1", ac="2022-03-01", fee=10),                    # open before July; moves out in September
+        enr("E2", "R2", ac="2022-08-12", ca="2022-10-05", fee=20),   # cancels in the month of the move-out
+        enr("E3", "R3", ac="2022-08-20", ca="2022-08-25", fee=40),   # never billed at a month end
+        enr("E4", "R3", ac="2022-09-02", ca="2022-11-01", fee=5),
+    ])
+    got = {r.year_month: tuple(r)[1:] for r in timeline.monthly_mrr_bridge(p, as_of="2022-12-31").collect()}
+    assert got["2022-07"] == (10, 0, 0, 0, 10)
+    assert got["2022-08"] == (10, 20, 0, 0, 30)
+    assert got["2022-09"] == (30, 5, 0, 10, 25)
+    assert got["2022-10"] == (25, 0, 20, 0, 5)
+    assert got["2022-11"] == (5, 0, 5, 0, 0)

@@ -12,7 +12,8 @@ LAZY = [n for n in ("churn_by_city", "churn_top_properties", "churn_by_activatio
                     "cohort_retention_matrix", "survival_curve", "kaplan_meier_survival",
                     "monthly_active_units", "monthly_mrr", "monthly_churn_rate", "dq_orphan_enrollments",
                     "dq_missing_activation_by_property", "property_scorecard", "resident_facts",
-                    "benefit_co_enrollment", "retention_impact", "findings_brief", "enrollment_timing")]
+                    "benefit_co_enrollment", "retention_impact", "findings_brief", "enrollment_timing",
+                    "mrr_at_lease_end", "market_summary", "monthly_mrr_bridge")]
 
 
 def plan(df) -> str:
