@@ -20,3 +20,13 @@ def test_run_publishes_the_job_result(spark, data_root, tmp_path, capsys):
     assert sorted(back.collect()) == sorted(expected.collect())
     assert main(["churn_by_city", data_dir, out]) == 0   # a rerun replaces the result whole
     assert spark.read.parquet(f"{out}/churn_by_city").count() == expected.count()
+
+
+def test_csv_output_has_a_header(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    out = str(tmp_path / "csv")
+    assert main(["market_summary", data_dir, out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).csv(f"{out}/market_summary")
+    expected = jobs.market_summary(spark, data_dir)
+    assert back.columns == expected.columns
+    assert back.count() == expected.count()
