@@ -15,6 +15,8 @@ from tenantscope.llm.common import WORD, free_name
 UNIT, STEP = 1 << 31, 1327217885
 #: The points' range is cut into CELLS equal cells, to find a point's source with an equi-join.
 CELLS = 1 << 10
+#: Up to so many sources, a table of their cells (some MB) goes to all tasks.
+MANY_SOURCES = 100_000
 #: Slots are made and ranked in runs of this length, documents shuffled in this many parts per source.
 RUN, PARTS = 1 << 16, 1 << 12
 
@@ -51,6 +53,9 @@ def _schedule(targets: DataFrame, block_words: int, most: float) -> DataFrame:
 
     Slot i gets point i x STEP mod UNIT.  A source owns a stretch of the points
     in proportion to its slots, so it turns up at even distances.
+
+    The joins name their strategy: Spark judges the size of a side by the few
+    rows from which it is unfolded, and would send all slots to every task.
     """
     everyone = Window.orderBy("place")
     blocks = F.ceil(F.col("source_size") / block_words)
@@ -63,6 +68,7 @@ def _schedule(targets: DataFrame, block_words: int, most: float) -> DataFrame:
     cell = UNIT // CELLS
     cells = owners.select("place", "blocks", "from", "upto", F.explode(F.sequence(
         F.expr(f"`from` div {cell}"), F.expr(f"(upto - 1) div {cell}"))).alias("cell"))
+    cells = F.broadcast(cells) if targets.count() <= MANY_SOURCES else cells.hint("merge")
     runs = (owners.agg(F.ceil(F.sum("slots")).alias("n")).filter("n > 0")
             .select("n", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {RUN}"))).alias("run")).hint("rebalance", "run"))
     slots = (runs.select("run", F.explode(F.sequence(F.col("run") * RUN, F.least(F.col("n"), (F.col("run") + 1) * RUN) - 1)).alias("slot"))
@@ -72,7 +78,7 @@ def _schedule(targets: DataFrame, block_words: int, most: float) -> DataFrame:
     counts = slots.groupBy("place", "run").count().select("place", "run", (F.sum("count").over(
         Window.partitionBy("place").orderBy("run")) - F.col("count")).alias("earlier"))
     rank = F.row_number().over(Window.partitionBy("place", "run").orderBy("slot")) - 1 + F.col("earlier")
-    return (slots.join(counts, ["place", "run"]).withColumn("rank", rank).filter(F.col("rank") < most * F.col("blocks"))
+    return (slots.join(counts.hint("merge"), ["place", "run"]).withColumn("rank", rank).filter(F.col("rank") < most * F.col("blocks"))
             .select("slot", "place", (F.col("rank") % F.col("blocks")).alias("block")))
 
 
@@ -119,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
         .withColumn("first", F.greatest("start", F.col("block") * block_words))
         .withColumn("words", F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.col("first"))
         .select("place", "block", "start", (F.col("first") - F.col("start")).alias("skip"), "words"))
-    schedule = _schedule(targets, block_words, most).join(pieces, ["place", "block"])
+    schedule = _schedule(targets, block_words, most).join(pieces.hint("merge"), ["place", "block"])
     return schedule.select("slot", "place", "start", "skip", "words"), placed
 
 
