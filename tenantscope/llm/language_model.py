@@ -60,26 +60,40 @@ def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rank[codes], distinct[order]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers as bytes, the first byte of all before the second: small numbers then compress well in a shuffle."""
+    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers behind ``packed``."""
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+
+
 def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     """The part of the model that holds a key; parts are equal ranges of hashes."""
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
 def ask(table: pa.Table, parts: int) -> Iterator[tuple]:
-    """A block's words and pairs with their counts in its training texts, one row per part of the model."""
+    """A block's words and pairs with their counts in its training texts, one row per part of the model.
+
+    Keys go as the steps between them.
+    """
     block = Block(table["text"].to_pylist())
     train = ~table["held_out"].to_numpy()
     for kind, (keys, counts) in enumerate(zip(block.keys, block.counts(train), strict=True)):
         bounds = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
         for part in np.flatnonzero(np.diff(bounds)):
             own = slice(bounds[part], bounds[part + 1])
-            yield kind, int(part), table["block"][0].as_py(), keys[own].tobytes(), counts[own].tobytes()
+            steps = np.diff(keys[own].view(np.int64), prepend=0)
+            yield kind, int(part), table["block"][0].as_py(), packed(steps), packed(counts[own])
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per key asked for: its place among the distinct keys; their totals; and how many keys each row asked for."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()])
+    keys = [np.cumsum(unpacked(steps)) for steps in table["keys"].to_pylist()]
+    counts = np.concatenate([unpacked(c) for c in table["counts"].to_pylist()])
     codes, distinct = pd.factorize(np.concatenate(keys))
     return codes, np.bincount(codes, counts, len(distinct)).astype(np.int64), np.array([len(k) for k in keys])
 
@@ -87,7 +101,7 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def answer(table: pa.Table) -> pa.Table:
     """The corpus totals of the keys in each row."""
     codes, totals, sizes = _merged(table)
-    found = [part.tobytes() for part in np.split(totals[codes], np.cumsum(sizes)[:-1])]
+    found = [packed(part) for part in np.split(totals[codes], np.cumsum(sizes)[:-1])]
     return table.select(["kind", "part", "block"]).append_column("totals", pa.array(found, pa.binary()))
 
 
@@ -135,7 +149,7 @@ def score_block(docs: pa.Table, answers: pa.Table, smoothing: float) -> pa.Table
     """Scores of a block's texts, from the corpus totals of their words and pairs."""
     block = Block(docs["text"].to_pylist())
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
-    totals = np.frombuffer(b"".join(answers["totals"].to_pylist()), np.int64)
+    totals = np.concatenate([unpacked(part) for part in answers["totals"].to_pylist()])
     word_counts, pair_counts = np.split(totals, [len(block.keys[WORDS])])
     n, v, texts = (answers[name][0].as_py() for name in ("train_tokens", "train_words", "train_texts"))
     automaton = Automaton(word_counts, n, v, texts, smoothing)
@@ -153,7 +167,7 @@ def score_block(docs: pa.Table, answers: pa.Table, smoothing: float) -> pa.Table
         "score": [automaton.score(words[a:b], arcs[a:b]) for a, b in texts_at]})
 
 
-def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, block_bytes: int = 16 << 20,
+def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, block_bytes: int = 8 << 20,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a bigram model of the texts not ``held_out``.
 

@@ -83,7 +83,7 @@ def _schedule(targets: DataFrame, block_words: int, most: float) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-                block_words: int = 64, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
+                block_words: int = 32, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> tuple[DataFrame, DataFrame]:
     """The mix as a schedule, and the documents that it draws on.
 
