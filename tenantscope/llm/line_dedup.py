@@ -6,11 +6,12 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from tenantscope.llm.common import free_name, row_key, utf8
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(ArrayType(BinaryType()))
 def line_digests(texts: pa.Array) -> pa.Array:
     """Per line a 128-bit digest of its normalised form; NULL for a line of white space.
 

@@ -7,10 +7,11 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tenantscope.llm.common import free_name, row_key
 
-EXPRESSIONS = "array<struct<prefix:int,digest:binary,length:int,host_length:int>>"
+EXPRESSIONS = ArrayType(StructType().add("prefix", "integer").add("digest", "binary").add("length", "integer").add("host_length", "integer"))
 
 #: Host, path and verdict of the crawl's rules.
 CRAWL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
