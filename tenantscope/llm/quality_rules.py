@@ -68,8 +68,8 @@ def _covered(starts: Column) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads as prose: it ends a sentence and is neither menu, noise nor boilerplate."""
-    return (F.substring(line, -10, 10).rlike(SENTENCE_END) & (F.regexp_count(line, F.lit(NAVIGATION)) < 2)
+    """Whether a line reads as prose: it ends or holds a sentence and is neither menu, noise nor boilerplate."""
+    return ((F.substring(line, -10, 10).rlike(SENTENCE_END) | line.contains(". ")) & (F.regexp_count(line, F.lit(NAVIGATION)) < 2)
             & (F.regexp_count(line, F.lit(NOISE)) < 3) & ~((F.length(line) <= 200) & line.rlike(BOILERPLATE)))
 
 
