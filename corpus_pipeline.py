@@ -6,8 +6,6 @@ under the cluster's shared folder, so a lost executor repeats one stage at most.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +14,7 @@ from tenantscope.llm.line_dedup import drop_repeated_lines
 from tenantscope.llm.near_duplicates import drop_near_duplicates
 from tenantscope.llm.quality_rules import judge_quality
 from tenantscope.llm.source_mix import mix_documents
+from tenantscope.session import scratch_folder
 
 
 def _same_columns(result: DataFrame, docs: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The stages' tables stay in a new folder under ``spark.checkpoint.dir``.
     """
-    folder = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = scratch_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
