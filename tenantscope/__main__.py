@@ -2,8 +2,13 @@
 
     spark-submit --py-files tenantscope.zip tenantscope/__main__.py JOB DATA_DIR OUTPUT_DIR [--format parquet]
     python -m tenantscope JOB DATA_DIR OUTPUT_DIR
+    python -m tenantscope JOB DATA_DIR OUTPUT_DIR --as-of 2025-06-30 --option city=Arlington
     python -m tenantscope --list
 
+``DATA_DIR`` is a folder of Parquet tables, ``csv:FOLDER`` for CSV files or
+``catalog:NAMESPACE`` for catalog tables.  ``--as-of`` and ``--option`` set parameters of
+the analysis; values that read as numbers are passed as such.
+
 (``tenantscope.zip`` is the ``tenantscope`` package folder zipped, which ships
 the library to the executors.)
 
@@ -26,7 +31,16 @@ def available_jobs() -> dict:
     """Public functions of ``tenantscope.jobs`` taking (spark, data_dir)."""
     return {name: fn for name, fn in inspect.getmembers(jobs, inspect.isfunction)
             if fn.__module__ == jobs.__name__ and not name.startswith("_")
-            and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]}
+            and list(inspect.signature(fn).parameters) [:2] == ["spark", "data_dir"]}
+
+
+def _value(text: str):
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -34,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="analysis to run")
     parser.add_argument("data_dir", nargs="?", help="folder holding the portfolio tables")
     parser.add_argument("output_dir", nargs="?", help="folder to publish the result under")
+    parser.add_argument("--as-of", help="analysis date, YYYY-MM-DD, for analyses that depend on one")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="another parameter of the analysis")
     parser.add_argument("--format", default="parquet", help="output format (parquet, orc, json, csv)")
     parser.add_argument("--list", action="store_true", help="list the analyses and exit")
     args = parser.parse_args(argv)
@@ -51,7 +67,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"tenantscope-{args.job}")
     options = {"header": "true"} if args.format == "csv" else None
-    target = publish(known[args.job](spark, args.data_dir), args.output_dir, args.job, args.format,
+    parameters = {name: _value(text) for name, _, text in (option.partition("=") for option in args.option)}
+    if args.as_of:
+        parameters["as_of"] = args.as_of
+    target = publish(known[args.job](spark, args.data_dir, **parameters), args.output_dir, args.job, args.format,
                      options=options)
     print(target)
     return 0

@@ -1,6 +1,6 @@
 """Runnable jobs: each takes ``(spark, data_dir)``, reads the portfolio tables
-under ``data_dir`` and returns the analysis as a DataFrame with default
-parameters.  ``data_dir`` holds ``rental_properties.parquet``,
+under ``data_dir`` and returns the analysis as a DataFrame.  Further arguments,
+such as ``as_of``, go to the analysis; without them it has its default parameters.  ``data_dir`` holds ``rental_properties.parquet``,
 ``resident_leases.parquet``, ``benefit_enrollments.parquet`` and
 ``lease_export_lines.parquet``.
 
@@ -29,109 +29,167 @@ def _p(spark: SparkSession, data_dir: str):
 
 
 # Data quality
-def dq_nulls_properties(spark, data_dir) -> DataFrame: return quality.dq_nulls_properties(_p(spark, data_dir))
-def dq_nulls_residents(spark, data_dir) -> DataFrame: return quality.dq_nulls_residents(_p(spark, data_dir))
-def dq_nulls_enrollments(spark, data_dir) -> DataFrame: return quality.dq_nulls_enrollments(_p(spark, data_dir))
-def dq_duplicate_properties(spark, data_dir) -> DataFrame: return quality.dq_duplicate_properties(_p(spark, data_dir))
-def dq_duplicate_residents(spark, data_dir) -> DataFrame: return quality.dq_duplicate_residents(_p(spark, data_dir))
-def dq_duplicate_enrollments(spark, data_dir) -> DataFrame: return quality.dq_duplicate_enrollments(_p(spark, data_dir))
-def dq_orphan_residents(spark, data_dir) -> DataFrame: return quality.dq_orphan_residents(_p(spark, data_dir))
-def dq_orphan_enrollments(spark, data_dir) -> DataFrame: return quality.dq_orphan_enrollments(_p(spark, data_dir))
-def dq_lease_dates(spark, data_dir) -> DataFrame: return quality.dq_lease_dates(_p(spark, data_dir))
-def dq_move_out_dates(spark, data_dir) -> DataFrame: return quality.dq_move_out_dates(_p(spark, data_dir))
-def dq_activation_dates(spark, data_dir) -> DataFrame: return quality.dq_activation_dates(_p(spark, data_dir))
-def dq_cancellation_dates(spark, data_dir) -> DataFrame: return quality.dq_cancellation_dates(_p(spark, data_dir))
-def dq_rent_range(spark, data_dir) -> DataFrame: return quality.dq_rent_range(_p(spark, data_dir))
-def dq_fee_range(spark, data_dir) -> DataFrame: return quality.dq_fee_range(_p(spark, data_dir))
-def dq_missing_activation_by_property(spark, data_dir) -> DataFrame:
-    return quality.dq_missing_activation_by_property(_p(spark, data_dir))
-def dq_activation_gap(spark, data_dir) -> DataFrame: return quality.dq_activation_gap(_p(spark, data_dir))
-def dq_future_lease_ends(spark, data_dir) -> DataFrame: return quality.dq_future_lease_ends(_p(spark, data_dir))
-def dq_same_day_cancellations(spark, data_dir) -> DataFrame:
-    return quality.dq_same_day_cancellations(_p(spark, data_dir))
-def dataset_profile(spark, data_dir) -> DataFrame: return quality.dataset_profile(_p(spark, data_dir))
-def dq_category_variants(spark, data_dir) -> DataFrame: return quality.dq_category_variants(_p(spark, data_dir))
+def dq_nulls_properties(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_nulls_properties(_p(spark, data_dir), **options)
+def dq_nulls_residents(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_nulls_residents(_p(spark, data_dir), **options)
+def dq_nulls_enrollments(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_nulls_enrollments(_p(spark, data_dir), **options)
+def dq_duplicate_properties(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_duplicate_properties(_p(spark, data_dir), **options)
+def dq_duplicate_residents(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_duplicate_residents(_p(spark, data_dir), **options)
+def dq_duplicate_enrollments(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_duplicate_enrollments(_p(spark, data_dir), **options)
+def dq_orphan_residents(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_orphan_residents(_p(spark, data_dir), **options)
+def dq_orphan_enrollments(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_orphan_enrollments(_p(spark, data_dir), **options)
+def dq_lease_dates(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_lease_dates(_p(spark, data_dir), **options)
+def dq_move_out_dates(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_move_out_dates(_p(spark, data_dir), **options)
+def dq_activation_dates(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_activation_dates(_p(spark, data_dir), **options)
+def dq_cancellation_dates(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_cancellation_dates(_p(spark, data_dir), **options)
+def dq_rent_range(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_rent_range(_p(spark, data_dir), **options)
+def dq_fee_range(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_fee_range(_p(spark, data_dir), **options)
+def dq_missing_activation_by_property(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_missing_activation_by_property(_p(spark, data_dir), **options)
+def dq_activation_gap(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_activation_gap(_p(spark, data_dir), **options)
+def dq_future_lease_ends(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_future_lease_ends(_p(spark, data_dir), **options)
+def dq_same_day_cancellations(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_same_day_cancellations(_p(spark, data_dir), **options)
+def dataset_profile(spark, data_dir, **options) -> DataFrame:
+    return quality.dataset_profile(_p(spark, data_dir), **options)
+def dq_category_variants(spark, data_dir, **options) -> DataFrame:
+    return quality.dq_category_variants(_p(spark, data_dir), **options)
 
 
 # Core metrics
-def active_units(spark, data_dir) -> DataFrame: return metrics.active_units(_p(spark, data_dir))
-def occupancy_by_property(spark, data_dir) -> DataFrame: return metrics.occupancy_by_property(_p(spark, data_dir))
-def mrr(spark, data_dir) -> DataFrame: return metrics.mrr(_p(spark, data_dir))
-def carr(spark, data_dir) -> DataFrame: return metrics.carr(_p(spark, data_dir))
-def mrr_by_benefit(spark, data_dir) -> DataFrame: return metrics.mrr_by_benefit(_p(spark, data_dir))
-def activation_by_benefit(spark, data_dir) -> DataFrame: return metrics.activation_by_benefit(_p(spark, data_dir))
-def activation_rate(spark, data_dir) -> DataFrame: return metrics.activation_rate(_p(spark, data_dir))
-def benefits_per_resident(spark, data_dir) -> DataFrame: return metrics.benefits_per_resident(_p(spark, data_dir))
-def active_benefits_per_resident(spark, data_dir) -> DataFrame:
-    return metrics.active_benefits_per_resident(_p(spark, data_dir))
-def executive_summary(spark, data_dir) -> DataFrame: return metrics.executive_summary(_p(spark, data_dir))
-def lease_term_mix(spark, data_dir) -> DataFrame: return metrics.lease_term_mix(_p(spark, data_dir))
-def enrollment_timing(spark, data_dir) -> DataFrame: return metrics.enrollment_timing(_p(spark, data_dir))
-def resident_facts(spark, data_dir) -> DataFrame: return metrics.resident_facts(_p(spark, data_dir))
-def property_scorecard(spark, data_dir) -> DataFrame: return metrics.property_scorecard(_p(spark, data_dir))
+def active_units(spark, data_dir, **options) -> DataFrame:
+    return metrics.active_units(_p(spark, data_dir), **options)
+def occupancy_by_property(spark, data_dir, **options) -> DataFrame:
+    return metrics.occupancy_by_property(_p(spark, data_dir), **options)
+def mrr(spark, data_dir, **options) -> DataFrame:
+    return metrics.mrr(_p(spark, data_dir), **options)
+def carr(spark, data_dir, **options) -> DataFrame:
+    return metrics.carr(_p(spark, data_dir), **options)
+def mrr_by_benefit(spark, data_dir, **options) -> DataFrame:
+    return metrics.mrr_by_benefit(_p(spark, data_dir), **options)
+def activation_by_benefit(spark, data_dir, **options) -> DataFrame:
+    return metrics.activation_by_benefit(_p(spark, data_dir), **options)
+def activation_rate(spark, data_dir, **options) -> DataFrame:
+    return metrics.activation_rate(_p(spark, data_dir), **options)
+def benefits_per_resident(spark, data_dir, **options) -> DataFrame:
+    return metrics.benefits_per_resident(_p(spark, data_dir), **options)
+def active_benefits_per_resident(spark, data_dir, **options) -> DataFrame:
+    return metrics.active_benefits_per_resident(_p(spark, data_dir), **options)
+def executive_summary(spark, data_dir, **options) -> DataFrame:
+    return metrics.executive_summary(_p(spark, data_dir), **options)
+def lease_term_mix(spark, data_dir, **options) -> DataFrame:
+    return metrics.lease_term_mix(_p(spark, data_dir), **options)
+def enrollment_timing(spark, data_dir, **options) -> DataFrame:
+    return metrics.enrollment_timing(_p(spark, data_dir), **options)
+def resident_facts(spark, data_dir, **options) -> DataFrame:
+    return metrics.resident_facts(_p(spark, data_dir), **options)
+def property_scorecard(spark, data_dir, **options) -> DataFrame:
+    return metrics.property_scorecard(_p(spark, data_dir), **options)
 
 
 # Cohorts and survival
-def cohort_retention(spark, data_dir) -> DataFrame: return cohorts.cohort_retention(_p(spark, data_dir))
-def cohort_churn(spark, data_dir) -> DataFrame: return cohorts.cohort_churn(_p(spark, data_dir))
-def retention_by_city(spark, data_dir) -> DataFrame: return cohorts.retention_by_city(_p(spark, data_dir))
-def retention_by_period(spark, data_dir) -> DataFrame: return cohorts.retention_by_period(_p(spark, data_dir))
-def survival_curve(spark, data_dir) -> DataFrame: return cohorts.survival_curve(_p(spark, data_dir))
-def kaplan_meier_survival(spark, data_dir) -> DataFrame: return cohorts.kaplan_meier_survival(_p(spark, data_dir))
-def cohort_retention_matrix(spark, data_dir) -> DataFrame:
-    return cohorts.cohort_retention_matrix(_p(spark, data_dir))
+def cohort_retention(spark, data_dir, **options) -> DataFrame:
+    return cohorts.cohort_retention(_p(spark, data_dir), **options)
+def cohort_churn(spark, data_dir, **options) -> DataFrame:
+    return cohorts.cohort_churn(_p(spark, data_dir), **options)
+def retention_by_city(spark, data_dir, **options) -> DataFrame:
+    return cohorts.retention_by_city(_p(spark, data_dir), **options)
+def retention_by_period(spark, data_dir, **options) -> DataFrame:
+    return cohorts.retention_by_period(_p(spark, data_dir), **options)
+def survival_curve(spark, data_dir, **options) -> DataFrame:
+    return cohorts.survival_curve(_p(spark, data_dir), **options)
+def kaplan_meier_survival(spark, data_dir, **options) -> DataFrame:
+    return cohorts.kaplan_meier_survival(_p(spark, data_dir), **options)
+def cohort_retention_matrix(spark, data_dir, **options) -> DataFrame:
+    return cohorts.cohort_retention_matrix(_p(spark, data_dir), **options)
 
 
 # Timelines
-def monthly_active_units(spark, data_dir) -> DataFrame: return timeline.monthly_active_units(_p(spark, data_dir))
-def monthly_churn_rate(spark, data_dir) -> DataFrame: return timeline.monthly_churn_rate(_p(spark, data_dir))
-def monthly_mrr(spark, data_dir) -> DataFrame: return timeline.monthly_mrr(_p(spark, data_dir))
-def monthly_resident_flow(spark, data_dir) -> DataFrame: return timeline.monthly_resident_flow(_p(spark, data_dir))
+def monthly_active_units(spark, data_dir, **options) -> DataFrame:
+    return timeline.monthly_active_units(_p(spark, data_dir), **options)
+def monthly_churn_rate(spark, data_dir, **options) -> DataFrame:
+    return timeline.monthly_churn_rate(_p(spark, data_dir), **options)
+def monthly_mrr(spark, data_dir, **options) -> DataFrame:
+    return timeline.monthly_mrr(_p(spark, data_dir), **options)
+def monthly_resident_flow(spark, data_dir, **options) -> DataFrame:
+    return timeline.monthly_resident_flow(_p(spark, data_dir), **options)
 
 
 # Churn
-def churn_by_city(spark, data_dir) -> DataFrame: return churn.churn_by_city(_p(spark, data_dir))
-def churn_top_properties(spark, data_dir) -> DataFrame: return churn.churn_top_properties(_p(spark, data_dir))
-def churn_by_activation_speed(spark, data_dir) -> DataFrame:
-    return churn.churn_by_activation_speed(_p(spark, data_dir))
-def churn_by_benefit_count(spark, data_dir) -> DataFrame: return churn.churn_by_benefit_count(_p(spark, data_dir))
-def churn_by_activation_status(spark, data_dir) -> DataFrame:
-    return churn.churn_by_activation_status(_p(spark, data_dir))
-def market_churn_by_property(spark, data_dir) -> DataFrame: return churn.market_churn_by_property(_p(spark, data_dir))
-def market_rent_by_status(spark, data_dir) -> DataFrame: return churn.market_rent_by_status(_p(spark, data_dir))
-def churn_by_manager(spark, data_dir) -> DataFrame: return churn.churn_by_manager(_p(spark, data_dir))
-def churn_seasonality(spark, data_dir) -> DataFrame: return churn.churn_seasonality(_p(spark, data_dir))
-def churn_lift_by_city(spark, data_dir) -> DataFrame: return churn.churn_lift_by_city(_p(spark, data_dir))
-def churn_lift_by_activation(spark, data_dir) -> DataFrame: return churn.churn_lift_by_activation(_p(spark, data_dir))
-def market_churn_consistency(spark, data_dir) -> DataFrame: return churn.market_churn_consistency(_p(spark, data_dir))
-def churn_by_rent_band(spark, data_dir) -> DataFrame: return churn.churn_by_rent_band(_p(spark, data_dir))
-def churn_by_lease_term(spark, data_dir) -> DataFrame: return churn.churn_by_lease_term(_p(spark, data_dir))
-def retention_impact(spark, data_dir) -> DataFrame: return findings.retention_impact(_p(spark, data_dir))
-def findings_brief(spark, data_dir) -> DataFrame: return findings.findings_brief(_p(spark, data_dir))
+def churn_by_city(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_city(_p(spark, data_dir), **options)
+def churn_top_properties(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_top_properties(_p(spark, data_dir), **options)
+def churn_by_activation_speed(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_activation_speed(_p(spark, data_dir), **options)
+def churn_by_benefit_count(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_benefit_count(_p(spark, data_dir), **options)
+def churn_by_activation_status(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_activation_status(_p(spark, data_dir), **options)
+def market_churn_by_property(spark, data_dir, **options) -> DataFrame:
+    return churn.market_churn_by_property(_p(spark, data_dir), **options)
+def market_rent_by_status(spark, data_dir, **options) -> DataFrame:
+    return churn.market_rent_by_status(_p(spark, data_dir), **options)
+def churn_by_manager(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_manager(_p(spark, data_dir), **options)
+def churn_seasonality(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_seasonality(_p(spark, data_dir), **options)
+def churn_lift_by_city(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_lift_by_city(_p(spark, data_dir), **options)
+def churn_lift_by_activation(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_lift_by_activation(_p(spark, data_dir), **options)
+def market_churn_consistency(spark, data_dir, **options) -> DataFrame:
+    return churn.market_churn_consistency(_p(spark, data_dir), **options)
+def churn_by_rent_band(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_rent_band(_p(spark, data_dir), **options)
+def churn_by_lease_term(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_lease_term(_p(spark, data_dir), **options)
+def retention_impact(spark, data_dir, **options) -> DataFrame:
+    return findings.retention_impact(_p(spark, data_dir), **options)
+def findings_brief(spark, data_dir, **options) -> DataFrame:
+    return findings.findings_brief(_p(spark, data_dir), **options)
 
 
 # Estimates, sketches and distributions
-def approx_distinct_residents_by_benefit(spark, data_dir) -> DataFrame:
-    return approx.approx_distinct_residents_by_benefit(_p(spark, data_dir))
-def approx_rent_quantiles_by_city(spark, data_dir) -> DataFrame:
-    return approx.approx_rent_quantiles_by_city(_p(spark, data_dir))
-def approx_activation_lag_quantiles(spark, data_dir) -> DataFrame:
-    return approx.approx_activation_lag_quantiles(_p(spark, data_dir))
-def heavy_hitter_residents(spark, data_dir) -> DataFrame: return approx.heavy_hitter_residents(_p(spark, data_dir))
-def churn_rate_sample_estimate(spark, data_dir) -> DataFrame:
-    return approx.churn_rate_sample_estimate(_p(spark, data_dir))
-def benefit_co_enrollment(spark, data_dir) -> DataFrame: return approx.benefit_co_enrollment(_p(spark, data_dir))
-def activation_lag_distribution(spark, data_dir) -> DataFrame:
-    return approx.activation_lag_distribution(_p(spark, data_dir))
+def approx_distinct_residents_by_benefit(spark, data_dir, **options) -> DataFrame:
+    return approx.approx_distinct_residents_by_benefit(_p(spark, data_dir), **options)
+def approx_rent_quantiles_by_city(spark, data_dir, **options) -> DataFrame:
+    return approx.approx_rent_quantiles_by_city(_p(spark, data_dir), **options)
+def approx_activation_lag_quantiles(spark, data_dir, **options) -> DataFrame:
+    return approx.approx_activation_lag_quantiles(_p(spark, data_dir), **options)
+def heavy_hitter_residents(spark, data_dir, **options) -> DataFrame:
+    return approx.heavy_hitter_residents(_p(spark, data_dir), **options)
+def churn_rate_sample_estimate(spark, data_dir, **options) -> DataFrame:
+    return approx.churn_rate_sample_estimate(_p(spark, data_dir), **options)
+def benefit_co_enrollment(spark, data_dir, **options) -> DataFrame:
+    return approx.benefit_co_enrollment(_p(spark, data_dir), **options)
+def activation_lag_distribution(spark, data_dir, **options) -> DataFrame:
+    return approx.activation_lag_distribution(_p(spark, data_dir), **options)
 
 
 # Models
-def churn_hazard_model(spark, data_dir) -> DataFrame: return models.churn_hazard_model(_p(spark, data_dir))
+def churn_hazard_model(spark, data_dir, **options) -> DataFrame:
+    return models.churn_hazard_model(_p(spark, data_dir), **options)
 
 
-def churn_risk_scores(spark, data_dir) -> DataFrame:
+def churn_risk_scores(spark, data_dir, **options) -> DataFrame:
     """Scores of active residents; the held-out evaluation is published beside them."""
-    scores, evaluation = models.churn_risk_scores(_p(spark, data_dir))
+    scores, evaluation = models.churn_risk_scores(_p(spark, data_dir), **options)
     out = scratch_folder(spark, "churn_risk_scores")
     publish(evaluation, out, "evaluation")
     publish(scores, out, "scores")
@@ -163,7 +221,9 @@ def enrollment_cleanse(spark, data_dir) -> DataFrame:
 
 
 def lease_csv_load(spark, data_dir) -> DataFrame:
-    loaded, quarantine = lease_csv.parse_lease_lines(read_table(spark, data_dir, EXPORT_LINES))
+    checkpoint_root(spark)
+    checked = lease_csv.check_lease_lines(read_table(spark, data_dir, EXPORT_LINES)).checkpoint()
+    loaded, quarantine = lease_csv.split_checked_lines(checked)
     out = scratch_folder(spark, "lease_csv_load")
     publish(quarantine, out, "quarantine")
     publish(loaded, out, "leases")
@@ -171,16 +231,16 @@ def lease_csv_load(spark, data_dir) -> DataFrame:
 
 
 # Audits, refreshes and exports
-def portfolio_quality_audit(spark, data_dir) -> DataFrame:
-    return refresh.portfolio_quality_audit(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "audit")))
+def portfolio_quality_audit(spark, data_dir, **options) -> DataFrame:
+    return refresh.portfolio_quality_audit(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "audit")), **options)
 
 
 def core_metrics_refresh(spark, data_dir) -> DataFrame:
     return refresh.core_metrics_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "metrics")))
 
 
-def cohort_retention_refresh(spark, data_dir) -> DataFrame:
-    return refresh.cohort_retention_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "cohorts")))
+def cohort_retention_refresh(spark, data_dir, **options) -> DataFrame:
+    return refresh.cohort_retention_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "cohorts")), **options)
 
 
 def churn_investigation_refresh(spark, data_dir) -> DataFrame:
@@ -192,13 +252,13 @@ def executive_dashboard_export(spark, data_dir) -> DataFrame:
     return dashboards.executive_dashboard_export(_p(spark, data_dir), pub)
 
 
-def retention_dashboard_export(spark, data_dir) -> DataFrame:
+def retention_dashboard_export(spark, data_dir, **options) -> DataFrame:
     pub = Publisher(spark, scratch_folder(spark, "dashboards/retention"))
-    return dashboards.retention_dashboard_export(_p(spark, data_dir), pub)
+    return dashboards.retention_dashboard_export(_p(spark, data_dir), pub, **options)
 
 
-def full_analysis_run(spark, data_dir) -> DataFrame:
-    return full_run.full_analysis_run(spark, data_dir, scratch_folder(spark, "full_analysis_run"))
+def full_analysis_run(spark, data_dir, **options) -> DataFrame:
+    return full_run.full_analysis_run(spark, data_dir, scratch_folder(spark, "full_analysis_run"), **options)
 
 
 # Streams, run until all files present have been processed
@@ -246,12 +306,17 @@ def lease_upsert_stream(spark, data_dir) -> DataFrame:
 
 
 # Further analyses
-def activation_funnel(spark, data_dir) -> DataFrame: return metrics.activation_funnel(_p(spark, data_dir))
-def manager_scorecard(spark, data_dir) -> DataFrame: return metrics.manager_scorecard(_p(spark, data_dir))
-def churn_by_onboarding_quarter(spark, data_dir) -> DataFrame:
-    return churn.churn_by_onboarding_quarter(_p(spark, data_dir))
-def activation_reminder_targets(spark, data_dir) -> DataFrame:
-    return metrics.activation_reminder_targets(_p(spark, data_dir))
-def mrr_at_lease_end(spark, data_dir) -> DataFrame: return metrics.mrr_at_lease_end(_p(spark, data_dir))
-def market_summary(spark, data_dir) -> DataFrame: return metrics.market_summary(_p(spark, data_dir))
-def monthly_mrr_bridge(spark, data_dir) -> DataFrame: return timeline.monthly_mrr_bridge(_p(spark, data_dir))
+def activation_funnel(spark, data_dir, **options) -> DataFrame:
+    return metrics.activation_funnel(_p(spark, data_dir), **options)
+def manager_scorecard(spark, data_dir, **options) -> DataFrame:
+    return metrics.manager_scorecard(_p(spark, data_dir), **options)
+def churn_by_onboarding_quarter(spark, data_dir, **options) -> DataFrame:
+    return churn.churn_by_onboarding_quarter(_p(spark, data_dir), **options)
+def activation_reminder_targets(spark, data_dir, **options) -> DataFrame:
+    return metrics.activation_reminder_targets(_p(spark, data_dir), **options)
+def mrr_at_lease_end(spark, data_dir, **options) -> DataFrame:
+    return metrics.mrr_at_lease_end(_p(spark, data_dir), **options)
+def market_summary(spark, data_dir, **options) -> DataFrame:
+    return metrics.market_summary(_p(spark, data_dir), **options)
+def monthly_mrr_bridge(spark, data_dir, **options) -> DataFrame:
+    return timeline.monthly_mrr_bridge(_p(spark, data_dir), **options)

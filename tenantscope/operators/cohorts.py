@@ -63,22 +63,6 @@ def cohort_retention(p: Portfolio, as_of: str = AS_OF, months=RETENTION_MONTHS)
     ).orderBy("cohort")
 
 
-COHORT_RETENTION_SQL = """
-with c as (
-  select date_trunc('month', lease_start_date)::date as cohort,
-         case when move_out_date is null then 9999
-              else (year(move_out_date) - year(lease_start_date)) * 12 + month(move_out_date) - month(lease_start_date) end as m
-  from resident_leases where lease_start_date is not null)
-select strftime(cohort, '%Y-%m') as cohort, count(*) as cohort_size,
-       round((count(*) filter (where m >= 1))::double / count(*) * 100, 1) as retention_m1,
-       round((count(*) filter (where m >= 3))::double / count(*) * 100, 1) as retention_m3,
-       round((count(*) filter (where m >= 6))::double / count(*) * 100, 1) as retention_m6,
-       round((count(*) filter (where m >= 9))::double / count(*) * 100, 1) as retention_m9,
-       round((count(*) filter (where m >= 12))::double / count(*) * 100, 1) as retention_m12
-from c where cohort < date '2025-01-01' group by c.cohort order by 1
-"""
-
-
 def cohort_churn(p: Portfolio, as_of: str = AS_OF, months=CHURN_MONTHS) -> DataFrame:
     """Percent of each mature cohort that moved out before month k."""
     rows = p.leases.where(_mature(as_of))

@@ -16,13 +16,13 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import as_date, count_if, days_between
 from tenantscope.operators.churn import lease_term_months
 from tenantscope.operators.facts import enrollment_rollup, property_rollup
+from tenantscope.session import checkpoint_root
 from tenantscope.sources.tables import Portfolio, table_order
 
 AS_OF = "2025-01-31"
@@ -108,11 +108,30 @@ def churn_hazard_model(p: Portfolio, as_of: str = AS_OF, early_days: int = 7) ->
     return spark.createDataFrame(out, "term string, coefficient double, hazard_ratio double")
 
 
-def _resident_features(p: Portfolio) -> DataFrame:
-    """Per lease row: the features of the model (all known while the resident stays)."""
+FEATURE_DAYS = 30
+
+
+def _early_enrollments(p: Portfolio, days: int) -> DataFrame:
+    """Per resident: enrollments and activations up to ``days`` after the first lease start.
+
+    Cancellations are left out, as many fall on the move-out itself.  Enrollments are
+    counted per day before the join, so a resident with very many brings few rows.
+    """
+    starts = (p.leases.where(F.col("resident_id").isNotNull()).groupBy("resident_id")
+              .agg(F.date_add(F.min("lease_start_date"), days).alias("_until")))
+    by_day = (p.enrollments.where(F.col("resident_id").isNotNull())
+              .groupBy("resident_id", "enrollment_date", "activation_date").agg(F.count(F.lit(1)).alias("n")))
+    n, activated = F.col("n"), F.col("activation_date") <= F.col("_until")
+    return (by_day.join(starts, "resident_id").where(F.col("enrollment_date") <= F.col("_until")).groupBy("resident_id")
+            .agg(F.sum("n").alias("e_rows"), F.sum(F.when(activated, n).otherwise(0)).alias("e_activated"),
+                 F.min(F.when(activated, days_between("enrollment_date", "activation_date"))).alias("e_fastest_lag")))
+
+
+def _resident_features(p: Portfolio, days: int = FEATURE_DAYS) -> DataFrame:
+    """Per lease row: the features of the model, all known ``days`` after the lease start."""
     props = (p.properties.where(F.col("property_id").isNotNull())
              .groupBy("property_id").agg(F.max("city").alias("city"), F.max("unit_count").alias("unit_count")))
-    facts = enrollment_rollup(p.enrollments)
+    facts = _early_enrollments(p, days)
     df = (p.leases.where(F.col("resident_id").isNotNull())
           .select("*", table_order().alias("_pos"))
           .join(props, "property_id", "left")
@@ -127,7 +146,6 @@ def _resident_features(p: Portfolio) -> DataFrame:
         F.coalesce(lease_term_months().cast("double"), F.lit(0.0)).alias("f_term"),
         F.coalesce(F.col("e_rows").cast("double"), F.lit(0.0)).alias("f_enrollments"),
         F.coalesce(F.col("e_activated").cast("double"), F.lit(0.0)).alias("f_activated"),
-        F.coalesce(F.col("e_live").cast("double"), F.lit(0.0)).alias("f_live"),
         F.coalesce(F.least(lag, F.lit(365)).cast("double"), F.lit(365.0)).alias("f_lag"),
         lag.isNull().cast("double").alias("f_no_activation"),
         F.coalesce((lag <= 7).cast("double"), F.lit(0.0)).alias("f_early"),
@@ -137,7 +155,7 @@ def _resident_features(p: Portfolio) -> DataFrame:
 
 
 FEATURES = ("f_alexandria", "f_washington", "f_rent", "f_rent_missing", "f_term", "f_enrollments",
-            "f_activated", "f_live", "f_lag", "f_no_activation", "f_early", "f_units")
+            "f_activated", "f_lag", "f_no_activation", "f_early", "f_units")
 
 
 def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
@@ -156,15 +174,15 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
     from pyspark.ml.feature import StandardScaler, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    feats = _resident_features(p)
+    # Written once: training, evaluation and scoring all read this copy.
+    checkpoint_root(p.leases.sparkSession)
+    feats = _resident_features(p).checkpoint()
     a = as_date(as_of)
     d = days_between("lease_start_date", "move_out_date")
     labelled = (feats.where(F.col("lease_start_date") <= F.date_sub(a, 365))
                 .withColumn("label", F.coalesce((d.between(0, 365)).cast("double"), F.lit(0.0))))
     bucket = (F.abs(F.xxhash64(F.lit(seed), F.col("resident_id"))) % 1000) < int(holdout * 1000)
-    # The optimiser passes over the training rows once per iteration; keep them
-    # materialised (spilling to disk as needed) instead of recomputing the joins.
-    train = labelled.where(~bucket).persist(StorageLevel.MEMORY_AND_DISK)
+    train = labelled.where(~bucket)
     test = labelled.where(bucket)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
@@ -172,7 +190,6 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ])
     model = pipeline.fit(train)
-    train.unpersist()
     prob = vector_to_array(F.col("probability"))[1]
     # One row per city; adaptive execution broadcasts it once its measured size
     # is under the threshold, and otherwise shuffles both sides on city.

@@ -297,16 +297,6 @@ def dq_missing_activation_by_property(p: Portfolio) -> DataFrame:
     ).orderBy(F.desc("null_activation_rate"), "property_id")
 
 
-DQ_MISSING_ACTIVATION_BY_PROPERTY_SQL = """
-select p.property_id, p.property_name, count(*) as total_enrollments,
-       count(*) filter (where e.activation_date is null) as null_activations,
-       round((count(*) filter (where e.activation_date is null))::double / count(*), 4) as null_activation_rate
-from benefit_enrollments e join resident_leases r on e.resident_id = r.resident_id
-join rental_properties p on r.property_id = p.property_id
-group by 1, 2 order by null_activation_rate desc
-"""
-
-
 def dq_activation_gap(p: Portfolio) -> DataFrame:
     """Each property's missing-activation rate against the portfolio's, in points."""
     per = with_totals(_activation_pairs_by_property(p), _N=F.sum("n"), _M=F.sum("m"))

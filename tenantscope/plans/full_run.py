@@ -1,10 +1,10 @@
 """The full analysis run: validation first, then metrics, cohorts, churn,
 findings and both dashboard exports, for one ``as_of`` date.
 
-Every dataset is published atomically.  A ledger of finished datasets is kept
-per run key (a digest of ``as_of`` and the input tables' sizes and times), so
-running again after a stop redoes only what had not been published; with the
-same inputs the result is the same as an uninterrupted run.
+Every dataset is published atomically.  A ledger names the run that published
+each one, by a digest of ``as_of`` and the input files.  Running again after a stop
+redoes only what this run had not published; running for another date or
+other inputs replaces everything.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantscope.plans import dashboards, refresh
 from tenantscope.plans.publishing import Publisher
@@ -22,33 +23,50 @@ AS_OF = "2025-01-31"
 
 
 def run_key(spark: SparkSession, data_dir: str, as_of: str) -> str:
+    """A digest of ``as_of`` and of each input file's path, size and time."""
     parts = [as_of]
     for name in (PROPERTIES, LEASES, ENROLLMENTS):
-        fs, p, _ = _fs(spark, table_path(data_dir, name))
-        summary = fs.getContentSummary(p)
-        parts.append(f"{name}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+        found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        parts.append(f"{name}:{found[0]}:{found[1]}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
 
 class _Ledger:
-    """Empty marker files, one per published dataset, under ``<root>/_ledger/<key>``."""
+    """For each dataset, the key of the run that published it, in a small file under ``<root>/_ledger``.
+
+    All runs publish to the same places, so a dataset counts as done only for the
+    run that wrote it last.  Its entry is emptied before it is replaced.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark = spark
-        self.base = f"{root.rstrip('/')}/_ledger/{key}"
+        self.base = f"{root.rstrip('/')}/_ledger"
+        self.key = key
+
+    def _entry(self, target: str):
+        return _fs(self.spark, f"{self.base}/{hashlib.sha256(target.encode()).hexdigest()[:24]}")
 
-    def _marker(self, target: str):
-        fs, _, jvm = _fs(self.spark, self.base)
-        name = hashlib.sha256(target.encode()).hexdigest()[:24]
-        return fs, jvm.org.apache.hadoop.fs.Path(f"{self.base}/{name}")
+    def _write(self, target: str, text: str) -> None:
+        fs, path, _ = self._entry(target)
+        out = fs.create(path, True)
+        out.writeBytes(text)
+        out.close()
 
     def done(self, target: str) -> bool:
-        fs, marker = self._marker(target)
-        return bool(fs.exists(marker))
+        fs, path, jvm = self._entry(target)
+        if not fs.exists(path):
+            return False
+        stream = fs.open(path)
+        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return text == self.key
+
+    def begin(self, target: str) -> None:
+        self._write(target, "")
 
     def mark(self, target: str) -> None:
-        fs, marker = self._marker(target)
-        fs.create(marker, True).close()
+        self._write(target, self.key)
 
 
 def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -58,7 +76,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
     ledger = _Ledger(spark, root, run_key(spark, data_dir, as_of))
 
     def publisher(sub: str) -> Publisher:
-        return Publisher(spark, f"{root}/{sub}", done=ledger.done, mark=ledger.mark)
+        return Publisher(spark, f"{root}/{sub}", ledger=ledger)
 
     steps = [
         ("audit", lambda pub: refresh.portfolio_quality_audit(p, pub, as_of)),

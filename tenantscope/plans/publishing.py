@@ -9,29 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantscope.sources.datasets import publish, read_dataset
 
-Ledger = Callable[[str, str], bool]
-
-
 class Publisher:
     """Publishes datasets under one folder and keeps (dataset, row_count) records.
 
-    ``done`` and ``mark`` let a resumable run skip datasets that an interrupted
-    earlier run with the same inputs already published.
+    A ``ledger`` (with ``done``, ``begin`` and ``mark`` per dataset path) lets a
+    resumable run skip what it had published before it was interrupted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, done=None, mark=None):
+    def __init__(self, spark: SparkSession, root: str, ledger=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.records: list[tuple[str, int]] = []
-        self._done = done
-        self._mark = mark
+        self._ledger = ledger
 
     def _write(self, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
         target = f"{self.root}/{name}"
-        if not (self._done and self._done(target)):
+        if self._ledger is None:
+            publish(build(), self.root, name)
+        elif not self._ledger.done(target):
+            self._ledger.begin(target)
             publish(build(), self.root, name)
-            if self._mark:
-                self._mark(target)
+            self._ledger.mark(target)
         df = read_dataset(self.spark, self.root, name)
         return df, df.count()
 

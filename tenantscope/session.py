@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,15 +40,14 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate data: ``spark.checkpoint.dir``, or what
+    ``SparkContext.setCheckpointDir`` was given where that setting is absent.
 
-    The cluster's setting always wins.  Only when it is unset (a laptop or a test)
-    is a local default chosen and recorded on the session.
+    All executors must reach it, so nothing is assumed if neither is there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "tenantscope-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("no checkpoint folder: set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

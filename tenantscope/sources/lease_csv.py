@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from tenantscope.sources.schemas import LEASE_COLUMNS, LEASE_CSV_HEADER
 
-# Split on commas outside double quotes.
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: quoted as a whole, else anything up to the next comma.
+_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 _DATE_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DATE_FIELDS = ("lease_start_date", "lease_end_date", "move_out_date")
@@ -61,8 +61,8 @@ def _valid_date(f: Column) -> Column:
     return (f == "") | (f.rlike(_DATE_FORMAT) & F.try_to_date(f, "yyyy-MM-dd").isNotNull())
 
 
-def parse_lease_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (loaded, quarantine) from export lines.
+def check_lease_lines(lines: DataFrame) -> DataFrame:
+    """Parse export lines: each with its lease columns, and the ``reason`` if it does not load.
 
     A file whose first line is not the lease header has every line quarantined.
     Blank lines and repeated header lines are skipped.  A data line loads when
@@ -77,7 +77,7 @@ def parse_lease_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     body = (clean.join(headers, "source_file", "left")
             .withColumn("_header_ok", F.coalesce(F.col("_header_ok"), F.lit(False)))
             .where((F.trim(F.col("_text")) != "") & (F.col("_text") != LEASE_CSV_HEADER)))
-    raw = F.split(F.col("_text"), _FIELD_SPLIT, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), F.lit(1))
     body = body.withColumn("_f", F.transform(raw, _unquote))
     f = {name: F.col("_f")[i] for i, name in enumerate(LEASE_COLUMNS)}
     reason = (
@@ -95,12 +95,21 @@ def parse_lease_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     def value(name):
         v = F.when(f[name] != "", f[name])
         if name in _DATE_FIELDS:
-            return F.try_to_date(v, "yyyy-MM-dd").alias(name)
+            return F.try_to_date(v, "yyyy-MM-dd")
         if name == "rent_amount":
-            return v.try_cast("long").alias(name)
-        return v.alias(name)
+            return v.try_cast("long")
+        return v
+
+    return checked.select("source_file", "line_number", "line", "reason",
+                          *[F.when(F.col("reason").isNull(), value(n)).alias(n) for n in LEASE_COLUMNS])
+
 
-    loaded = (checked.where(F.col("reason").isNull())
-              .select("source_file", "line_number", *[value(n) for n in LEASE_COLUMNS]))
-    quarantine = checked.where(F.col("reason").isNotNull()).select("source_file", "line_number", "line", "reason")
-    return loaded, quarantine
+def split_checked_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantine) from checked lines."""
+    loaded = checked.where(F.col("reason").isNull()).select("source_file", "line_number", *LEASE_COLUMNS)
+    return loaded, checked.where(F.col("reason").isNotNull()).select("source_file", "line_number", "line", "reason")
+
+
+def parse_lease_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(loaded, quarantine) from export lines, by the rules of ``check_lease_lines``."""
+    return split_checked_lines(check_lease_lines(lines))

@@ -26,7 +26,7 @@ _SCHEMAS = {
     EXPORT_LINES: EXPORT_LINES_SCHEMA,
 }
 
-# Column that carries a row's position in the table (file path, row index).
+# Column that carries a row's position in the table (see table_order).
 ORDER_COL = "_table_order"
 
 
@@ -49,6 +49,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
+    """The three tables from a folder of Parquet tables, or from another place by prefix:
+    ``csv:FOLDER`` for headed CSV files, ``catalog:NAMESPACE`` for catalog tables.
+    """
+    kind, _, place = data_dir.partition(":")
+    if kind == "csv":
+        return read_csv_portfolio(spark, place)
+    if kind == "catalog":
+        return catalog_portfolio(spark, place)
     return Portfolio(
         properties=read_table(spark, data_dir, PROPERTIES),
         leases=read_table(spark, data_dir, LEASES),
@@ -57,12 +65,14 @@ def load_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
 
 
 def table_order() -> Column:
-    """A row's position in its table: file path, then row index within the file.
+    """Where a row stands in its table: by arrival of its file, then file path, then row.
 
-    Taken from Parquet's hidden ``_metadata`` column, so it is computed inside the
-    scan on every executor; no driver pass or global sort is needed.
+    Files that arrive later correct earlier ones, whatever their names.  Taken from
+    Parquet's hidden ``_metadata`` column, so it is computed inside the scan on
+    every executor; no driver pass or global sort is needed.
     """
-    return F.struct(F.col("_metadata.file_path").alias("file"),
+    return F.struct(F.col("_metadata.file_modification_time").alias("arrived"),
+                    F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.row_index").alias("row"))
 
 

@@ -9,8 +9,6 @@ from tenantscope.sources import lease_csv
 from tenantscope.sources.schemas import LEASE_CSV_HEADER
 from tenantscope.sources.tables import EXPORT_LINES, read_table
 
-SPLIT = re.compile(r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
-
 
 def _field(f):
     if len(f) >= 2 and f.startswith('"') and f.endswith('"'):
@@ -18,6 +16,22 @@ def _field(f):
     return f
 
 
+def _fields(text):
+    """Split one character at a time; a quoted field ends at a quote before a comma or the end."""
+    fields, rest = [], text
+    while True:
+        end = 1
+        if rest.startswith('"'):
+            while end < len(rest) and (rest[end] != '"' or rest[end:end + 2] == '""'):
+                end += 2 if rest[end:end + 2] == '""' else 1
+        whole = rest.startswith('"') and end < len(rest) and rest[end + 1:end + 2] in ("", ",")
+        field = rest[:end + 1] if whole else rest.split(",", 1)[0]
+        fields.append(_field(field))
+        if len(field) == len(rest):
+            return fields
+        rest = rest[len(field) + 1:]
+
+
 def _date_ok(s):
     if s == "":
         return True
@@ -38,7 +52,7 @@ def python_parse(lines: pd.DataFrame):
         for n, t in texts:
             if t.strip() == "" or t == LEASE_CSV_HEADER:
                 continue
-            f = [_field(x) for x in SPLIT.split(t)]
+            f = _fields(t)
             ok = (header_ok and len(f) == 6 and f[0] != "" and all(_date_ok(x) for x in f[2:5])
                   and (f[5] == "" or re.fullmatch(r"[+-]?\d+", f[5]) is not None))
             if ok:
@@ -96,3 +110,13 @@ def test_line_numbers_survive_many_splits(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     expected = {(name, i + 1): text for name, rows in texts.items() for i, text in enumerate(rows)}
     assert got == expected
+
+
+def test_fields_written_by_hand(spark):
+    """Invented lines: a stray quote, a comma in quotes, doubled quotes and empty fields."""
+    texts = [LEASE_CSV_HEADER, 'R1,P"1,2024-01-01,2025-01-01,,1500', '"R,2",P1,,,,', '"R""3",P1,,,,7', ",P1,,,,", "R5,P1,,,,,", 'R6,"P1,,,,']
+    lines = spark.createDataFrame([("a.csv", i, t) for i, t in enumerate(texts, 1)], "source_file string, line_number long, line string")
+    loaded, quarantine = lease_csv.parse_lease_lines(lines)
+    assert [(r.resident_id, r.property_id, r.rent_amount) for r in loaded.orderBy("line_number").collect()] == [
+        ("R1", 'P"1', 1500), ("R,2", "P1", None), ('R"3', "P1", 7), ("R6", '"P1', None)]
+    assert {r.line_number: r.reason for r in quarantine.collect()} == {5: "resident_id_empty", 6: "field_count"}

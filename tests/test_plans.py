@@ -1,5 +1,7 @@
 """Refreshes publish whole datasets, replace them on rerun, and agree with what they return."""
 
+import pytest
+
 from tenantscope.operators import metrics
 from tenantscope.plans import dashboards, full_run, refresh
 from tenantscope.plans.publishing import Publisher
@@ -51,6 +53,44 @@ def test_full_run_is_rerunnable(spark, data_root, tmp_path):
             "findings_brief", "survival_curve"} <= names
 
 
+def contents(spark, root):
+    """All datasets below a run's folder, history and ledger left out."""
+    import os
+    found = {}
+    for folder, _, files in os.walk(root):
+        place = os.path.relpath(folder, root)
+        if any(f.endswith(".parquet") for f in files) and not any(part.startswith("_") for part in place.split(os.sep)) and not place.startswith("runs"):
+            found[place] = sorted(map(str, spark.read.parquet(folder).collect()))
+    return found
+
+
+def test_full_run_for_another_date_and_back(spark, data_root, tmp_path):
+    """Each run leaves its own date's datasets, also where an earlier run had the same date."""
+    data_dir = f"{data_root}/sf0.001"
+    shared, fresh = str(tmp_path / "shared"), str(tmp_path / "fresh")
+    full_run.full_analysis_run(spark, data_dir, fresh, "2025-01-31")
+    expected = contents(spark, fresh)
+    for as_of in ("2025-01-31", "2024-06-30", "2025-01-31"):
+        full_run.full_analysis_run(spark, data_dir, shared, as_of)
+    assert contents(spark, shared) == expected
+
+
+def test_full_run_resumes_after_a_stop(spark, data_root, tmp_path, monkeypatch):
+    data_dir, out = f"{data_root}/sf0.001", str(tmp_path / "run")
+
+    def stop(*_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "churn_investigation_refresh", stop)
+        with pytest.raises(RuntimeError):
+            full_run.full_analysis_run(spark, data_dir, out)
+    before = spark.read.parquet(f"{out}/cohorts/cohort_retention").inputFiles()
+    full_run.full_analysis_run(spark, data_dir, out)
+    assert spark.read.parquet(f"{out}/cohorts/cohort_retention").inputFiles() == before
+    assert "churn/churn_by_city" in contents(spark, out)
+
+
 def test_findings_brief_agrees_with_its_sources(spark, data_root):
     from tenantscope.operators import churn, findings, quality
     p = load_portfolio(spark, f"{data_root}/sf0.01")
