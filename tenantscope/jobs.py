@@ -13,14 +13,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantscope.operators import approx, churn, cleanse, cohorts, findings, metrics, models, quality, timeline
+from tenantscope.operators import approx, churn, cleanse, cohorts, findings, metrics, models, quality, renewals, timeline
 from tenantscope.plans import dashboards, full_run, refresh
 from tenantscope.plans.publishing import Publisher
 from tenantscope.session import checkpoint_root, scratch_folder
 from tenantscope.sources import lease_csv
 from tenantscope.sources.datasets import exists, publish, read_dataset
 from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS
-from tenantscope.sources.tables import EXPORT_LINES, load_portfolio, read_table
+from tenantscope.sources.tables import EXPORT_LINES, RENEWALS, load_portfolio, read_table
 from tenantscope.streaming import enrollments as streams
 
 
@@ -320,3 +320,12 @@ def market_summary(spark, data_dir, **options) -> DataFrame:
     return metrics.market_summary(_p(spark, data_dir), **options)
 def monthly_mrr_bridge(spark, data_dir, **options) -> DataFrame:
     return timeline.monthly_mrr_bridge(_p(spark, data_dir), **options)
+
+
+# Renewals
+def renewal_outcomes(spark, data_dir, **options) -> DataFrame:
+    return renewals.renewal_outcomes(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)
+
+
+def rent_roll(spark, data_dir, **options) -> DataFrame:
+    return renewals.rent_roll(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)

@@ -27,7 +27,8 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
-def _latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The last row of each key in table order, with its place ``_pos``; rows without a key are left out."""
     ordered = df.select(*columns, table_order().alias("_pos"))
     latest = (ordered.where(F.col(key).isNotNull()).groupBy(key)
               .agg(F.max_by(F.struct(*[c for c in columns if c != key], "_pos"), "_pos").alias("_r")))
@@ -41,7 +42,7 @@ def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
     ``leases`` and ``properties`` must be read straight from files (their table
     order comes from the Parquet scan).  Values are kept as stored.
     """
-    latest = _latest_per_key(leases, "resident_id", LEASE_COLUMNS)
+    latest = latest_per_key(leases, "resident_id", LEASE_COLUMNS)
     known = properties.where(F.col("property_id").isNotNull()).select(
         F.col("property_id").alias("_known")).distinct()
     checked = latest.join(known, latest["property_id"] == known["_known"], "left")
@@ -90,7 +91,7 @@ def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:
     resident; a resident holding a large share of enrollments is a skewed key
     on the left side, which adaptive execution splits across tasks.
     """
-    latest = _latest_per_key(enrollments, "enrollment_id", ENROLLMENT_COLUMNS)
+    latest = latest_per_key(enrollments, "enrollment_id", ENROLLMENT_COLUMNS)
     known = leases.where(F.col("resident_id").isNotNull()).select(
         F.col("resident_id").alias("_known")).distinct()
     checked = latest.join(known, latest["resident_id"] == known["_known"], "left")

@@ -31,6 +31,15 @@ ENROLLMENTS_SCHEMA = T.StructType([
     T.StructField("monthly_fee", T.LongType()),
 ])
 
+RENEWALS_SCHEMA = T.StructType([
+    T.StructField("renewal_id", T.LongType()),
+    T.StructField("resident_id", T.StringType()),
+    T.StructField("signed_date", T.DateType()),
+    T.StructField("term_start_date", T.DateType()),
+    T.StructField("term_end_date", T.DateType()),
+    T.StructField("rent_amount", T.LongType()),
+])
+
 EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
     T.StructField("line_number", T.LongType()),
@@ -41,3 +50,4 @@ EXPORT_LINES_SCHEMA = T.StructType([
 LEASE_CSV_HEADER = "resident_id,property_id,lease_start_date,lease_end_date,move_out_date,rent_amount"
 LEASE_COLUMNS = [f.name for f in LEASES_SCHEMA.fields]
 ENROLLMENT_COLUMNS = [f.name for f in ENROLLMENTS_SCHEMA.fields]
+RENEWAL_COLUMNS = [f.name for f in RENEWALS_SCHEMA.fields]

@@ -12,18 +12,21 @@ from tenantscope.sources.schemas import (
     EXPORT_LINES_SCHEMA,
     LEASES_SCHEMA,
     PROPERTIES_SCHEMA,
+    RENEWALS_SCHEMA,
 )
 
 PROPERTIES = "rental_properties"
 LEASES = "resident_leases"
 ENROLLMENTS = "benefit_enrollments"
 EXPORT_LINES = "lease_export_lines"
+RENEWALS = "lease_renewals"
 
 _SCHEMAS = {
     PROPERTIES: PROPERTIES_SCHEMA,
     LEASES: LEASES_SCHEMA,
     ENROLLMENTS: ENROLLMENTS_SCHEMA,
     EXPORT_LINES: EXPORT_LINES_SCHEMA,
+    RENEWALS: RENEWALS_SCHEMA,
 }
 
 # Column that carries a row's position in the table (see table_order).

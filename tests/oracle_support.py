@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("rental_properties", "resident_leases", "benefit_enrollments", "lease_export_lines")
+TABLES = ("rental_properties", "resident_leases", "benefit_enrollments", "lease_export_lines", "lease_renewals")
 
 
 def duck(data_dir: str):
