@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import days_between, is_churned, ratio, round_half_away
-from tenantscope.operators.facts import with_totals
 from tenantscope.sources.tables import Portfolio, table_order
 
 QUANTILE_ACCURACY = 10000  # relative rank error about 1 / accuracy
@@ -60,10 +59,9 @@ def heavy_hitter_residents(p: Portfolio, threshold: float = 0.01) -> DataFrame:
     partial count per resident and partition over the network.
     """
     per = (p.enrollments.groupBy("resident_id").agg(F.count(F.lit(1)).alias("n")))
-    t = with_totals(per, _N=F.sum("n"))
-    share = ratio(F.col("n"), F.col("_N"))
-    return (t.where(F.col("resident_id").isNotNull() & (share >= threshold))
-            .select("resident_id", share.alias("enrollment_share"))
+    share = ratio(F.col("n"), p.enrollments.agg(F.count(F.lit(1))).scalar())
+    return (per.where(F.col("resident_id").isNotNull()).select("resident_id", share.alias("enrollment_share"))
+            .where(F.col("enrollment_share") >= threshold)
             .orderBy(F.desc("enrollment_share"), "resident_id"))
 
 

@@ -207,8 +207,7 @@ def kaplan_meier_survival(p: Portfolio, as_of: str = AS_OF) -> DataFrame:
     asc = Window.orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     risk = per_day.withColumn("at_risk", F.sum("exits").over(desc)).where(F.col("move_outs") > 0)
     factor = F.lit(1.0) - F.col("move_outs") / F.col("at_risk")
-    km = risk.withColumn("_f", F.collect_list(factor).over(asc)).withColumn(
-        "survival", F.aggregate("_f", F.lit(1.0), lambda acc, x: acc * x))
+    km = risk.withColumn("survival", F.product(factor).over(asc))
     return km.select(F.col("t").alias("days_since_lease_start"), "at_risk", "move_outs",
                      "survival").orderBy("days_since_lease_start")
 

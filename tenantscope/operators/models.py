@@ -33,10 +33,10 @@ HAZARD_TERMS = ("alexandria", "washington", "early")
 def _cox_newton(rows, n_terms: int, max_iter: int = 50, tol: float = 1e-10) -> np.ndarray:
     """Breslow partial-likelihood maximisation over (time, x..., at_time, events) rows.
 
-    A covariate that takes one value for every subject (for example a market
-    with no properties in the data) has no identifiable coefficient: it is
-    left out of the fit and reported as NaN, as are all terms when there are
-    no events.
+    A covariate is left out of the fit and reported as NaN where the data cannot
+    identify its coefficient: it takes one value for every subject or for every
+    event, or follows from the covariates before it.  All terms are NaN without
+    events, or if the fit does not settle.
     """
     data = np.array(rows, dtype=float)
     if data.size == 0:
@@ -46,7 +46,12 @@ def _cox_newton(rows, n_terms: int, max_iter: int = 50, tol: float = 1e-10) -> n
     if data.size == 0 or data[:, 2 + n_terms].sum() == 0:
         return beta
     x_all = data[:, 1:1 + n_terms]
-    varying = [j for j in range(n_terms) if x_all[:, j].min() != x_all[:, j].max()]
+    events, patterns = x_all[data[:, 2 + n_terms] > 0], np.unique(x_all, axis=0)
+    varying: list[int] = []
+    for j in range(n_terms):
+        design = np.column_stack([np.ones(len(patterns)), patterns[:, [*varying, j]]])
+        if np.ptp(events[:, j]) > 0 and np.linalg.matrix_rank(design) == design.shape[1]:
+            varying.append(j)
     if varying:
         fit_rows = np.column_stack([data[:, 0], x_all[:, varying], data[:, 1 + n_terms:3 + n_terms]])
         beta[varying] = _cox_fit(fit_rows, len(varying), max_iter, tol)
@@ -78,8 +83,8 @@ def _cox_fit(data: np.ndarray, n_terms: int, max_iter: int, tol: float) -> np.nd
         step = np.linalg.solve(hess, grad)
         beta = beta - step
         if np.max(np.abs(step)) < tol:
-            break
-    return beta
+            return beta
+    return np.full(n_terms, np.nan)
 
 
 def churn_hazard_model(p: Portfolio, as_of: str = AS_OF, early_days: int = 7) -> DataFrame:

@@ -92,3 +92,11 @@ def test_cox_without_events_has_no_estimates(spark):
                   [lease("R1"), lease("R2", pid="P002")])
     rows = models.churn_hazard_model(p).collect()
     assert [(r.coefficient, r.hazard_ratio) for r in rows] == [(None, None)] * 3
+
+
+def test_terms_without_information_are_left_out():
+    """Invented risk sets: the second term repeats the first, the third has no events."""
+    from tenantscope.operators.models import _cox_newton
+    rows = [(t, x, x, z, 5, 0 if z else 1 + x * (t < 4)) for t in range(1, 8) for x in (0, 1) for z in (0, 1)]
+    beta = _cox_newton(rows, 3)
+    assert np.isfinite(beta[0]) and np.isnan(beta[1]) and np.isnan(beta[2])
