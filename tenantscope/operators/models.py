@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.functions.expressions import as_date, count_if, days_between
+from tenantscope.functions.expressions import as_date, days_between
 from tenantscope.operators.churn import lease_term_months
 from tenantscope.operators.facts import enrollment_rollup, property_rollup
 from tenantscope.session import checkpoint_root

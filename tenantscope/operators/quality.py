@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tenantscope.functions.expressions import (
     count_if,
     normal_label,
-    pct,
     ratio,
     round_half_away,
     sum_if,

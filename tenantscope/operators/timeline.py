@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantscope.functions.expressions import as_date, count_if, pct
+from tenantscope.functions.expressions import as_date, pct
 from tenantscope.sources.tables import Portfolio
 
 AS_OF = "2025-01-31"
