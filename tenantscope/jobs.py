@@ -13,14 +13,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantscope.operators import approx, churn, cleanse, cohorts, findings, metrics, models, quality, renewals, timeline
-from tenantscope.plans import dashboards, full_run, refresh
+from tenantscope.operators import (
+    approx,
+    campaign,
+    churn,
+    cleanse,
+    cohorts,
+    findings,
+    forecast,
+    lease_merge,
+    metrics,
+    models,
+    quality,
+    renewals,
+    timeline,
+)
+from tenantscope.plans import dashboards, full_run, refresh, trusted
 from tenantscope.plans.publishing import Publisher
 from tenantscope.session import checkpoint_root, scratch_folder
 from tenantscope.sources import lease_csv
 from tenantscope.sources.datasets import exists, publish, read_dataset
-from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS
-from tenantscope.sources.tables import EXPORT_LINES, RENEWALS, load_portfolio, read_table
+from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS, PROPERTY_COLUMNS
+from tenantscope.sources.tables import EXPORT_LINES, LEASES, RENEWALS, Portfolio, load_portfolio, read_table
 from tenantscope.streaming import enrollments as streams
 
 
@@ -196,6 +210,15 @@ def churn_risk_scores(spark, data_dir, **options) -> DataFrame:
     return read_dataset(spark, out, "scores")
 
 
+def mrr_forecast(spark, data_dir) -> DataFrame:
+    """Forecast MRR; its error over months known by now is published beside it."""
+    p, out = _p(spark, data_dir), scratch_folder(spark, "mrr_forecast")
+    publish(forecast.mrr_forecast(p), out, "forecast")
+    result = read_dataset(spark, out, "forecast")
+    publish(forecast.forecast_error(p, result), out, "evaluation")
+    return result
+
+
 # Trusted tables and raw loads
 def lease_cleanse(spark, data_dir) -> DataFrame:
     p = _p(spark, data_dir)
@@ -230,6 +253,30 @@ def lease_csv_load(spark, data_dir) -> DataFrame:
     return read_dataset(spark, out, "leases")
 
 
+def lease_export_merge(spark, data_dir) -> DataFrame:
+    """What each export file changed; the merged leases and the rejected lines are published beside it."""
+    checkpoint_root(spark)
+    lines = read_table(spark, data_dir, EXPORT_LINES)
+    checked = lease_csv.check_lease_lines(lines).checkpoint()
+    leases = cleanse.latest_per_key(read_table(spark, data_dir, LEASES), "resident_id", LEASE_COLUMNS)
+    merged, report = lease_merge.merge_exports(leases, lines, checked)
+    out = scratch_folder(spark, "lease_export_merge")
+    publish(lease_csv.split_checked_lines(checked)[1], out, "quarantine")
+    publish(merged, out, "leases")
+    publish(report, out, "report")
+    return read_dataset(spark, out, "report")
+
+
+def trusted_headline_figures(spark, data_dir) -> DataFrame:
+    """Headline figures on the raw tables and on the trusted ones, which are published."""
+    p, out = _p(spark, data_dir), scratch_folder(spark, "trusted_properties")
+    properties, rejected = cleanse.split_checked(cleanse.check_properties(p.properties), PROPERTY_COLUMNS)
+    publish(rejected, out, "quarantine")
+    publish(properties, out, "properties")
+    cleansed = Portfolio(read_dataset(spark, out, "properties"), lease_cleanse(spark, data_dir), enrollment_cleanse(spark, data_dir))
+    return trusted.compare_headline_figures(p, cleansed)
+
+
 # Audits, refreshes and exports
 def portfolio_quality_audit(spark, data_dir, **options) -> DataFrame:
     return refresh.portfolio_quality_audit(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "audit")), **options)
@@ -300,9 +347,7 @@ def stream_weekly_enrollments_watermarked(spark, data_dir) -> DataFrame:
 def lease_upsert_stream(spark, data_dir) -> DataFrame:
     work = scratch_folder(spark, "lease_upsert_stream")
     streams.lease_upsert_stream(spark, data_dir, f"{work}/leases", f"{work}/quarantine", f"{work}/checkpoints")
-    return _stream_result(spark, f"{work}/leases",
-                          "resident_id string, property_id string, lease_start_date date, lease_end_date date, "
-                          "move_out_date date, rent_amount bigint")
+    return streams.read_merged_leases(spark, f"{work}/leases")
 
 
 # Further analyses
@@ -322,6 +367,12 @@ def monthly_mrr_bridge(spark, data_dir, **options) -> DataFrame:
     return timeline.monthly_mrr_bridge(_p(spark, data_dir), **options)
 
 
+def activation_campaign(spark, data_dir, **options) -> DataFrame:
+    return campaign.activation_campaign(_p(spark, data_dir), **options)
+def churn_gap_drivers(spark, data_dir) -> DataFrame:
+    return churn.churn_gap_drivers(_p(spark, data_dir))
+
+
 # Renewals
 def renewal_outcomes(spark, data_dir, **options) -> DataFrame:
     return renewals.renewal_outcomes(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)

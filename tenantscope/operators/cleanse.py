@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS
+from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS, PROPERTY_COLUMNS
 from tenantscope.sources.tables import table_order
 
 MAX_RENT = 10000
@@ -77,10 +77,23 @@ def lease_cleanse(leases: DataFrame, properties: DataFrame) -> tuple[DataFrame,
     return split_checked(check_leases(leases, properties), LEASE_COLUMNS)
 
 
+def _trimmed(c: Column) -> Column:
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def check_properties(properties: DataFrame) -> DataFrame:
+    """Latest row per property, its city trimmed with each word capitalised, plus every
+    row without a property_id; ``failed_rule`` names the fault of the latter."""
+    latest = (latest_per_key(properties, "property_id", PROPERTY_COLUMNS)
+              .withColumn("city", F.initcap(_trimmed(F.col("city")))).withColumn("failed_rule", F.lit(None).cast("string")))
+    null_keys = (properties.where(F.col("property_id").isNull()).select(*PROPERTY_COLUMNS, table_order().alias("_pos"))
+                 .withColumn("failed_rule", F.lit("property_id_null")))
+    return latest.select(*null_keys.columns).unionByName(null_keys)
+
+
 def normal_benefit_type(c: Column) -> Column:
     """Trimmed, lower-case, spaces replaced by underscores."""
-    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.regexp_replace(F.lower(trimmed), " ", "_")
+    return F.regexp_replace(F.lower(_trimmed(c)), " ", "_")
 
 
 def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:

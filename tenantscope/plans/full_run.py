@@ -5,6 +5,9 @@ Every dataset is published atomically.  A ledger names the run that published
 each one, by a digest of ``as_of`` and the input files.  Running again after a stop
 redoes only what this run had not published; running for another date or
 other inputs replaces everything.
+
+CSV files and catalog tables are first copied to typed Parquet tables under
+``tables``, so their many analyses parse and fetch them once.
 """
 
 from __future__ import annotations
@@ -17,17 +20,23 @@ from pyspark.sql import functions as F
 from tenantscope.plans import dashboards, refresh
 from tenantscope.plans.publishing import Publisher
 from tenantscope.sources.datasets import _fs, publish
-from tenantscope.sources.tables import ENROLLMENTS, LEASES, PROPERTIES, load_portfolio, table_path
+from tenantscope.sources.tables import ENROLLMENTS, LEASES, PROPERTIES, Portfolio, load_portfolio, table_path
 
 AS_OF = "2025-01-31"
 
 
 def run_key(spark: SparkSession, data_dir: str, as_of: str) -> str:
-    """A digest of ``as_of`` and of each input file's path, size and time."""
+    """A digest of ``as_of`` and of each input file's path, size and time; for catalog tables, of their rows."""
     parts = [as_of]
+    kind, _, place = data_dir.partition(":")
     for name in (PROPERTIES, LEASES, ENROLLMENTS):
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
-        found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        if kind == "catalog":
+            table = spark.table(f"{place}.{name}")
+            found = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).first()
+        else:
+            path = f"{place.rstrip('/')}/{name}.csv" if kind == "csv" else table_path(data_dir, name)
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         parts.append(f"{name}:{found[0]}:{found[1]}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
 
@@ -78,6 +87,9 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
     def publisher(sub: str) -> Publisher:
         return Publisher(spark, f"{root}/{sub}", ledger=ledger)
 
+    if data_dir.startswith(("csv:", "catalog:")):
+        given = {PROPERTIES: p.properties, LEASES: p.leases, ENROLLMENTS: p.enrollments}
+        p = Portfolio(*publisher("tables").put_all({name: (lambda df=df: df) for name, df in given.items()}).values())
     steps = [
         ("audit", lambda pub: refresh.portfolio_quality_audit(p, pub, as_of)),
         ("metrics", lambda pub: refresh.core_metrics_refresh(p, pub)),

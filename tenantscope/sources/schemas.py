@@ -48,6 +48,7 @@ EXPORT_LINES_SCHEMA = T.StructType([
 
 # Header line of a lease CSV export, and its columns in order.
 LEASE_CSV_HEADER = "resident_id,property_id,lease_start_date,lease_end_date,move_out_date,rent_amount"
+PROPERTY_COLUMNS = [f.name for f in PROPERTIES_SCHEMA.fields]
 LEASE_COLUMNS = [f.name for f in LEASES_SCHEMA.fields]
 ENROLLMENT_COLUMNS = [f.name for f in ENROLLMENTS_SCHEMA.fields]
 RENEWAL_COLUMNS = [f.name for f in RENEWALS_SCHEMA.fields]

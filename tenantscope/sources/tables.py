@@ -89,11 +89,14 @@ def read_csv_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
 
     ``<data_dir>/<table>.csv`` may be a file or a folder of part files.  An
     empty field is NULL, and a value that does not fit its column fails the read
-    instead of silently becoming NULL.
+    instead of silently becoming NULL.  A quoted field may hold commas, line breaks and
+    doubled quotes.  Since a line break may be text, each file is read by one task:
+    deliver large tables as many files.
     """
     def read(name):
         return (spark.read.schema(_SCHEMAS[name]).option("header", True).option("enforceSchema", False)
                 .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
+                .option("multiLine", True).option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(f"{data_dir.rstrip('/')}/{name}.csv"))
     return Portfolio(properties=read(PROPERTIES), leases=read(LEASES), enrollments=read(ENROLLMENTS))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tenantscope.functions.expressions import count_if, is_live
 from tenantscope.sources.datasets import _fs, exists, publish, read_dataset
@@ -38,10 +39,16 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
     return reader.option("basePath", data_dir).parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def _overwrite_each_batch(output_dir: str):
+def _replace(result: DataFrame, output_dir: str) -> None:
+    """Swap a small result into place once it is written whole."""
+    root, _, name = output_dir.rstrip("/").rpartition("/")
+    publish(result, root, name)
+
+
+def _replace_each_batch(output_dir: str):
     """Sink for complete-mode results: each batch carries the whole result."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_dir)
+        _replace(batch, output_dir)
     return write
 
 
@@ -55,7 +62,7 @@ def _start_complete(result: DataFrame, output_dir: str, checkpoint_dir: str, nam
                     until_done: bool) -> StreamingQuery:
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-              .foreachBatch(_overwrite_each_batch(output_dir)))
+              .foreachBatch(_replace_each_batch(output_dir)))
     writer = writer.trigger(availableNow=True) if until_done else writer
     return _run(writer.start(), until_done)
 
@@ -144,10 +151,9 @@ def mrr_batch_writer(active: DataFrame, totals_dir: str, output_dir: str):
                   .agg(F.sum("pairs").alias("pairs"), F.sum("fee").alias("fee"), F.sum("fee_n").alias("fee_n")))
         target = f"{totals_dir}/batch_id={batch_id}"
         totals.coalesce(1).write.mode("overwrite").parquet(target)
-        (spark.read.parquet(target)
-         .select("benefit_type", F.col("pairs").cast("long").alias("active_enrollments"),
-                 F.when(F.col("fee_n") > 0, F.col("fee")).cast("long").alias("mrr_contribution"))
-         .write.mode("overwrite").parquet(output_dir))
+        _replace(spark.read.parquet(target).select(
+            "benefit_type", F.col("pairs").cast("long").alias("active_enrollments"),
+            F.when(F.col("fee_n") > 0, F.col("fee")).cast("long").alias("mrr_contribution")), output_dir)
     return write
 
 
@@ -208,8 +214,9 @@ def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, qua
                         until_done: bool = True):
     """Merge streaming lease rows into a table keyed by resident_id.
 
-    The latest row per resident in table order (file, row) wins; the keyed
-    table lives in the state store and is written whole after each batch.  Rows
+    The latest row per resident in table order (arrival, file, row) wins.  Each batch
+    adds only the residents it changed, to ``output_dir/batch_id=n``; a rerun of a batch
+    replaces its own folder.  ``read_merged_leases`` gives the table as it stands.  Rows
     without a resident_id go to a quarantine file sink.  Returns both queries.
     """
     leases = read_table_stream(spark, data_dir, LEASES, LEASES_SCHEMA, max_files_per_trigger)
@@ -217,7 +224,14 @@ def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, qua
     keyed = (ordered.where(F.col("resident_id").isNotNull()).groupBy("resident_id")
              .agg(F.max_by(F.struct(*LEASE_COLUMNS[1:]), "_pos").alias("_r"))
              .select("resident_id", *[F.col(f"_r.{c}").alias(c) for c in LEASE_COLUMNS[1:]]))
-    merge = _start_complete(keyed, output_dir, checkpoint_dir, "lease_upsert", until_done)
+
+    def add_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
+
+    writer = (keyed.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_dir}/lease_upsert")
+              .foreachBatch(add_changes))
+    writer = writer.trigger(availableNow=True) if until_done else writer
+    merge = _run(writer.start(), until_done)
     bad = (ordered.where(F.col("resident_id").isNull())
            .select(*LEASE_COLUMNS, F.col("_pos.file").alias("source_file"),
                    F.col("_pos.row").alias("source_row"), F.lit("resident_id_null").alias("failed_rule")))
@@ -225,3 +239,12 @@ def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, qua
               .option("checkpointLocation", f"{checkpoint_dir}/lease_quarantine"))
     writer = writer.trigger(availableNow=True) if until_done else writer
     return merge, _run(writer.start(), until_done)
+
+
+def read_merged_leases(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lease table that ``lease_upsert_stream`` keeps: each resident's row from the last batch that changed it."""
+    if not exists(spark, output_dir):
+        return spark.createDataFrame([], LEASES_SCHEMA)
+    changes = spark.read.schema(StructType([*LEASES_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(output_dir)
+    return (changes.groupBy("resident_id").agg(F.max_by(F.struct(*LEASE_COLUMNS[1:]), "batch_id").alias("_r"))
+            .select("resident_id", "_r.*"))

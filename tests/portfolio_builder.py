@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA, LEASES_SCHEMA, PROPERTIES_SCHEMA
+from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA, EXPORT_LINES_SCHEMA, LEASES_SCHEMA, PROPERTIES_SCHEMA, RENEWALS_SCHEMA
 from tenantscope.sources.tables import Portfolio
 
 
@@ -23,6 +23,17 @@ def portfolio(spark, properties=(), leases=(), enrollments=()) -> Portfolio:
     )
 
 
+def write_tables(spark, folder, **tables) -> str:
+    """Write rows as Parquet tables of one file each, for jobs that go by row order; dates are given as text."""
+    schemas = {"rental_properties": PROPERTIES_SCHEMA, "resident_leases": LEASES_SCHEMA, "benefit_enrollments": ENROLLMENTS_SCHEMA,
+               "lease_renewals": RENEWALS_SCHEMA, "lease_export_lines": EXPORT_LINES_SCHEMA}
+    for name, rows in tables.items():
+        kinds = [f.dataType.typeName() for f in schemas[name]]
+        typed = [tuple(d(v) if kind == "date" else v for v, kind in zip(row, kinds, strict=True)) for row in rows]
+        spark.createDataFrame(typed, schemas[name]).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def prop(pid, city="Arlington", units=100, mgr="M1", name=None):
     return (pid, name or f"Name {pid}", city, "VA", units, "2022-06-15", mgr)
 

@@ -3,8 +3,7 @@
 import datetime as dt
 
 from tenantscope import jobs
-from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA, LEASES_SCHEMA, PROPERTIES_SCHEMA, RENEWALS_SCHEMA
-from tests.portfolio_builder import d, enr, lease, prop
+from tests.portfolio_builder import enr, lease, prop, write_tables
 
 
 def test_rent_roll(spark, tmp_path):
@@ -13,10 +12,7 @@ def test_rent_roll(spark, tmp_path):
     renewals = [(1, "R1", "2023-12-01", "2024-01-02", "2025-01-01", 120), (2, "R1", "2024-12-01", "2025-01-02", "2026-01-01", 130),
                 (2, "R1", "2024-12-01", "2025-01-02", "2026-01-01", 135), (3, "R3", "2025-01-20", "2025-03-01", "2026-03-01", 330)]
     enrollments = [enr("E1", "R1", ac="2023-01-06")]
-    for name, rows, schema, dates in (("rental_properties", [prop("P001")], PROPERTIES_SCHEMA, {5}), ("resident_leases", leases, LEASES_SCHEMA, {2, 3, 4}),
-                                      ("benefit_enrollments", enrollments, ENROLLMENTS_SCHEMA, {3, 4, 5}), ("lease_renewals", renewals, RENEWALS_SCHEMA, {2, 3, 4})):
-        rows = [tuple(d(v) if i in dates else v for i, v in enumerate(row)) for row in rows]
-        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    write_tables(spark, tmp_path, rental_properties=[prop("P001")], resident_leases=leases, benefit_enrollments=enrollments, lease_renewals=renewals)
     result = {r.resident_id: tuple(r)[2:] for r in jobs.rent_roll(spark, str(tmp_path)).collect()}
     assert result["R1"] == (dt.date(2026, 1, 1), 135, False, 15)
     assert result["R3"][:3] == (dt.date(2024, 1, 1), 300, True) and result["R4"][:3] == (dt.date(2024, 1, 1), 400, True)

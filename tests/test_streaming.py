@@ -79,7 +79,7 @@ def test_lease_upsert_keeps_the_last_row(spark, tmp_path, data_root):
     streams.lease_upsert_stream(spark, str(data), out, bad, ck)
     df = table.to_pandas()
     last = df[df.resident_id.notna()].groupby("resident_id").tail(1).set_index("resident_id")
-    got = {r.resident_id: (r.property_id, r.rent_amount, r.move_out_date) for r in spark.read.parquet(out).collect()}
+    got = {r.resident_id: (r.property_id, r.rent_amount, r.move_out_date) for r in streams.read_merged_leases(spark, out).collect()}
     assert len(got) == len(last)
     for rid, r in last.iterrows():
         mo = None if pd.isna(r.move_out_date) else r.move_out_date
