@@ -339,7 +339,8 @@ def stream_mrr_by_benefit(spark, data_dir) -> DataFrame:
 
 def stream_weekly_enrollments_watermarked(spark, data_dir) -> DataFrame:
     work = scratch_folder(spark, "stream_weekly_enrollments")
-    streams.weekly_enrollments_watermarked(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    query = streams.weekly_enrollments_watermarked(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    publish(spark.createDataFrame([(streams.late_rows(query),)], "late_rows bigint"), work, "late_rows")
     return _stream_result(spark, f"{work}/result",
                           "week_start date, week_end date, enrollments bigint, activated bigint")
 

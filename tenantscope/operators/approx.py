@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import days_between, is_churned, ratio, round_half_away
+from tenantscope.operators.facts import property_rollup
 from tenantscope.sources.tables import Portfolio, table_order
 
 QUANTILE_ACCURACY = 10000  # relative rank error about 1 / accuracy
@@ -28,16 +29,22 @@ select benefit_type, count(distinct resident_id)::double as residents_estimate f
 """
 
 
-def approx_rent_quantiles_by_city(p: Portfolio, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate rent quartiles and 90th percentile per city over lease x property pairs."""
-    props = p.properties.where(F.col("property_id").isNotNull()).select("property_id", "city")
-    pairs = p.leases.where(F.col("rent_amount").isNotNull()).select("property_id", "rent_amount") \
-        .join(props, "property_id")
-    q = F.percentile_approx("rent_amount", [0.25, 0.5, 0.75, 0.9], accuracy)
-    return (pairs.groupBy("city").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
-            .select("city", "n_values",
-                    *[F.col("_q")[i].cast("long").alias(name)
-                      for i, name in enumerate(["rent_p25", "rent_p50", "rent_p75", "rent_p90"])])
+def approx_rent_quantiles_by_city(p: Portfolio) -> DataFrame:
+    """Rent quartiles and 90th percentile per city over lease x property pairs.
+
+    Leases are counted per property and rent before the join, so a quantile is read
+    off running counts.  The window orders a city's distinct rents, not its leases.
+    """
+    rents = (p.leases.where(F.col("rent_amount").isNotNull() & F.col("property_id").isNotNull())
+             .groupBy("property_id", "rent_amount").agg(F.count(F.lit(1)).alias("n")))
+    per_rent = (rents.join(property_rollup(p.properties, "city"), "property_id")
+                .groupBy("city", "rent_amount").agg(F.sum(F.col("n") * F.col("p_rows")).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("city").orderBy("rent_amount"))
+    total = F.sum("n").over(Window.partitionBy("city"))
+    quantile = lambda q: F.min(F.when(F.col("upto") >= q * F.col("total"), F.col("rent_amount")))
+    return (per_rent.withColumn("upto", upto).withColumn("total", total).groupBy("city")
+            .agg(F.sum("n").alias("n_values"), quantile(0.25).alias("rent_p25"), quantile(0.5).alias("rent_p50"),
+                 quantile(0.75).alias("rent_p75"), quantile(0.9).alias("rent_p90"))
             .orderBy("city"))
 
 
@@ -86,18 +93,20 @@ def churn_rate_sample_estimate(p: Portfolio, fraction: float = 0.01, seed: int =
     """Churn rate per city from a Bernoulli sample of lease x property pairs, with a
     95% Wilson interval.
 
-    Each pair is kept when a hash of the seed and the two rows' table positions
-    falls below ``fraction``: the sample is independent per pair, identical for
-    the same seed, and does not depend on how the data is partitioned, so a
-    retried task or a lost executor reproduces exactly the same rows.
+    The rows of a property are numbered.  Each lease draws once per number, by a hash of
+    the seed, its table position and the number, and leases without a hit go no
+    further than the scan.  So the sample is independent per pair, and the same for the
+    same seed however the data is partitioned: a retried task reproduces its rows.
     """
-    leases = p.leases.select("property_id", "move_out_date", table_order().alias("_lo"))
     props = (p.properties.where(F.col("property_id").isNotNull())
-             .select("property_id", "city", table_order().alias("_po")))
-    pairs = leases.join(props, "property_id")
-    h = F.xxhash64(F.lit(seed), F.col("_lo.file"), F.col("_lo.row"), F.col("_po.file"), F.col("_po.row"))
-    u = (h.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))).cast("double") / F.lit(float(2 ** 63))
-    sample = pairs.where(u < F.lit(fraction))
+             .select("property_id", "city", table_order().alias("_order"))
+             .select("property_id", "city", F.row_number().over(Window.partitionBy("property_id").orderBy("_order")).alias("number")))
+    most = F.coalesce(props.agg(F.max("number")).scalar(), F.lit(1))
+    draw = F.xxhash64(F.lit(seed), "_order.file", "_order.row", "number").bitwiseAND(0x7FFFFFFFFFFFFFFF) / F.lit(float(2 ** 63))
+    hits = (p.leases.where(F.col("property_id").isNotNull())
+            .select("property_id", "move_out_date", table_order().alias("_order"), most.alias("most"))
+            .withColumn("number", F.explode(F.sequence(F.lit(1), "most"))).where(draw < fraction))
+    sample = hits.select("property_id", "number", "move_out_date").join(props, ["property_id", "number"])
     agg = sample.groupBy("city").agg(F.count(F.lit(1)).alias("sampled"),
                                      F.count(F.when(is_churned(), 1)).alias("_c"))
     lo, hi = _wilson(F.col("_c").cast("double"), F.col("sampled").cast("double"))

@@ -35,6 +35,12 @@ def latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key], F.col("_r._pos").alias("_pos"))
 
 
+def _known(parents: DataFrame, key: str) -> DataFrame:
+    """The keys that exist.  Dealt out afresh, they reach a join by an exchange of their own,
+    which adaptive execution needs to split a key that very many rows refer to."""
+    return parents.where(F.col(key).isNotNull()).select(F.col(key).alias("_known")).distinct().hint("rebalance")
+
+
 def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
     """Latest lease row per resident plus every row without a resident_id, each
     with ``failed_rule`` (NULL when the row passes) and its table position.
@@ -43,8 +49,7 @@ def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
     order comes from the Parquet scan).  Values are kept as stored.
     """
     latest = latest_per_key(leases, "resident_id", LEASE_COLUMNS)
-    known = properties.where(F.col("property_id").isNotNull()).select(
-        F.col("property_id").alias("_known")).distinct()
+    known = _known(properties, "property_id")
     checked = latest.join(known, latest["property_id"] == known["_known"], "left")
     c = F.col
     rules = [
@@ -105,8 +110,7 @@ def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:
     on the left side, which adaptive execution splits across tasks.
     """
     latest = latest_per_key(enrollments, "enrollment_id", ENROLLMENT_COLUMNS)
-    known = leases.where(F.col("resident_id").isNotNull()).select(
-        F.col("resident_id").alias("_known")).distinct()
+    known = _known(leases, "resident_id")
     checked = latest.join(known, latest["resident_id"] == known["_known"], "left")
     c = F.col
     rules = [

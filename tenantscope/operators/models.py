@@ -90,7 +90,8 @@ def _cox_fit(data: np.ndarray, n_terms: int, max_iter: int, tol: float) -> np.nd
 def churn_hazard_model(p: Portfolio, as_of: str = AS_OF, early_days: int = 7) -> DataFrame:
     """Cox model of move-out risk: Alexandria and Washington against Arlington, and early activation."""
     a = as_date(as_of)
-    props = property_rollup(p.properties.where(F.col("city").isin(list(CITIES))), "city")
+    # With an exchange of their own, the properties let adaptive execution split one that holds very many leases.
+    props = property_rollup(p.properties.where(F.col("city").isin(list(CITIES))), "city").hint("rebalance")
     leases = p.leases.where(F.col("lease_start_date").isNotNull() & (F.col("lease_start_date") <= a)
                             & (F.col("move_out_date").isNull()
                                | (F.col("move_out_date") >= F.col("lease_start_date"))))
@@ -135,7 +136,7 @@ def _early_enrollments(p: Portfolio, days: int) -> DataFrame:
 def _resident_features(p: Portfolio, days: int = FEATURE_DAYS) -> DataFrame:
     """Per lease row: the features of the model, all known ``days`` after the lease start."""
     props = (p.properties.where(F.col("property_id").isNotNull())
-             .groupBy("property_id").agg(F.max("city").alias("city"), F.max("unit_count").alias("unit_count")))
+             .groupBy("property_id").agg(F.max("city").alias("city"), F.max("unit_count").alias("unit_count")).hint("rebalance"))
     facts = _early_enrollments(p, days)
     df = (p.leases.where(F.col("resident_id").isNotNull())
           .select("*", table_order().alias("_pos"))

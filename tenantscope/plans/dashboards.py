@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tenantscope.operators import churn, cohorts, metrics
+from tenantscope.operators import churn, cohorts
 from tenantscope.plans.publishing import Publisher
+from tenantscope.plans.refresh import metric_builders
 from tenantscope.sources.datasets import publish
 from tenantscope.sources.tables import Portfolio
 
@@ -15,14 +16,10 @@ AS_OF = "2025-01-31"
 
 def executive_dashboard_export(p: Portfolio, pub: Publisher) -> DataFrame:
     """Write the executive page's eight datasets; return (dataset, row_count)."""
-    builders = {
-        "executive_summary": metrics.executive_summary, "active_units": metrics.active_units,
-        "carr": metrics.carr, "activation_rate": metrics.activation_rate, "churn_by_city": churn.churn_by_city,
-        "activation_by_benefit": metrics.activation_by_benefit, "mrr_by_benefit": metrics.mrr_by_benefit,
-        "churn_by_activation_speed": churn.churn_by_activation_speed,
-    }
+    builders = metric_builders(p, ("executive_summary", "active_units", "carr", "activation_rate", "activation_by_benefit", "mrr_by_benefit"))
+    builders |= {"churn_by_city": lambda: churn.churn_by_city(p), "churn_by_activation_speed": lambda: churn.churn_by_activation_speed(p)}
     start = len(pub.records)
-    pub.put_all({name: (lambda build=build: build(p)) for name, build in builders.items()})
+    pub.put_all(builders)
     return p.leases.sparkSession.createDataFrame(pub.records[start:], "dataset string, row_count bigint")
 
 

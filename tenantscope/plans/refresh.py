@@ -3,6 +3,9 @@ result as its own dataset, and returns its headline table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,7 +83,22 @@ def core_metrics_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
     names = ("active_units", "occupancy_by_property", "mrr", "carr", "mrr_by_benefit",
              "activation_by_benefit", "activation_rate", "benefits_per_resident",
              "active_benefits_per_resident", "executive_summary")
-    return pub.put_all({name: (lambda name=name: getattr(metrics, name)(p)) for name in names})["executive_summary"]
+    return pub.put_all(metric_builders(p, names))["executive_summary"]
+
+
+def metric_builders(p: Portfolio, names) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each named core metric; all portfolio-wide ones are read from one row, computed once."""
+    checkpoint_root(p.leases.sparkSession)
+    lock, computed = Lock(), []
+
+    def figures() -> DataFrame:
+        with lock:
+            if not computed:
+                computed.append(metrics.core_figures(p).checkpoint())
+            return computed[0]
+
+    return {name: (lambda name=name: figures().select(*metrics.CORE_DATASETS[name])) if name in metrics.CORE_DATASETS
+            else (lambda name=name: getattr(metrics, name)(p)) for name in names}
 
 
 def cohort_retention_refresh(p: Portfolio, pub: Publisher, as_of: str = AS_OF) -> DataFrame:

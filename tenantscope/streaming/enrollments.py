@@ -190,11 +190,12 @@ def weekly_enrollments_watermarked(spark: SparkSession, data_dir: str, output_di
     The watermark trails the latest enrollment date seen by ``delay``; a week is
     written (append mode, exactly-once file sink) when the watermark passes its
     end, and its state is then dropped.  Rows older than the watermark are late
-    by design and are not counted.
+    by design and are not counted; ``late_rows`` tells how many there were.  A date after the day on
+    which a row is read is an error, and would make all later rows late, so such rows are left out.
     """
     e = read_table_stream(spark, data_dir, ENROLLMENTS, ENROLLMENTS_SCHEMA, max_files_per_trigger)
     ts = F.col("enrollment_date").cast("timestamp")
-    weekly = (e.where(F.col("enrollment_date").isNotNull()).withColumn("ts", ts)
+    weekly = (e.where(F.col("enrollment_date") <= F.current_date()).withColumn("ts", ts)
               .withWatermark("ts", delay)
               # Windows are aligned to 1970-01-01 (a Thursday); four days later is a Monday.
               .groupBy(F.window("ts", "7 days", "7 days", "4 days").alias("w"))
@@ -209,6 +210,15 @@ def weekly_enrollments_watermarked(spark: SparkSession, data_dir: str, output_di
     return _run(writer.start(), until_done)
 
 
+def late_rows(query: StreamingQuery) -> int:
+    """Groups of rows that came too late for their window, per the progress reports that Spark still keeps.
+
+    Each micro-batch counts a late week once per task that read rows of it.
+    ``spark.sql.streaming.numRecentProgressUpdates`` sets how many reports are kept.
+    """
+    return sum(operator["numRowsDroppedByWatermark"] for report in query.recentProgress for operator in report["stateOperators"])
+
+
 def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, quarantine_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
                         until_done: bool = True):

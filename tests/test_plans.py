@@ -144,3 +144,14 @@ def test_row_checks_read_each_table_once(spark, data_root):
     p = load_portfolio(spark, f"{data_root}/sf0.001")
     plan = quality.lease_row_checks(p)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_metrics_from_shared_figures_equal_the_single_ones(spark, data_root):
+    """Each metric of the refresh equals the one computed on its own, also without any rows."""
+    from tests.portfolio_builder import lease, portfolio, prop
+    names = list(metrics.CORE_DATASETS)
+    for p in (load_portfolio(spark, f"{data_root}/odd"), portfolio(spark), portfolio(spark, [prop("P1")], [lease("R1"), lease(None)])):
+        for name, build in refresh.metric_builders(p, names).items():
+            shared, alone = build(), getattr(metrics, name)(p)
+            assert shared.schema.simpleString() == alone.schema.simpleString(), name
+            assert shared.collect() == alone.collect(), name

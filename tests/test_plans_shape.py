@@ -43,3 +43,8 @@ def test_executive_summary_broadcasts_only_single_rows(spark, data_root):
     df = jobs.executive_summary(spark, f"{data_root}/sf0.001")
     assert df.count() == 1
     assert "CartesianProduct" not in plan(df)
+
+
+def test_executive_summary_reads_each_table_once(spark, data_root):
+    text = plan(jobs.executive_summary(spark, f"{data_root}/sf0.001")).split("Initial Plan")[0]
+    assert text.count("FileScan") == 2

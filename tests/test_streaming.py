@@ -6,7 +6,9 @@ import pytest
 from tenantscope.operators import metrics
 from tenantscope.sources.tables import load_portfolio
 from tenantscope.streaming import enrollments as streams
+from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA
 from tests.oracle_support import duck, same_rows
+from tests.portfolio_builder import d, enr
 
 
 def _split(src: str, dest_dir, name: str, parts: int, upto: int):
@@ -118,3 +120,18 @@ def test_mrr_batch_rerun_counts_once(spark, tmp_path, data_root):
     batch = metrics.mrr_by_benefit(p).select("benefit_type", "active_enrollments", "mrr_contribution").collect()
     ok, why = same_rows(spark.read.parquet(out).collect(), batch)
     assert ok, why
+
+
+def test_weekly_counts_report_late_rows_and_ignore_future_dates(spark, tmp_path):
+    """Invented enrollments: one dated far ahead, and one that arrives months late."""
+    folder = tmp_path / "data"
+
+    def add(*days):
+        table = spark.createDataFrame([enr(f"E{day}", "R1", en=d(day)) for day in days], ENROLLMENTS_SCHEMA)
+        table.coalesce(1).write.mode("append").parquet(f"{folder}/benefit_enrollments.parquet")
+        return streams.weekly_enrollments_watermarked(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "ck"))
+
+    assert streams.late_rows(add("2024-01-02", "2999-01-01")) == 0
+    assert streams.late_rows(add("2024-01-03", "2024-06-05")) == 0
+    assert streams.late_rows(add("2024-01-04")) == 1
+    assert [(str(r.week_start), r.enrollments) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("2024-01-01", 2)]
