@@ -83,9 +83,10 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
     p = load_portfolio(spark, data_dir)
     root = output_dir.rstrip("/")
     ledger = _Ledger(spark, root, run_key(spark, data_dir, as_of))
+    published: dict[str, DataFrame] = {}
 
     def publisher(sub: str) -> Publisher:
-        return Publisher(spark, f"{root}/{sub}", ledger=ledger)
+        return Publisher(spark, f"{root}/{sub}", ledger=ledger, shared=published)
 
     if data_dir.startswith(("csv:", "catalog:")):
         given = {PROPERTIES: p.properties, LEASES: p.leases, ENROLLMENTS: p.enrollments}

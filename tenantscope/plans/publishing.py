@@ -9,28 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantscope.sources.datasets import publish, read_dataset
 
+
 class Publisher:
     """Publishes datasets under one folder and keeps (dataset, row_count) records.
 
     A ``ledger`` (with ``done``, ``begin`` and ``mark`` per dataset path) lets a
-    resumable run skip what it had published before it was interrupted.
+    resumable run skip what it had published before it was interrupted.  Publishers
+    that are given one dict as ``shared`` copy a dataset that another of them has
+    published under the same name, instead of computing it again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, ledger=None):
+    def __init__(self, spark: SparkSession, root: str, ledger=None, shared: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.records: list[tuple[str, int]] = []
         self._ledger = ledger
+        self._shared = shared
 
     def _write(self, name: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
         target = f"{self.root}/{name}"
+        result = lambda: self._shared[name] if name in (self._shared or {}) else build()
         if self._ledger is None:
-            publish(build(), self.root, name)
+            publish(result(), self.root, name)
         elif not self._ledger.done(target):
             self._ledger.begin(target)
-            publish(build(), self.root, name)
+            publish(result(), self.root, name)
             self._ledger.mark(target)
         df = read_dataset(self.spark, self.root, name)
+        if self._shared is not None:
+            self._shared.setdefault(name, df)
         return df, df.count()
 
     def put(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
