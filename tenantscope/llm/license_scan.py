@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 
@@ -63,7 +64,24 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def find_licenses(text: bytes, templates: list[tuple[str, list[bytes]]], vocabulary: frozenset[bytes],
+class Template:
+    """Words of a licence text, and the places from and up to which each stretch in braces reaches."""
+
+    def __init__(self, license_name: str, text: str):
+        self.license, self.words, self.required = license_name, [], []
+        for i, part in enumerate(re.split(r"[{}]", text)):
+            start = len(self.words)
+            self.words += part.encode().translate(PLAIN_BYTES).split()
+            if i % 2 and len(self.words) > start:
+                self.required.append((start, len(self.words)))
+
+    def identified(self, matched: list[tuple[int, int]]) -> bool:
+        """Whether the text has all required stretches, each without other words between."""
+        at = {place: i for i, place in matched}
+        return all(at.get(place) == at.get(start, -1) + place - start for start, end in self.required for place in range(start, end))
+
+
+def find_licenses(text: bytes, templates: list[Template], vocabulary: frozenset[bytes],
                   min_coverage: float) -> list[dict]:
     """Each licence found in the text, with the best coverage of one of its templates and the words it spans.
 
@@ -77,7 +95,8 @@ def find_licenses(text: bytes, templates: list[tuple[str, list[bytes]]], vocabul
         if word in vocabulary:
             places[word].append(i)
     best: dict[str, dict] = {}
-    for name, template in templates:
+    for known in templates:
+        name, template = known.license, known.words
         counts = Counter(template)
         if sum(min(n, len(places.get(word, ()))) for word, n in counts.items()) < min_coverage * len(template):
             continue
@@ -91,7 +110,7 @@ def find_licenses(text: bytes, templates: list[tuple[str, list[bytes]]], vocabul
             coverage = len(matched) / len(template)
             start, end = (first + matched[0][0], first + matched[-1][0] + 1) if matched else (0, 0)
             # Words strewn over a long stretch are no licence.
-            if coverage >= min_coverage and len(matched) >= min_coverage * (end - start) / 2:
+            if coverage >= min_coverage and known.identified(matched) and len(matched) >= min_coverage * (end - start) / 2:
                 done = end
                 if coverage > best.get(name, {"coverage": 0})["coverage"]:
                     best[name] = {"license": name, "coverage": coverage, "start": start, "end": end}
@@ -104,14 +123,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = LICENSE_TEX
 
     Each entry has the ``license``, its ``coverage`` (share of the template's words
     found in order) and the words from ``start`` to ``end`` that it spans.  Words are runs of letters
-    and digits, A-Z lower-cased.
+    and digits, A-Z lower-cased.  Stretches of a template in braces must be found whole, whatever the coverage.
 
     * NULL and empty texts have none.  Long texts are read whole.
     * A column ``licenses`` of ``docs`` is replaced; rows are judged alone.
     """
-    split = [(name, text.encode().translate(PLAIN_BYTES).split()) for name, texts in templates.items() for text in texts]
-    vocabulary = frozenset(word for _, words in split for word in words)
-    scan = F.arrow_udf(lambda texts: pa.array([find_licenses(t, split, vocabulary, min_coverage) for t in texts.to_pylist()], FOUND_ARROW), FOUND)
+    known = [Template(name, text) for name, texts in templates.items() for text in texts]
+    vocabulary = frozenset(word for template in known for word in template.words)
+    scan = F.arrow_udf(lambda texts: pa.array([find_licenses(t, known, vocabulary, min_coverage) for t in texts.to_pylist()], FOUND_ARROW), FOUND)
     return docs.withColumn("licenses", scan(utf8(F.col(text_col))))
 
 

@@ -1,33 +1,34 @@
 """Licence notices and short licence texts, by SPDX identifier."""
 
 #: What projects and pages write to state their licence, and the full text where it is short.
+#: Words in braces tell the licence from others: without them, together as they stand, the rest says nothing.
 LICENSE_TEXTS = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        "Licensed under the {Apache License}, {Version 2.0}.",
+        """Licensed under the {Apache License}, {Version 2.0} (the "License"); you may not use this file except in compliance
         with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
         required by applicable law or agreed to in writing, software distributed under the License is distributed on an
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}."],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+        "This work is licensed under the {GNU General Public License}, {version 3}.",
+        """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General
+        Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your option)
         any later version.""",
     ],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        granted, provided that the above copyright notice and {this permission notice appear} in all copies.""",
     ],
     "MIT": [
-        "Released under the MIT License.",
+        "Released under the {MIT License}.",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
         documentation files (the "Software"), to deal in the Software without restriction, including without limitation
         the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
         to permit persons to whom the Software is furnished to do so, subject to the following conditions: The above
-        copyright notice and this permission notice shall be included in all copies or substantial portions of the
+        copyright notice and {this permission notice shall} be included in all copies or substantial portions of the
         Software.""",
     ],
 }

@@ -170,6 +170,17 @@ def test_licenses_are_found_with_edits(spark):
     assert result[2][0].coverage == 1 and result[3] == result[4] == result[5] == []
 
 
+def licenses_in(spark, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    return [[found.license for found in r.licenses] for r in sorted(license_scan.scan_licenses(docs).collect())]
+
+
+def test_license_notices_need_the_name_of_the_license(spark):
+    found = licenses_in(spark, "Released under the BSD License.", "Licensed under CC BY 4.0.", "Licensed under the Mozilla Public License, Version 2.0.",
+                        "It was released under the title License to Kill.", "Now released under the MIT License.", "Licensed under the Apache License (Version 2.0).")
+    assert not {"MIT", "CC-BY-NC-4.0", "Apache-2.0"} & {name for names in found[:4] for name in names} and found[4:] == [["MIT"], ["Apache-2.0"]]
+
+
 def test_token_counts_equal_the_model(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
