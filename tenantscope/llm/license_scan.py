@@ -64,6 +64,20 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
+def align_around(text: list[bytes], template: list[bytes], at: int, place: int) -> list[tuple[int, int]]:
+    """As ``align``, with word ``at`` of the text held to word ``place`` of the template.
+
+    Equal words on both sides of it correspond first, so a copy is found whole even
+    next to others.  Each side is tried with about as many words as the template has
+    there, so an edited copy is not mixed up with its neighbours, and with twice as many.
+    """
+    before, after = place, len(template) - place - 1
+    left = max(([(first + i, j) for i, j in align(text[first:at], template[:place])]
+                for first in (max(0, at - before - before // 4 - 1), max(0, at - 2 * before - 20))), key=len)
+    right = max((align(text[at + 1:at + 1 + n], template[place + 1:]) for n in (after + after // 4 + 1, 2 * after + 20)), key=len)
+    return [*left, (at, place), *((at + 1 + i, place + 1 + j) for i, j in right)]
+
+
 class Template:
     """Words of a licence text, and the places from and up to which each stretch in braces reaches."""
 
@@ -86,8 +100,7 @@ def find_licenses(text: bytes, templates: list[Template], vocabulary: frozenset[
     """Each licence found in the text, with the best coverage of one of its templates and the words it spans.
 
     A template can only be covered if the text has enough of its words.  It is then
-    aligned around each occurrence of the one that the text uses least, so a
-    licence that occurs twice still has words unique to its surroundings.
+    aligned around each occurrence of the one that the text uses least.
     """
     words = text.translate(PLAIN_BYTES).split()
     places = defaultdict(list)
@@ -101,19 +114,18 @@ def find_licenses(text: bytes, templates: list[Template], vocabulary: frozenset[
         if sum(min(n, len(places.get(word, ()))) for word, n in counts.items()) < min_coverage * len(template):
             continue
         rarest = min((word for word in counts if word in places), key=lambda word: (len(places[word]), word))
-        reach, done = 2 * len(template) + 20, -1
+        done = -1
         for at in places[rarest]:
             if at < done:
                 continue
-            first = max(0, at - reach)
-            matched = align(words[first:at + reach], template)
-            coverage = len(matched) / len(template)
-            start, end = (first + matched[0][0], first + matched[-1][0] + 1) if matched else (0, 0)
-            # Words strewn over a long stretch are no licence.
-            if coverage >= min_coverage and known.identified(matched) and len(matched) >= min_coverage * (end - start) / 2:
-                done = end
-                if coverage > best.get(name, {"coverage": 0})["coverage"]:
-                    best[name] = {"license": name, "coverage": coverage, "start": start, "end": end}
+            for place in (i for i, word in enumerate(template) if word == rarest):
+                matched = align_around(words, template, at, place)
+                coverage, start, end = len(matched) / len(template), matched[0][0], matched[-1][0] + 1
+                # Words strewn over a long stretch are no licence.
+                if coverage >= min_coverage and known.identified(matched) and len(matched) >= min_coverage * (end - start) / 2:
+                    done = end if coverage == 1 else done
+                    if coverage > best.get(name, {"coverage": 0})["coverage"]:
+                        best[name] = {"license": name, "coverage": coverage, "start": start, "end": end}
     return sorted(best.values(), key=lambda found: (-found["coverage"], found["start"] - found["end"], found["license"]))
 
 

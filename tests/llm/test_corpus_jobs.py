@@ -181,6 +181,13 @@ def test_license_notices_need_the_name_of_the_license(spark):
     assert not {"MIT", "CC-BY-NC-4.0", "Apache-2.0"} & {name for names in found[:4] for name in names} and found[4:] == [["MIT"], ["Apache-2.0"]]
 
 
+def test_repeated_license_notices_are_found(spark):
+    notice, mit = "Released under the MIT License.", license_scan.LICENSE_TEXTS["MIT"][1]
+    edited = mit.replace("publish", "print").replace("free of charge, ", "")
+    assert licenses_in(spark, f"Intro. {notice} More. {notice} End.", f"Intro. {mit} More. {mit} End.",
+                       f"Intro. {edited} More. {edited} And more. {edited} End.") == [["MIT"]] * 3
+
+
 def test_token_counts_equal_the_model(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
