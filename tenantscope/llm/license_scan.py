@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,30 @@ class Template:
             self.words += part.encode().translate(PLAIN_BYTES).split()
             if i % 2 and len(self.words) > start:
                 self.required.append((start, len(self.words)))
+        self.places = defaultdict(list)
+        for i, word in enumerate(self.words):
+            self.places[word].append(i)
+
+    def candidates(self, places: dict[bytes, list[int]], min_coverage: float) -> list[tuple[int, int]]:
+        """Places in text and template of equal words, of which every copy covered enough has one; none if there can be no copy.
+
+        A required word is in every copy.  Otherwise a copy lacks at most ``spare``
+        words, so one of any ``spare + 1`` is in it.  Those that the text uses least are taken.
+        """
+        used = lambda word: (len(places.get(word, ())), word)
+        spare = len(self.words) - ceil(min_coverage * len(self.words) - 1e-9)
+        if sum(max(0, len(at) - len(places.get(word, ()))) for word, at in self.places.items()) > spare:
+            return []
+        if self.required:
+            place = min((i for start, end in self.required for i in range(start, end)), key=lambda i: used(self.words[i]))
+            return [(at, place) for at in places.get(self.words[place], ())]
+        found = []
+        for word in sorted(self.places, key=used):
+            found += [(at, place) for at in places.get(word, ()) for place in self.places[word]]
+            spare -= len(self.places[word])
+            if spare < 0:
+                break
+        return sorted(found)
 
     def identified(self, matched: list[tuple[int, int]]) -> bool:
         """Whether the text has all required stretches, each without other words between."""
@@ -99,8 +124,7 @@ def find_licenses(text: bytes, templates: list[Template], vocabulary: frozenset[
                   min_coverage: float) -> list[dict]:
     """Each licence found in the text, with the best coverage of one of its templates and the words it spans.
 
-    A template can only be covered if the text has enough of its words.  It is then
-    aligned around each occurrence of the one that the text uses least.
+    Each template is aligned around all its ``candidates``.
     """
     words = text.translate(PLAIN_BYTES).split()
     places = defaultdict(list)
@@ -109,23 +133,17 @@ def find_licenses(text: bytes, templates: list[Template], vocabulary: frozenset[
             places[word].append(i)
     best: dict[str, dict] = {}
     for known in templates:
-        name, template = known.license, known.words
-        counts = Counter(template)
-        if sum(min(n, len(places.get(word, ()))) for word, n in counts.items()) < min_coverage * len(template):
-            continue
-        rarest = min((word for word in counts if word in places), key=lambda word: (len(places[word]), word))
         done = -1
-        for at in places[rarest]:
+        for at, place in known.candidates(places, min_coverage):
             if at < done:
                 continue
-            for place in (i for i, word in enumerate(template) if word == rarest):
-                matched = align_around(words, template, at, place)
-                coverage, start, end = len(matched) / len(template), matched[0][0], matched[-1][0] + 1
-                # Words strewn over a long stretch are no licence.
-                if coverage >= min_coverage and known.identified(matched) and len(matched) >= min_coverage * (end - start) / 2:
-                    done = end if coverage == 1 else done
-                    if coverage > best.get(name, {"coverage": 0})["coverage"]:
-                        best[name] = {"license": name, "coverage": coverage, "start": start, "end": end}
+            matched = align_around(words, known.words, at, place)
+            coverage, start, end = len(matched) / len(known.words), matched[0][0], matched[-1][0] + 1
+            # Words strewn over a long stretch are no licence.
+            if coverage >= min_coverage and known.identified(matched) and len(matched) >= min_coverage * (end - start) / 2:
+                done = end if coverage == 1 else done
+                if coverage > best.get(known.license, {"coverage": 0})["coverage"]:
+                    best[known.license] = {"license": known.license, "coverage": coverage, "start": start, "end": end}
     return sorted(best.values(), key=lambda found: (-found["coverage"], found["start"] - found["end"], found["license"]))
 
 

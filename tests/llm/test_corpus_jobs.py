@@ -188,6 +188,18 @@ def test_repeated_license_notices_are_found(spark):
                        f"Intro. {edited} More. {edited} And more. {edited} End.") == [["MIT"]] * 3
 
 
+def test_an_edited_license_is_found_though_its_missing_word_is_elsewhere(spark):
+    mit = license_scan.LICENSE_TEXTS["MIT"][1].replace("above", "")
+    far = "Other words of a long text. " * 100
+    assert licenses_in(spark, f"{mit} {far} See above. {far}") == [["MIT"]]
+    # Without required words, any word that a text lacks may be elsewhere.
+    plain = mit.replace("{", "").replace("}", "")
+    for word in sorted(set(plain.split())):
+        text = f"Start. {' '.join(w for w in plain.split() if w != word)} {far} {word} {far}"
+        known = license_scan.Template("MIT", plain)
+        assert license_scan.find_licenses(text.encode(), [known], frozenset(known.words), 0.8)
+
+
 def test_token_counts_equal_the_model(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
