@@ -200,6 +200,18 @@ def test_an_edited_license_is_found_though_its_missing_word_is_elsewhere(spark):
         assert license_scan.find_licenses(text.encode(), [known], frozenset(known.words), 0.8)
 
 
+def test_common_licenses_are_found_by_name_and_text(spark):
+    stated = {"Released under the BSD License.": "BSD", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Under the 3-Clause BSD license.": "BSD-3-Clause",
+              "Subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+              "Distributed under version 2 of the GNU General Public Licence.": "GPL-2.0", "Licensed under the AGPLv3.": "AGPL-3.0",
+              "Made available under the terms of the Eclipse Public License 2.0": "EPL-2.0", "Dedicated under CC0 1.0 Universal.": "CC0-1.0",
+              "Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0"}
+    assert licenses_in(spark, *stated) == [[name] for name in stated.values()]
+    assert licenses_in(spark, "Under the MIT License or the Apache License 2.0.", "The GPL is a license. They work under the MIT dome.") == [["Apache-2.0", "MIT"], []]
+    texts = [(name, text) for name, known in license_scan.LICENSE_TEXTS.items() for text in known]
+    assert licenses_in(spark, *(f"Some words. {text} And more." for _, text in texts)) == [[name] for name, _ in texts]
+
+
 def test_token_counts_equal_the_model(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
