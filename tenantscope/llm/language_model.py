@@ -1,8 +1,8 @@
-"""Score texts with a bigram language model learnt from the corpus itself.
+"""Score texts with an n-gram language model learnt from the corpus itself.
 
 The model is larger than any one task's memory, so it is never gathered.  Texts
 are dealt into blocks.  Each block asks for the corpus counts of the words and word
-pairs that occur in it, compiles these into an automaton, and runs it over its
+sequences that occur in it, compiles these into an automaton, and runs it over its
 texts.  The answers equal those of one automaton over the whole corpus.
 """
 
@@ -21,16 +21,17 @@ from tenantscope.llm.common import utf8
 
 #: The end of a text is a token.  White space cannot be part of a word, so it names this and the start.
 END, START = xxhash.xxh64_intdigest(b"\n"), xxhash.xxh64_intdigest(b"\r")
-WORDS, PAIRS = 0, 1
+#: Kinds of counts: words are 0, pairs 1, and so on.
+WORDS = 0
 
 ASKED = "kind int, part int, block int, keys binary, counts binary"
 ANSWERED = "kind int, part int, block int, totals binary"
 
 
 class Block:
-    """Tokens of a block's texts, and the distinct words and pairs among them in order of their hash."""
+    """Tokens of a block's texts, and the distinct sequences of 1 to ``order`` of them, each length in order of its hash."""
 
-    def __init__(self, texts: list[bytes]):
+    def __init__(self, texts: list[bytes], order: int):
         digest = xxhash.xxh64_intdigest
         read = [np.fromiter((digest(word) for word in text.lower().split()), np.uint64) for text in texts]
         self.lengths = np.array([len(tokens) + 1 for tokens in read])
@@ -38,15 +39,22 @@ class Block:
         tokens = np.full(self.ends[-1], END, np.uint64)
         for end, length, found in zip(self.ends, self.lengths, read, strict=True):
             tokens[end - length:end - 1] = found
-        before = np.empty_like(tokens)
-        before[1:] = tokens[:-1]
-        before[self.ends - self.lengths] = START
-        pairs = (before * np.uint64(0x9E3779B97F4A7C15) ^ tokens) * np.uint64(0xBF58476D1CE4E5B9)
-        pairs ^= pairs >> np.uint64(29)
-        self.at, self.keys = zip(*(_ranked(tokens), _ranked(pairs)), strict=True)
+        sequences = [tokens]
+        for _ in range(order - 1):
+            before = self.previous(sequences[-1], START)
+            longer = (before * np.uint64(0x9E3779B97F4A7C15) ^ tokens) * np.uint64(0xBF58476D1CE4E5B9)
+            sequences.append(longer ^ longer >> np.uint64(29))
+        self.at, self.keys = zip(*map(_ranked, sequences), strict=True)
+
+    def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
+        """The value of the token before each one, and ``at_start`` for the first of a text."""
+        before = np.empty_like(values)
+        before[1:] = values[:-1]
+        before[self.ends - self.lengths] = at_start
+        return before
 
     def counts(self, texts_used: np.ndarray) -> list[np.ndarray]:
-        """How often each word and each pair occurs in the texts marked as used."""
+        """How often each sequence occurs in the texts marked as used."""
         used = np.repeat(texts_used, self.lengths)
         return [np.bincount(at[used], minlength=len(keys)) for at, keys in zip(self.at, self.keys, strict=True)]
 
@@ -75,12 +83,12 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
 
 
-def ask(table: pa.Table, parts: int) -> Iterator[tuple]:
-    """A block's words and pairs with their counts in its training texts, one row per part of the model.
+def ask(table: pa.Table, parts: int, order: int) -> Iterator[tuple]:
+    """A block's sequences of words with their counts in its training texts, one row per part of the model.
 
     Keys go as the steps between them.
     """
-    block = Block(table["text"].to_pylist())
+    block = Block(table["text"].to_pylist(), order)
     train = ~table["held_out"].to_numpy()
     for kind, (keys, counts) in enumerate(zip(block.keys, block.counts(train), strict=True)):
         bounds = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
@@ -112,64 +120,63 @@ def part_size(table: pa.Table) -> pa.Table:
 
 
 class Automaton:
-    """A weighted backoff automaton over the words and pairs of a block.
+    """A weighted backoff automaton over the word sequences of a block.
 
-    The state is the last word read, or the root after one that training never saw.
-    A pair seen in training is an arc.  For any other word the state's failure arc leads to
-    the root, which has an arc for every word.  Weights are log10 probabilities:
+    The state is the last words read, at most one fewer than the order of the model.  A
+    sequence seen in training is an arc.  For any other word the state's failure arc leads
+    to the state without its first word, and in the end to the root, which has an arc for
+    every word.  Weights are log10 probabilities:
 
         root:   p(w)   = (c(w) + 1) / (N + V + 1)
-        arc:    p(w|h) = (c(h, w) + s p(w)) / (c(h) + s)
+        arc:    p(w|h) = (c(h, w) + s p(w|h')) / (c(h) + s)
         failure:         s / (c(h) + s)
 
-    where s is the strength of smoothing.  The probabilities after each state sum to 1.
+    where s is the strength of smoothing and h' is h without its first word.  The
+    probabilities after each state sum to 1.
     """
 
-    def __init__(self, word_counts: np.ndarray, tokens: int, words: int, texts: int, smoothing: float):
+    def __init__(self, word_counts: np.ndarray, tokens: int, words: int, smoothing: float):
         self.smoothing = smoothing
         self.root = np.log10((word_counts + 1) / (tokens + words + 1))
-        self.context = np.append(word_counts, texts).astype(float)  # the start of a text is the last state
-        self.failure = np.log10(smoothing / (self.context + smoothing)).tolist()
-
-    def arcs(self, before: np.ndarray, words: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
-        """Weight of each arc, NaN where the state has none for the word."""
-        weight = np.log10((pair_counts + self.smoothing * 10 ** self.root[words]) / (self.context[before] + self.smoothing))
-        return np.where(pair_counts > 0, weight, np.nan)
-
-    def score(self, words: np.ndarray, arcs: np.ndarray) -> float:
-        """Log10 probability of a text, read from left to right."""
-        state, total, failure = -1, 0.0, self.failure
-        for word, arc, root in zip(words.tolist(), arcs.tolist(), self.root[words].tolist(), strict=True):
-            total += arc if arc == arc else failure[state] + root
-            state = word
-        return total
-
-
-def score_block(docs: pa.Table, answers: pa.Table, smoothing: float) -> pa.Table:
-    """Scores of a block's texts, from the corpus totals of their words and pairs."""
-    block = Block(docs["text"].to_pylist())
+
+    def step(self, shorter: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weight of reading each token from its state, given the weight from the state without its first word.
+
+        ``contexts`` has how often training saw the state's words, ``counts`` how often with the token after them.
+        """
+        arc = np.log10((counts + self.smoothing * 10 ** shorter) / (contexts + self.smoothing))
+        failure = np.log10(self.smoothing / (contexts + self.smoothing))
+        return np.where(counts > 0, arc, failure + shorter)
+
+
+def score_block(docs: pa.Table, answers: pa.Table, smoothing: float, order: int) -> pa.Table:
+    """Scores of a block's texts, from the corpus totals of their word sequences."""
+    block = Block(docs["text"].to_pylist(), order)
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
     totals = np.concatenate([unpacked(part) for part in answers["totals"].to_pylist()])
-    word_counts, pair_counts = np.split(totals, [len(block.keys[WORDS])])
+    totals = np.split(totals, np.cumsum([len(keys) for keys in block.keys])[:-1])
+    counts = [total[at] for total, at in zip(totals, block.at, strict=True)]
     n, v, texts = (answers[name][0].as_py() for name in ("train_tokens", "train_words", "train_texts"))
-    automaton = Automaton(word_counts, n, v, texts, smoothing)
-    words, pairs = block.at
-    before = np.empty_like(words)
-    before[1:] = words[:-1]
+    automaton = Automaton(totals[WORDS], n, v, smoothing)
     first = block.ends - block.lengths
-    before[first] = len(word_counts)
-    arcs = automaton.arcs(before, words, pair_counts[pairs])
-    texts_at = list(zip(first, block.ends, strict=True))
+    place = np.arange(len(counts[WORDS])) - np.repeat(first, block.lengths)
+    base = score = automaton.root[block.at[WORDS]]
+    for length in range(1, order):
+        # The start of a text is the first word of a state; nothing comes before it.
+        exists = place >= length - 1
+        contexts = block.previous(counts[length - 1], texts if length == 1 else 0)
+        score = automaton.step(score, np.where(exists, contexts, 0), np.where(exists, counts[length], 0))
     return pa.table({
         "id": docs["id"], "held_out": docs["held_out"], "n_tokens": block.lengths,
-        "n_known": np.add.reduceat((word_counts[words] > 0).astype(np.int64), first),
-        "train_tokens": np.full(len(docs), n), "base_score": np.add.reduceat(automaton.root[words], first),
-        "score": [automaton.score(words[a:b], arcs[a:b]) for a, b in texts_at]})
+        "n_known": np.add.reduceat((counts[WORDS] > 0).astype(np.int64), first),
+        "train_tokens": np.full(len(docs), n), "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(score, first)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, block_bytes: int = 8 << 20,
-                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10 probability of every text under a bigram model of the texts not ``held_out``.
+                id_col: str = "doc_id", text_col: str = "text", order: int = 2) -> DataFrame:
+    """Log10 probability of every text under a model of the texts not ``held_out``.
+
+    The model looks at ``order`` words at a time: 2 for bigrams, 3 for trigrams.
 
     Returns per row of ``docs``: its id, ``held_out``, ``n_tokens`` (its words, split at
     ASCII white space with A-Z lower-cased, and one end), ``n_known`` (those
@@ -189,7 +196,7 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, bl
     rows = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
 
     def asked(table: pa.Table) -> pa.Table:
-        columns = zip(*ask(table, blocks), strict=True)
+        columns = zip(*ask(table, blocks, order), strict=True)
         kinds = (pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["kind", "part", "block", "keys", "counts"])
 
@@ -201,7 +208,7 @@ def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, bl
                .select("kind", "part", "block", "totals", F.col("size.tokens").alias("train_tokens"),
                        F.col("size.words").alias("train_words"), F.lit(size.texts or 0).alias("train_texts")))
     return (rows.groupBy("block").cogroup(answers.groupBy("block"))
-            .applyInArrow(lambda texts, counts: score_block(texts, counts, smoothing),
+            .applyInArrow(lambda texts, counts: score_block(texts, counts, smoothing, order),
                           f"id {dict(rows.dtypes)['id']}, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                           "base_score double, score double")
             .withColumnRenamed("id", id_col))

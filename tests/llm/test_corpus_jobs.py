@@ -85,6 +85,24 @@ def test_language_model_scores(spark):
     assert {r.train_tokens for r in result} == {total}
 
 
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_language_models_of_other_orders(spark, order):
+    docs, smoothing = odd_rows(), 3.0
+    texts = [["\r", *WORD.findall(lower(row[1] or "")), "\n"] for row in docs]
+    train = [text for row, text in zip(docs, texts, strict=True) if row[0] is None or row[0] % 3]
+    count = Counter(tuple(text[i:i + n]) for text in train for n in range(1, order + 1) for i in range(len(text) - n + 1))
+    words = {key: n for key, n in count.items() if len(key) == 1 and key != ("\r",)}
+
+    def chance(before, word):
+        if not before:
+            return (words.get((word,), 0) + 1) / (sum(words.values()) + len(words) + 1)
+        return (count[*before, word] + smoothing * chance(before[1:], word)) / (count[before] + smoothing)
+
+    expected = sorted(round(sum(math.log10(chance(tuple(text[max(0, i - order + 1):i]), text[i])) for i in range(1, len(text))), 6) for text in texts)
+    result = language_model.score_texts(odd_table(spark), F.col("doc_id") % 3 == 0, smoothing, block_bytes=2000, order=order).collect()
+    assert sorted(r.score for r in result) == pytest.approx(expected, abs=2e-6)
+
+
 def test_url_rules(spark):
     urls = ["http://Shop.EXAMPLE.net/en/1?x", "https://example.net/de/", "ftp://net/", "http://a.net", "http://internet/x", "x.org/fr/1",
             None, "", "http://a.b.org/fr/", "http://example.org/fr", "http://a.example.com/de/x/y#z", "http:///en/", "http://a.net/" + "s/" * 3000]
