@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tenantscope.llm.common import WORD, free_name
 
-#: A line of prose ends in one of these, with a closing quote or bracket allowed after it.
-SENTENCE_END = r"""[.!?:;…。！？]["'”’»)\]]*\s*$"""
+#: A line of prose ends in one of these, with a closing quote or bracket allowed after it: Latin and
+#: Chinese marks, then Greek, Armenian, Arabic and Urdu, Syriac, Hindi, Sinhala, Burmese, Ethiopic, Khmer, Mongolian and Tibetan ones.
+SENTENCE_END = (r"""[.!?:;…。！？｡．：；‼⁇⁈⁉\u037E\u0589\u055C\u055E\u061B\u061F\u06D4\u0700-\u0702\u0964\u0965\u0DF4\u104A\u104B"""
+                r"""\u1362\u1367\u1368\u17D4\u17D5\u1803\u1809\u0F0D\u0F0E]["'”’»)\]」』）】》]*\s*$""")
 #: Menus, breadcrumbs and tag lists put separators between their words.
 NAVIGATION = r"\s[|»›•·>]\s"
 #: Marks repeated at the ends of words: shouting and debris of markup.

@@ -85,6 +85,13 @@ def test_language_model_scores(spark):
     assert {r.train_tokens for r in result} == {total}
 
 
+def test_prose_lines_end_in_the_marks_of_their_script(spark):
+    lines = ["यह एक वाक्य है।", "یہ ایک جملہ ہے۔", "هل هذه جملة؟", "Սա նախադասություն է։", "これは文です。」", "ይህ ዓረፍተ ነገር ነው።", "यह एक वाक्य", "A menu entry"]
+    docs = spark.createDataFrame([(i, "\n".join([line] * 2)) for i, line in enumerate(lines)], "doc_id int, text string")
+    kept = {r.doc_id: r.clean_text for r in quality_rules.judge_quality(docs).collect()}
+    assert [bool(kept[i]) for i in range(len(lines))] == [True] * 6 + [False] * 2
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_language_models_of_other_orders(spark, order):
     docs, smoothing = odd_rows(), 3.0
