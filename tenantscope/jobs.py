@@ -341,6 +341,7 @@ def stream_weekly_enrollments_watermarked(spark, data_dir) -> DataFrame:
     work = scratch_folder(spark, "stream_weekly_enrollments")
     query = streams.weekly_enrollments_watermarked(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
     publish(spark.createDataFrame([(streams.late_rows(query),)], "late_rows bigint"), work, "late_rows")
+    publish(spark.createDataFrame([(streams.future_rows(query),)], "future_rows bigint"), work, "future_rows")
     return _stream_result(spark, f"{work}/result",
                           "week_start date, week_end date, enrollments bigint, activated bigint")
 

@@ -191,11 +191,14 @@ def weekly_enrollments_watermarked(spark: SparkSession, data_dir: str, output_di
     written (append mode, exactly-once file sink) when the watermark passes its
     end, and its state is then dropped.  Rows older than the watermark are late
     by design and are not counted; ``late_rows`` tells how many there were.  A date after the day on
-    which a row is read is an error, and would make all later rows late, so such rows are left out.
+    which a row is read is an error, and would make all later rows late, so such rows are left out;
+    ``future_rows`` tells how many.
     """
     e = read_table_stream(spark, data_dir, ENROLLMENTS, ENROLLMENTS_SCHEMA, max_files_per_trigger)
     ts = F.col("enrollment_date").cast("timestamp")
-    weekly = (e.where(F.col("enrollment_date") <= F.current_date()).withColumn("ts", ts)
+    weekly = (e.withColumn("ahead", F.col("enrollment_date") > F.current_date())
+              .observe("future_dates", F.count_if("ahead").alias("n"))
+              .where(~F.col("ahead")).withColumn("ts", ts)
               .withWatermark("ts", delay)
               # Windows are aligned to 1970-01-01 (a Thursday); four days later is a Monday.
               .groupBy(F.window("ts", "7 days", "7 days", "4 days").alias("w"))
@@ -219,6 +222,12 @@ def late_rows(query: StreamingQuery) -> int:
     return sum(operator["numRowsDroppedByWatermark"] for report in query.recentProgress for operator in report["stateOperators"])
 
 
+def future_rows(query: StreamingQuery) -> int:
+    """Rows left out for a date after the day they were read, per the progress reports that Spark still keeps."""
+    return sum(report["observedMetrics"]["future_dates"]["n"] for report in query.recentProgress
+               if "future_dates" in report["observedMetrics"])
+
+
 def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, quarantine_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
                         until_done: bool = True):

@@ -131,7 +131,8 @@ def test_weekly_counts_report_late_rows_and_ignore_future_dates(spark, tmp_path)
         table.coalesce(1).write.mode("append").parquet(f"{folder}/benefit_enrollments.parquet")
         return streams.weekly_enrollments_watermarked(spark, str(folder), str(tmp_path / "out"), str(tmp_path / "ck"))
 
-    assert streams.late_rows(add("2024-01-02", "2999-01-01")) == 0
+    first = add("2024-01-02", "2999-01-01")
+    assert (streams.late_rows(first), streams.future_rows(first)) == (0, 1)
     assert streams.late_rows(add("2024-01-03", "2024-06-05")) == 0
     assert streams.late_rows(add("2024-01-04")) == 1
     assert [(str(r.week_start), r.enrollments) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("2024-01-01", 2)]
