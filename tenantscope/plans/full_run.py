@@ -34,7 +34,7 @@ def run_key(spark: SparkSession, data_dir: str, as_of: str) -> str:
             table = spark.table(f"{place}.{name}")
             found = table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).first()
         else:
-            path = f"{place.rstrip('/')}/{name}.csv" if kind == "csv" else table_path(data_dir, name)
+            path = f"{place.rstrip('/')}/{name}.csv" if kind in ("csv", "csv-lines") else table_path(data_dir, name)
             files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
             found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
         parts.append(f"{name}:{found[0]}:{found[1]}")
@@ -88,7 +88,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
     def publisher(sub: str) -> Publisher:
         return Publisher(spark, f"{root}/{sub}", ledger=ledger, shared=published)
 
-    if data_dir.startswith(("csv:", "catalog:")):
+    if data_dir.startswith(("csv:", "csv-lines:", "catalog:")):
         given = {PROPERTIES: p.properties, LEASES: p.leases, ENROLLMENTS: p.enrollments}
         p = Portfolio(*publisher("tables").put_all({name: (lambda df=df: df) for name, df in given.items()}).values())
     steps = [

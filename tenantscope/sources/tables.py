@@ -53,11 +53,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
     """The three tables from a folder of Parquet tables, or from another place by prefix:
-    ``csv:FOLDER`` for headed CSV files, ``catalog:NAMESPACE`` for catalog tables.
+    ``csv:FOLDER`` for headed CSV files, ``csv-lines:FOLDER`` for those without line breaks in
+    fields, ``catalog:NAMESPACE`` for catalog tables.
     """
     kind, _, place = data_dir.partition(":")
-    if kind == "csv":
-        return read_csv_portfolio(spark, place)
+    if kind in ("csv", "csv-lines"):
+        return read_csv_portfolio(spark, place, line_breaks=kind == "csv")
     if kind == "catalog":
         return catalog_portfolio(spark, place)
     return Portfolio(
@@ -84,19 +85,20 @@ def with_table_order(df: DataFrame) -> DataFrame:
     return df.withColumn(ORDER_COL, table_order())
 
 
-def read_csv_portfolio(spark: SparkSession, data_dir: str) -> Portfolio:
+def read_csv_portfolio(spark: SparkSession, data_dir: str, line_breaks: bool = True) -> Portfolio:
     """Load the three tables from headed CSV files with the fixed schemas.
 
     ``<data_dir>/<table>.csv`` may be a file or a folder of part files.  An
     empty field is NULL, and a value that does not fit its column fails the read
     instead of silently becoming NULL.  A quoted field may hold commas, line breaks and
     doubled quotes.  Since a line break may be text, each file is read by one task:
-    deliver large tables as many files.
+    deliver large tables as many files, or turn ``line_breaks`` off if no field holds
+    one, and Spark splits large files over many tasks.
     """
     def read(name):
         return (spark.read.schema(_SCHEMAS[name]).option("header", True).option("enforceSchema", False)
                 .option("mode", "FAILFAST").option("dateFormat", "yyyy-MM-dd")
-                .option("multiLine", True).option("escape", '"')
+                .option("multiLine", line_breaks).option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                 .csv(f"{data_dir.rstrip('/')}/{name}.csv"))
     return Portfolio(properties=read(PROPERTIES), leases=read(LEASES), enrollments=read(ENROLLMENTS))

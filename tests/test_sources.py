@@ -24,6 +24,17 @@ def test_csv_load_round_trip(spark, data_root, tmp_path):
     assert c.properties.count() == p.properties.count()
 
 
+def test_large_csv_files_without_line_breaks_are_split(spark, tmp_path):
+    # Invented leases.
+    rows = "".join(f"R{i},P1,2024-01-01,2025-01-01,,1000\n" for i in range(200000))
+    (tmp_path / "resident_leases.csv").write_text("resident_id,property_id,lease_start_date,lease_end_date,move_out_date,rent_amount\n" + rows)
+    for name in ("rental_properties", "benefit_enrollments"):
+        (tmp_path / f"{name}.csv").write_text("x\n")
+    whole, split = (load_portfolio(spark, f"{kind}:{tmp_path}").leases for kind in ("csv", "csv-lines"))
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert _same(whole, split)
+
+
 def test_csv_load_rejects_bad_values(spark, tmp_path):
     # Invented lease file with a rent that is not a number.
     (tmp_path / "resident_leases.csv").write_text(
