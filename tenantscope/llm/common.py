@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +44,22 @@ def equal_start(a: Column, b: Column) -> Column:
     """How many leading elements two arrays without NULL elements have in common."""
     same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
     return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, F.size(same)).cast("int")
+
+
+def bit_map(keys: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each value that the whole numbers in the first column take modulo ``bits``, a power of two.
+
+    At most ``bits`` / 64 numbers reach the driver, however many keys there are.
+    """
+    place = F.col(keys.columns[0]).bitwiseAND(bits - 1)
+    found = (keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas())
+    words = np.zeros(bits // 64, np.int64)
+    words[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return words.view(np.uint64)
+
+
+def in_bit_map(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether each key's bit is set."""
+    place = keys & np.uint64(64 * len(words) - 1)
+    return (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
