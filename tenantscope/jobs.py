@@ -15,15 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenantscope.operators import (
     approx,
+    benefit_ends,
     campaign,
+    capture,
     churn,
     cleanse,
     cohorts,
+    evidence,
     findings,
     forecast,
+    lease_history as history,
     lease_merge,
     metrics,
     models,
+    orphans,
     quality,
     renewals,
     timeline,
@@ -282,8 +287,8 @@ def portfolio_quality_audit(spark, data_dir, **options) -> DataFrame:
     return refresh.portfolio_quality_audit(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "audit")), **options)
 
 
-def core_metrics_refresh(spark, data_dir) -> DataFrame:
-    return refresh.core_metrics_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "metrics")))
+def core_metrics_refresh(spark, data_dir, **options) -> DataFrame:
+    return refresh.core_metrics_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "metrics")), **options)
 
 
 def cohort_retention_refresh(spark, data_dir, **options) -> DataFrame:
@@ -294,9 +299,9 @@ def churn_investigation_refresh(spark, data_dir) -> DataFrame:
     return refresh.churn_investigation_refresh(_p(spark, data_dir), Publisher(spark, scratch_folder(spark, "churn")))
 
 
-def executive_dashboard_export(spark, data_dir) -> DataFrame:
+def executive_dashboard_export(spark, data_dir, **options) -> DataFrame:
     pub = Publisher(spark, scratch_folder(spark, "dashboards/executive"))
-    return dashboards.executive_dashboard_export(_p(spark, data_dir), pub)
+    return dashboards.executive_dashboard_export(_p(spark, data_dir), pub, **options)
 
 
 def retention_dashboard_export(spark, data_dir, **options) -> DataFrame:
@@ -375,6 +380,39 @@ def churn_gap_drivers(spark, data_dir) -> DataFrame:
     return churn.churn_gap_drivers(_p(spark, data_dir))
 
 
+def benefit_end_causes(spark, data_dir, **options) -> DataFrame:
+    return benefit_ends.benefit_end_causes(_p(spark, data_dir), **options)
+def early_activation_effect(spark, data_dir, **options) -> DataFrame:
+    return evidence.early_activation_effect(_p(spark, data_dir), **options)
+def churn_segment_search(spark, data_dir, **options) -> DataFrame:
+    return evidence.churn_segment_search(_p(spark, data_dir), **options)
+def churn_gap_interval(spark, data_dir, **options) -> DataFrame:
+    return evidence.churn_gap_interval(_p(spark, data_dir), **options)
+def property_churn_adjusted(spark, data_dir) -> DataFrame:
+    return evidence.property_churn_adjusted(_p(spark, data_dir))
+def orphan_key_suggestions(spark, data_dir) -> DataFrame:
+    return orphans.orphan_key_suggestions(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS))
+
+
+def capture_break_date(spark, data_dir, **options) -> DataFrame:
+    """When each site began to record fewer activations; its enrollments without one are published beside it."""
+    p, out = _p(spark, data_dir), scratch_folder(spark, "capture_break_date")
+    publish(capture.enrollments_without_activation(p, **options), out, "without_activation")
+    publish(capture.capture_break_date(p, **options), out, "break_dates")
+    return read_dataset(spark, out, "break_dates")
+
+
+def lease_history(spark, data_dir, day: str | None = None) -> DataFrame:
+    """Publish the history of the lease table, and return it, or the lease table as it stood on ``day``."""
+    checkpoint_root(spark)
+    checked = lease_csv.check_lease_lines(read_table(spark, data_dir, EXPORT_LINES)).where("reason is null")
+    leases = cleanse.latest_per_key(read_table(spark, data_dir, LEASES), "resident_id", LEASE_COLUMNS)
+    out = scratch_folder(spark, "lease_history")
+    publish(history.extend_history(history.starting_history(leases), history.daily_states(checked)), out, "history")
+    published = read_dataset(spark, out, "history")
+    return history.leases_on(published, day) if day else published
+
+
 # Renewals
 def renewal_outcomes(spark, data_dir, **options) -> DataFrame:
     return renewals.renewal_outcomes(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)

@@ -93,7 +93,7 @@ def churn_rate_sample_estimate(p: Portfolio, fraction: float = 0.01, seed: int =
     """Churn rate per city from a Bernoulli sample of lease x property pairs, with a
     95% Wilson interval.
 
-    The rows of a property are numbered.  Each lease draws once per number, by a hash of
+    The rows of a property are numbered.  Each lease draws once per number of its property, by a hash of
     the seed, its table position and the number, and leases without a hit go no
     further than the scan.  So the sample is independent per pair, and the same for the
     same seed however the data is partitioned: a retried task reproduces its rows.
@@ -101,11 +101,11 @@ def churn_rate_sample_estimate(p: Portfolio, fraction: float = 0.01, seed: int =
     props = (p.properties.where(F.col("property_id").isNotNull())
              .select("property_id", "city", table_order().alias("_order"))
              .select("property_id", "city", F.row_number().over(Window.partitionBy("property_id").orderBy("_order")).alias("number")))
-    most = F.coalesce(props.agg(F.max("number")).scalar(), F.lit(1))
+    rows = property_rollup(p.properties).hint("rebalance")
     draw = F.xxhash64(F.lit(seed), "_order.file", "_order.row", "number").bitwiseAND(0x7FFFFFFFFFFFFFFF) / F.lit(float(2 ** 63))
     hits = (p.leases.where(F.col("property_id").isNotNull())
-            .select("property_id", "move_out_date", table_order().alias("_order"), most.alias("most"))
-            .withColumn("number", F.explode(F.sequence(F.lit(1), "most"))).where(draw < fraction))
+            .select("property_id", "move_out_date", table_order().alias("_order")).join(rows, "property_id")
+            .withColumn("number", F.explode(F.sequence(F.lit(1), F.col("p_rows").cast("int")))).where(draw < fraction))
     sample = hits.select("property_id", "number", "move_out_date").join(props, ["property_id", "number"])
     agg = sample.groupBy("city").agg(F.count(F.lit(1)).alias("sampled"),
                                      F.count(F.when(is_churned(), 1)).alias("_c"))

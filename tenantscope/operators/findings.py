@@ -55,12 +55,14 @@ select city, round(x, 0) as residents_retained,
 from x, m, a order by residents_retained desc
 """
 
+#: The market and the site that the brief is about.
+CITY, SITE = "Alexandria", "P017"
 FIGURES = ("alexandria_churn_pct", "rest_churn_pct", "alexandria_lift_pct", "residents_retained",
            "carr_preserved", "early_churn_pct", "late_churn_pct", "p017_null_activation_pct",
            "portfolio_null_activation_pct")
 
 
-def findings_brief(p: Portfolio, city: str = "Alexandria", site: str = "P017") -> DataFrame:
+def findings_brief(p: Portfolio, city: str = CITY, site: str = SITE) -> DataFrame:
     """Nine headline figures, each a double (NULL when its source row is absent)."""
     def pick(df, key_col, key, cols_as):
         """The named columns of one row of ``df`` as (figure, value) rows, one pass over ``df``."""

@@ -173,6 +173,9 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
     and held-out sets by a hash of their id, so all rows of one resident land on
     the same side.  ``evaluation`` holds the held-out AUC of the model and of
     the baseline that scores each resident by its city's training label rate.
+
+    A portfolio without a lease to learn from has NULL scores.  An AUC is NULL unless some
+    held-out residents left and others stayed.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -195,6 +198,15 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001),
     ])
+    active = (feats.where(F.col("move_out_date").isNull())
+              .groupBy("resident_id")
+              .agg(F.max_by(F.struct(*FEATURES), "_pos").alias("_f"))
+              .select("resident_id", *[F.col(f"_f.{c}").alias(c) for c in FEATURES]))
+    spark = p.leases.sparkSession
+    figures = "metric string, value double"
+    if train.isEmpty():
+        return (active.select("resident_id", F.lit(None).cast("double").alias("churn_score")),
+                spark.createDataFrame([("heldout_auc", None), ("baseline_city_rate_auc", None)], figures))
     model = pipeline.fit(train)
     prob = vector_to_array(F.col("probability"))[1]
     # One row per city; adaptive execution broadcasts it once its measured size
@@ -204,15 +216,8 @@ def churn_risk_scores(p: Portfolio, as_of: str = AS_OF, holdout: float = 0.2,
                    .join(city_rate, test["city"].eqNullSafe(city_rate["city"]), "left")
                    .withColumn("baseline", F.coalesce(F.col("baseline"), F.lit(0.0))))
     evaluator = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC")
-    model_auc = evaluator.setRawPredictionCol("score").evaluate(scored_test)
-    baseline_auc = evaluator.setRawPredictionCol("baseline").evaluate(scored_test)
-    spark = p.leases.sparkSession
-    evaluation = spark.createDataFrame(
-        [("heldout_auc", float(model_auc)), ("baseline_city_rate_auc", float(baseline_auc))],
-        "metric string, value double")
-    active = (feats.where(F.col("move_out_date").isNull())
-              .groupBy("resident_id")
-              .agg(F.max_by(F.struct(*FEATURES), "_pos").alias("_f"))
-              .select("resident_id", *[F.col(f"_f.{c}").alias(c) for c in FEATURES]))
+    both = test.agg(F.count_distinct("label")).first()[0] == 2
+    auc = lambda column: float(evaluator.setRawPredictionCol(column).evaluate(scored_test)) if both else None
+    evaluation = spark.createDataFrame([("heldout_auc", auc("score")), ("baseline_city_rate_auc", auc("baseline"))], figures)
     scores = model.transform(active).select("resident_id", prob.alias("churn_score"))
     return scores, evaluation

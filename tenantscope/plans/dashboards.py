@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tenantscope.operators import churn, cohorts
+from tenantscope.operators.metrics import DEFAULT_EXCLUDE
 from tenantscope.plans.publishing import Publisher
 from tenantscope.plans.refresh import metric_builders
 from tenantscope.sources.datasets import publish
@@ -14,9 +15,12 @@ from tenantscope.sources.tables import Portfolio
 AS_OF = "2025-01-31"
 
 
-def executive_dashboard_export(p: Portfolio, pub: Publisher) -> DataFrame:
-    """Write the executive page's eight datasets; return (dataset, row_count)."""
-    builders = metric_builders(p, ("executive_summary", "active_units", "carr", "activation_rate", "activation_by_benefit", "mrr_by_benefit"))
+def executive_dashboard_export(p: Portfolio, pub: Publisher, exclude=DEFAULT_EXCLUDE) -> DataFrame:
+    """Write the executive page's eight datasets; return (dataset, row_count).
+
+    ``exclude`` names the properties that activation rates leave out.
+    """
+    builders = metric_builders(p, ("executive_summary", "active_units", "carr", "activation_rate", "activation_by_benefit", "mrr_by_benefit"), exclude)
     builders |= {"churn_by_city": lambda: churn.churn_by_city(p), "churn_by_activation_speed": lambda: churn.churn_by_activation_speed(p)}
     start = len(pub.records)
     pub.put_all(builders)

@@ -17,6 +17,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenantscope.operators.findings import CITY, SITE
+from tenantscope.operators.metrics import DEFAULT_EXCLUDE, excluded_ids
 from tenantscope.plans import dashboards, refresh
 from tenantscope.plans.publishing import Publisher
 from tenantscope.sources.datasets import _fs, publish
@@ -25,9 +27,9 @@ from tenantscope.sources.tables import ENROLLMENTS, LEASES, PROPERTIES, Portfoli
 AS_OF = "2025-01-31"
 
 
-def run_key(spark: SparkSession, data_dir: str, as_of: str) -> str:
-    """A digest of ``as_of`` and of each input file's path, size and time; for catalog tables, of their rows."""
-    parts = [as_of]
+def run_key(spark: SparkSession, data_dir: str, *settings: str) -> str:
+    """A digest of the settings (``as_of`` and others) and of each input file's path, size and time; for catalog tables, of their rows."""
+    parts = [*settings]
     kind, _, place = data_dir.partition(":")
     for name in (PROPERTIES, LEASES, ENROLLMENTS):
         if kind == "catalog":
@@ -78,11 +80,16 @@ class _Ledger:
         self._write(target, self.key)
 
 
-def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Run every step in order and return one row per dataset written (dataset, row_count)."""
+def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of: str = AS_OF,
+                      exclude=DEFAULT_EXCLUDE, city: str = CITY, site: str = SITE) -> DataFrame:
+    """Run every step in order and return one row per dataset written (dataset, row_count).
+
+    Activation rates leave out the properties in ``exclude``.  The findings brief is about the market ``city``
+    and the activation records of ``site``.
+    """
     p = load_portfolio(spark, data_dir)
     root = output_dir.rstrip("/")
-    ledger = _Ledger(spark, root, run_key(spark, data_dir, as_of))
+    ledger = _Ledger(spark, root, run_key(spark, data_dir, as_of, *excluded_ids(exclude), city, site))
     published: dict[str, DataFrame] = {}
 
     def publisher(sub: str) -> Publisher:
@@ -93,11 +100,11 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
         p = Portfolio(*publisher("tables").put_all({name: (lambda df=df: df) for name, df in given.items()}).values())
     steps = [
         ("audit", lambda pub: refresh.portfolio_quality_audit(p, pub, as_of)),
-        ("metrics", lambda pub: refresh.core_metrics_refresh(p, pub)),
+        ("metrics", lambda pub: refresh.core_metrics_refresh(p, pub, exclude)),
         ("cohorts", lambda pub: refresh.cohort_retention_refresh(p, pub, as_of)),
         ("churn", lambda pub: refresh.churn_investigation_refresh(p, pub)),
-        ("findings", lambda pub: refresh.findings_brief(p, pub)),
-        ("dashboards/executive", lambda pub: dashboards.executive_dashboard_export(p, pub)),
+        ("findings", lambda pub: refresh.findings_brief(p, pub, city, site)),
+        ("dashboards/executive", lambda pub: dashboards.executive_dashboard_export(p, pub, exclude)),
         ("dashboards/retention", lambda pub: dashboards.retention_dashboard_export(p, pub, as_of)),
     ]
     records: dict[str, int] = {}

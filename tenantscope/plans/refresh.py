@@ -78,15 +78,18 @@ def portfolio_quality_audit(p: Portfolio, pub: Publisher, as_of: str = AS_OF) ->
     return pub.put("portfolio_quality_audit", lambda: summary)
 
 
-def core_metrics_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
-    """Publish the ten core metric datasets and return the executive summary row."""
+def core_metrics_refresh(p: Portfolio, pub: Publisher, exclude=metrics.DEFAULT_EXCLUDE) -> DataFrame:
+    """Publish the ten core metric datasets and return the executive summary row.
+
+    ``exclude`` names the properties that activation rates leave out.
+    """
     names = ("active_units", "occupancy_by_property", "mrr", "carr", "mrr_by_benefit",
              "activation_by_benefit", "activation_rate", "benefits_per_resident",
              "active_benefits_per_resident", "executive_summary")
-    return pub.put_all(metric_builders(p, names))["executive_summary"]
+    return pub.put_all(metric_builders(p, names, exclude))["executive_summary"]
 
 
-def metric_builders(p: Portfolio, names) -> dict[str, Callable[[], DataFrame]]:
+def metric_builders(p: Portfolio, names, exclude=metrics.DEFAULT_EXCLUDE) -> dict[str, Callable[[], DataFrame]]:
     """How to build each named core metric; all portfolio-wide ones are read from one row, computed once."""
     checkpoint_root(p.leases.sparkSession)
     lock, computed = Lock(), []
@@ -94,7 +97,7 @@ def metric_builders(p: Portfolio, names) -> dict[str, Callable[[], DataFrame]]:
     def figures() -> DataFrame:
         with lock:
             if not computed:
-                computed.append(metrics.core_figures(p).checkpoint())
+                computed.append(metrics.core_figures(p, exclude).checkpoint())
             return computed[0]
 
     return {name: (lambda name=name: figures().select(*metrics.CORE_DATASETS[name])) if name in metrics.CORE_DATASETS
@@ -124,5 +127,5 @@ def churn_investigation_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
     return out["churn_by_city"]
 
 
-def findings_brief(p: Portfolio, pub: Publisher) -> DataFrame:
-    return pub.put("findings_brief", lambda: findings.findings_brief(p))
+def findings_brief(p: Portfolio, pub: Publisher, city: str = findings.CITY, site: str = findings.SITE) -> DataFrame:
+    return pub.put("findings_brief", lambda: findings.findings_brief(p, city, site))

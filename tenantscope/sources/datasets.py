@@ -43,7 +43,20 @@ def publish(df: DataFrame, root: str, name: str, fmt: str = "parquet", run_id: s
 
 
 def read_dataset(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}")
+    """The dataset's present version.
+
+    Between the two renames of ``publish``, and after a stop there, the version last
+    replaced is read instead, so a published dataset is always found.
+    """
+    target = f"{root.rstrip('/')}/{name}"
+    fs, path, jvm = _fs(spark, target)
+    if not fs.exists(path):
+        history = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_history/{name}")
+        versions = list(fs.listStatus(history)) if fs.exists(history) else []
+        if versions:
+            target = max(versions, key=lambda version: version.getModificationTime()).getPath().toString()
+    return spark.read.format(fmt).load(target)
+
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -30,3 +30,11 @@ def test_csv_output_has_a_header(spark, data_root, tmp_path):
     expected = jobs.market_summary(spark, data_dir)
     assert back.columns == expected.columns
     assert back.count() == expected.count()
+
+
+def test_exclusions_from_the_command_line(spark, data_root, tmp_path):
+    data, rates = f"{data_root}/sf0.001", []
+    for exclude in ("P001,P002", "P017"):
+        assert main(["activation_rate", data, str(tmp_path / exclude), "--option", f"exclude={exclude}"]) == 0
+        rates.append(spark.read.parquet(f"{tmp_path}/{exclude}/activation_rate").first())
+    assert rates == [jobs.activation_rate(spark, data, exclude=ids).first() for ids in (["P001", "P002"], ["P017"])]

@@ -30,6 +30,17 @@ CASES = [
     (cohorts.cohort_retention, "cohort cohort_size retention_m1 retention_m3 retention_m6 retention_m9 retention_m12",
      [("2023-01", 5, 100.0, 100.0, 80.0, 60.0, 60.0)]),
 ]
+CASES += [
+    (metrics.occupancy_by_property, "city property_name property_id active_units total_units occupancy_pct",
+     [("Alexandria", "Name P002", "P002", 1, 100, 1.0), ("Arlington", "Name P001", "P001", 1, 100, 1.0), ("Arlington", "Name P017", "P017", 1, 100, 1.0)]),
+    (metrics.carr, "monthly_recurring_revenue committed_annual_recurring_revenue", [(27, 324)]),
+    (churn.churn_by_city, "city total_residents churned churn_rate_pct", [("Alexandria", 2, 1, 50.0), ("Arlington", 3, 1, 33.3)]),
+    (churn.market_churn_by_property, "property_id property_name property_manager_name total_residents churn_rate_pct avg_rent",
+     [("P002", "Name P002", "M1", 2, 50.0, 1600.0)]),
+    (churn.churn_by_manager, "property_manager_name properties_managed total_residents churn_rate_pct", [("M1", 3, 5, 40.0)]),
+    (churn.churn_lift_by_activation, "activation_group churn_rate_pct rest_churn_rate_pct relative_lift_pct",
+     [("Early Activator (0-7 days)", 0.0, 100.0, -100.0), ("Late Activator (8+ days)", 100.0, 0.0, None)]),
+]
 #: Rows with equal rates, or of free order, are compared sorted.
 UNORDERED = [
     (churn.churn_by_activation_status, "activation_status total_residents churned churn_rate_pct",
@@ -52,3 +63,34 @@ def test_columns_and_rows(p, analysis, columns, rows):
     result = analysis(p)
     assert result.columns == columns.split()
     assert sorted(tuple(r) for r in result.collect()) == rows
+
+
+def test_top_properties(p):
+    result = churn.churn_top_properties(p, min_residents=2, n=1)
+    assert result.columns == "property_id property_name city property_manager_name total_residents churned churn_rate_pct".split()
+    assert [tuple(r) for r in result.collect()] == [("P001", "Name P001", "Arlington", "M1", 2, 1, 50.0)]
+    assert [r.property_id for r in churn.churn_top_properties(p, min_residents=1).collect()] == ["P001", "P002", "P017"]
+    assert churn.churn_top_properties(p).collect() == []
+
+
+def test_null_counts(spark):
+    """Each table has one full row, and one whose every value is NULL but the first."""
+    p = portfolio(spark, [prop("P1"), ("P2", None, None, None, None, None, None)], [lease("R1"), ("R2", None, None, None, None, None)],
+                  [enr("E1", "R1"), ("E2", None, None, None, None, None, None)])
+    for analysis, name, columns in (
+            (quality.dq_nulls_properties, "properties", "property_id property_name city unit_count onboarding_date property_manager"),
+            (quality.dq_nulls_residents, "residents", "resident_id property_id lease_start_date lease_end_date rent_amount"),
+            (quality.dq_nulls_enrollments, "benefit_enrollments", "enrollment_id resident_id benefit_type enrollment_date monthly_fee")):
+        result = analysis(p)
+        assert result.columns == ["table_name", *(f"null_{c}" for c in columns.split())]
+        assert [tuple(r) for r in result.collect()] == [(name, 0, *[1] * (len(columns.split()) - 1))]
+
+
+@pytest.mark.parametrize("exclude", [(), "", "P017", "P001, P017", ["P001"], ["P001", "P002", "P017"]])
+def test_exclusions_agree(spark, exclude):
+    """Leases without a property never count for the activation rate."""
+    p = portfolio(spark, [prop("P001"), prop("P002"), prop("P017")], [lease("R1"), lease("R2", "P002"), lease("R3", "P017"), lease("R4", None)],
+                  [enr("E1", "R1", ac="2023-02-01"), enr("E2", "R1"), enr("E3", "R2", ac="2023-02-01"), enr("E4", "R3"), enr("E5", "R4"), enr("E6", "R4")])
+    rate = metrics.activation_rate(p, exclude).first().activation_rate_pct
+    assert metrics.executive_summary(p, exclude).first().activation_rate_pct == rate
+    assert rate == {(): 50.0, "": 50.0, "P017": 66.7, "P001, P017": 100.0}.get(exclude if isinstance(exclude, (str, tuple)) else None, 50.0 if len(exclude) == 1 else None)

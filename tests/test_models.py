@@ -6,6 +6,7 @@ import pytest
 from tenantscope.operators import models
 from tenantscope.sources.tables import load_portfolio
 from tests.oracle_support import duck
+from tests.portfolio_builder import enr, lease, prop, write_tables
 
 
 def _direct_cox(times, events, x):
@@ -100,3 +101,12 @@ def test_terms_without_information_are_left_out():
     rows = [(t, x, x, z, 5, 0 if z else 1 + x * (t < 4)) for t in range(1, 8) for x in (0, 1) for z in (0, 1)]
     beta = _cox_newton(rows, 3)
     assert np.isfinite(beta[0]) and np.isnan(beta[1]) and np.isnan(beta[2])
+
+
+def test_a_young_portfolio_has_no_scores_yet(spark, tmp_path):
+    rows = {"rental_properties": [prop("P001")], "resident_leases": [lease("R1", start="2024-12-01"), lease("R2", start="2024-12-01", out="2025-01-05")],
+            "benefit_enrollments": [enr("E1", "R1", en="2024-12-03")]}
+    scores, evaluation = models.churn_risk_scores(load_portfolio(spark, write_tables(spark, tmp_path / "young", **rows)))
+    assert [tuple(r) for r in scores.collect()] == [("R1", None)] and [r.value for r in evaluation.collect()] == [None, None]
+    empty = load_portfolio(spark, write_tables(spark, tmp_path / "empty", **dict.fromkeys(rows, [])))
+    assert models.churn_risk_scores(empty)[0].collect() == []

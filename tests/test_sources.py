@@ -69,3 +69,12 @@ def test_report_export_formats(spark, data_root, tmp_path, fmt):
     p = load_portfolio(spark, f"{data_root}/sf0.001")
     report = export_reports({"mrr_by_benefit": metrics.mrr_by_benefit(p)}, str(tmp_path), fmt)
     assert report.first().row_count == metrics.mrr_by_benefit(p).count()
+
+
+def test_a_dataset_is_found_between_two_versions(spark, tmp_path):
+    """A stop after the old version was moved away, and before the new one came, leaves the old one readable."""
+    root = str(tmp_path)
+    for n in (1, 2, 3):
+        publish(spark.range(n), root, "numbers")
+    (tmp_path / "numbers").rename(tmp_path / "arriving")
+    assert read_dataset(spark, root, "numbers").count() == 2
