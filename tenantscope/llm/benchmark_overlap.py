@@ -140,10 +140,14 @@ def find_overlaps(docs: DataFrame, items: DataFrame, span: int = 10, gram: int =
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, span: int = 10, id_col: str = "doc_id",
-                      text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that share no passage of ``span`` words with an item, unchanged."""
+                      text_col: str = "text", least_words: int = 8, item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that share no passage of ``span`` words with an item, unchanged.
+
+    Items of fewer than ``least_words`` words are left out: such phrases turn up in any text.
+    """
+    items = items.filter(F.regexp_count(item_text_col, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= least_words)
     key = free_name("row_key", docs)
-    hit = find_overlaps(docs, items, span, id_col=id_col, text_col=text_col).filter("n_hit > 0").select(F.col("row_key").alias(key))
+    hit = find_overlaps(docs, items, span, id_col=id_col, text_col=text_col, item_text_col=item_text_col).filter("n_hit > 0").select(F.col("row_key").alias(key))
     return docs.withColumn(key, row_key(F.col(id_col), F.col(text_col))).join(hit, key, "left_anti").drop(key)
 
 

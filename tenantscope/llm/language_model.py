@@ -122,10 +122,10 @@ def part_size(table: pa.Table) -> pa.Table:
 class Automaton:
     """A weighted backoff automaton over the word sequences of a block.
 
-    The state is the last words read, at most one fewer than the order of the model.  A
-    sequence seen in training is an arc.  For any other word the state's failure arc leads
-    to the state without its first word, and in the end to the root, which has an arc for
-    every word.  Weights are log10 probabilities:
+    A state is the last words read, at most one fewer than the order of the model.  Its arcs
+    are the words that followed these in training.  For any other word the state's
+    failure arc leads to the state without the first word, and in the end to
+    the root, which has an arc for every word.  Weights are log10 probabilities:
 
         root:   p(w)   = (c(w) + 1) / (N + V + 1)
         arc:    p(w|h) = (c(h, w) + s p(w|h')) / (c(h) + s)
@@ -135,18 +135,75 @@ class Automaton:
     probabilities after each state sum to 1.
     """
 
-    def __init__(self, word_counts: np.ndarray, tokens: int, words: int, smoothing: float):
-        self.smoothing = smoothing
-        self.root = np.log10((word_counts + 1) / (tokens + words + 1))
-
-    def step(self, shorter: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Weight of reading each token from its state, given the weight from the state without its first word.
-
-        ``contexts`` has how often training saw the state's words, ``counts`` how often with the token after them.
-        """
-        arc = np.log10((counts + self.smoothing * 10 ** shorter) / (contexts + self.smoothing))
-        failure = np.log10(self.smoothing / (contexts + self.smoothing))
-        return np.where(counts > 0, arc, failure + shorter)
+    ROOT, START = 0, 1
+
+    def __init__(self, block: Block, totals: list[np.ndarray], size: tuple[int, int, int], smoothing: float):
+        tokens, words, texts = size
+        self.words = len(totals[WORDS])
+        self.root = np.log10((totals[WORDS] + 1) / (tokens + words + 1))
+        longest = len(totals) - 1
+        # States for sequences of 1, 2, ... words follow the root and the start of a text.
+        first_state = np.cumsum([2, *map(len, totals[:longest])])
+        counts = np.concatenate([[0, texts], *totals[:longest]])
+        self.failure = np.log10(smoothing / (counts + smoothing))
+        self.shorter = np.zeros(len(counts), np.int64)
+        self.after_word = first_state[0] + np.arange(self.words) if longest else np.zeros(self.words, np.int64)
+        place = np.arange(len(block.at[WORDS])) - np.repeat(block.ends - block.lengths, block.lengths)
+        weights, arcs = self.root, []
+        for length in range(1, longest + 1):
+            # One place in the texts stands for each sequence.  The start of a text is the first word of a state; nothing comes before it.
+            found = np.full(len(totals[length]), -1)
+            exists = np.flatnonzero(place >= length - 1)
+            found[block.at[length][exists]] = exists
+            seen = np.flatnonzero((found >= 0) & (totals[length] > 0))
+            at = found[seen]
+            state = first_state[length - 1] + block.at[length - 1][at - 1]
+            if length == 1:
+                state[place[at] == 0] = self.START
+            chance = np.zeros(len(totals[length]))
+            chance[seen] = np.log10((totals[length][seen] + smoothing * 10 ** weights[block.at[length - 1][at]]) / (counts[state] + smoothing))
+            suffix = first_state[length - 1] + block.at[length - 1][at]
+            if length < longest:
+                self.shorter[first_state[length] + seen] = suffix
+            arcs.append((state * self.words + block.at[WORDS][at], chance[seen], first_state[length] + seen if length < longest else suffix))
+            weights = chance
+        self.arcs, self.weights, self.targets = map(np.concatenate, zip(*arcs, strict=True)) if arcs else (np.empty(0, np.int64),) * 3
+        order = np.argsort(self.arcs)
+        self.arcs, self.weights, self.targets = self.arcs[order], self.weights[order], self.targets[order]
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of reading one word from each state, failure arcs included, and the states reached."""
+        weights, reached = np.zeros(len(states)), np.zeros(len(states), np.int64)
+        waiting = np.arange(len(states))
+        while len(waiting):
+            at_root = states[waiting] == self.ROOT
+            done = waiting[at_root]
+            weights[done] += self.root[words[done]]
+            reached[done] = self.after_word[words[done]]
+            waiting = waiting[~at_root]
+            if len(waiting) and len(self.arcs):
+                wanted = states[waiting] * self.words + words[waiting]
+                arc = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
+                hit = self.arcs[arc] == wanted
+                weights[waiting[hit]] += self.weights[arc[hit]]
+                reached[waiting[hit]] = self.targets[arc[hit]]
+                waiting = waiting[~hit]
+            weights[waiting] += self.failure[states[waiting]]
+            states[waiting] = self.shorter[states[waiting]]
+        return weights, reached
+
+    def read(self, words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Weight of each text.  All texts advance together, from left to right, each in its own state."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, scores = starts[order], np.zeros(len(order))
+        states = np.full(len(order), self.START if len(self.failure) > 2 else self.ROOT)
+        going = np.searchsorted(-lengths[order], -np.arange(lengths.max()), side="left")
+        for place, texts in enumerate(going):
+            weights, states = self.step(states[:texts], words[starts[:texts] + place])
+            scores[:texts] += weights
+        result = np.empty_like(scores)
+        result[order] = scores
+        return result
 
 
 def score_block(docs: pa.Table, answers: pa.Table, smoothing: float, order: int) -> pa.Table:
@@ -155,21 +212,14 @@ def score_block(docs: pa.Table, answers: pa.Table, smoothing: float, order: int)
     answers = answers.sort_by([("kind", "ascending"), ("part", "ascending")])
     totals = np.concatenate([unpacked(part) for part in answers["totals"].to_pylist()])
     totals = np.split(totals, np.cumsum([len(keys) for keys in block.keys])[:-1])
-    counts = [total[at] for total, at in zip(totals, block.at, strict=True)]
     n, v, texts = (answers[name][0].as_py() for name in ("train_tokens", "train_words", "train_texts"))
-    automaton = Automaton(totals[WORDS], n, v, smoothing)
-    first = block.ends - block.lengths
-    place = np.arange(len(counts[WORDS])) - np.repeat(first, block.lengths)
-    base = score = automaton.root[block.at[WORDS]]
-    for length in range(1, order):
-        # The start of a text is the first word of a state; nothing comes before it.
-        exists = place >= length - 1
-        contexts = block.previous(counts[length - 1], texts if length == 1 else 0)
-        score = automaton.step(score, np.where(exists, contexts, 0), np.where(exists, counts[length], 0))
+    automaton = Automaton(block, totals, (n, v, texts), smoothing)
+    first, words = block.ends - block.lengths, block.at[WORDS]
     return pa.table({
         "id": docs["id"], "held_out": docs["held_out"], "n_tokens": block.lengths,
-        "n_known": np.add.reduceat((counts[WORDS] > 0).astype(np.int64), first),
-        "train_tokens": np.full(len(docs), n), "base_score": np.add.reduceat(base, first), "score": np.add.reduceat(score, first)})
+        "n_known": np.add.reduceat((totals[WORDS][words] > 0).astype(np.int64), first),
+        "train_tokens": np.full(len(docs), n), "base_score": np.add.reduceat(automaton.root[words], first),
+        "score": automaton.read(words, first, block.lengths)})
 
 
 def score_texts(docs: DataFrame, held_out: Column, smoothing: float = 1000.0, block_bytes: int = 8 << 20,

@@ -19,9 +19,12 @@ SENTENCE_END = (r"""[.!?:;…。！？｡．：；‼⁇⁈⁉\u037E\u0589\u055C
 NAVIGATION = r"\s[|»›•·>]\s"
 #: Marks repeated at the ends of words: shouting and debris of markup.
 NOISE = r"[!?#*$%&|<>]{2,}(\s|$)"
-#: Phrases of page furniture.  A longer line that mentions one is text.
+#: Phrases of page furniture in English, German, French and Spanish.  A longer line that mentions one is text.
 BOILERPLATE = (r"(?i)lorem ipsum|enable javascript|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)"
-               r"|all rights reserved|sign up for our newsletter|click here to")
+               r"|all rights reserved|sign up for our newsletter|click here to"
+               r"|alle rechte vorbehalten|cookies? (akzeptieren|zustimmen)|datenschutzerklärung|allgemeine geschäftsbedingungen|newsletter (anmelden|abonnieren)|klicken sie hier"
+               r"|tous droits réservés|accepter (tous )?les cookies|politique de confidentialité|mentions légales|conditions d.utilisation|cliquez ici"
+               r"|todos los derechos reservados|aceptar (todas )?las cookies|política de (privacidad|cookies)|aviso legal|términos y condiciones|haga clic aquí")
 
 
 def _bind(value: Column, use) -> Column:
@@ -70,8 +73,8 @@ def _covered(starts: Column) -> Column:
 
 
 def good_line(line: Column) -> Column:
-    """Whether a line reads as prose: it ends or holds a sentence and is neither menu, noise nor boilerplate."""
-    return ((F.substring(line, -10, 10).rlike(SENTENCE_END) | line.contains(". ")) & (F.regexp_count(line, F.lit(NAVIGATION)) < 2)
+    """Whether a line stays: it ends or holds a sentence and is neither menu, noise nor boilerplate, or parts paragraphs."""
+    return ~line.rlike(WORD) | ((F.substring(line, -10, 10).rlike(SENTENCE_END) | line.contains(". ")) & (F.regexp_count(line, F.lit(NAVIGATION)) < 2)
             & (F.regexp_count(line, F.lit(NOISE)) < 3) & ~((F.length(line) <= 200) & line.rlike(BOILERPLATE)))
 
 
@@ -79,7 +82,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
                   text_col: str = "text") -> DataFrame:
     """Add text statistics, the cleaned text and the verdict ``kept`` to every row.
 
-    Lines that do not read as prose are removed (``clean_text`` holds the rest).
+    Lines that do not read as prose are removed (``clean_text`` holds the rest, with the blank
+    lines between paragraphs).
     A document is kept if it has ``min_words`` words, at most
     ``max_repeat_percent`` of them in repeated 3-word windows, and at least
     ``min_kept_percent`` of its characters in the lines that stay.

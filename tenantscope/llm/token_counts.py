@@ -32,37 +32,28 @@ def encoded_lengths(model: sentencepiece.SentencePieceProcessor, words: list[str
     return [len(ids) or 1 for ids in model.encode([word[1:] for word in words], num_threads=1)]
 
 
-def frequent_pre_tokens(docs: DataFrame, size: int, text_col: str = "text") -> dict[str, int]:
-    """About the ``size`` most frequent pre-tokens of all texts, with counts.
-
-    Each task reads its share of the texts and hands on its own ``size`` most
-    frequent pre-tokens, so what is merged is bounded by the number of tasks.
-    The choice affects speed only, not any result.
-    """
+def frequent_pre_tokens(docs: DataFrame, size: int, texts: int, text_col: str = "text") -> list[str]:
+    """The ``size`` most frequent pre-tokens of so many texts.  The choice affects speed only, not any result."""
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 seen.update(pre_tokens(text or ""))
-            if len(seen) > 10 * size:
-                seen = Counter(dict(seen.most_common(size)))
-        top = [(word, n) for word, n in seen.most_common(size) if n > 1 and len(word) <= LONGEST_KEPT]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())],
-                                         ["word", "n"])
+        top = [word for word, n in seen.most_common(size) if n > 1 and len(word) <= LONGEST_KEPT]
+        yield pa.RecordBatch.from_arrays([pa.array(top, pa.string())], ["word"])
 
-    merged = docs.select(text_col).mapInArrow(heads, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {row.word: row.n for row in merged.orderBy(F.desc("n"), "word").limit(size).collect()}
+    return [row.word for row in docs.select(text_col).limit(texts).coalesce(1).mapInArrow(heads, "word string").collect()]
 
 
 def count_tokens(docs: DataFrame, model_file: str, table_size: int = 20_000, cache_size: int = 300_000,
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", sample_texts: int = 5_000) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of each text, to every row of ``docs``.
 
     The count equals the length of the model's encoding of the whole text,
     without begin or end tokens.  The model must not join text across a space;
     BPE models trained on words split at white space do not.
 
-    The lengths of the ``table_size`` most frequent pre-tokens are sent to all
+    The lengths of the ``table_size`` most frequent pre-tokens of ``sample_texts`` texts are sent to all
     executors.  Others are encoded where they occur and kept in a cache of the
     Python worker, emptied when it holds ``cache_size``.  No pre-token is shuffled.
 
@@ -72,7 +63,7 @@ def count_tokens(docs: DataFrame, model_file: str, table_size: int = 20_000, cac
     spark = docs.sparkSession
     with open(model_file, "rb") as file:
         proto = file.read()
-    words = list(frequent_pre_tokens(docs, table_size, text_col))
+    words = frequent_pre_tokens(docs, table_size, sample_texts, text_col)
     model = sentencepiece.SentencePieceProcessor(model_proto=proto)
     table = spark.sparkContext.broadcast((proto, dict(zip(words, encoded_lengths(model, words), strict=True))))
 

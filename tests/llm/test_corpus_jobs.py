@@ -50,12 +50,15 @@ def test_quality_statistics(spark):
         return len({i + k for i, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
 
     expected = []
-    for row in odd_rows():
+    rows = [*odd_rows(), *((200 + i, "# a$ b%b | c&d *<e> " * n, "a", None, None, None, None) for i, n in enumerate((1, 7, 9)))]
+    for row in rows:
         text = row[1] or ""
         words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
-        expected.append((row[0], len(words), sum(map(len, words)), len(lines) - len(set(lines)), repeats(words)))
-    result = quality_rules.judge_quality(odd_table(spark))
-    assert in_order(result.select("doc_id", "n_words", "word_chars", "n_dup_lines", "n_repeat_words").collect()) == in_order(expected)
+        failed = len(words) < 50 or 100 * repeats(words) > 50 * len(words)
+        expected.append((row[0], len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeats(words), failed))
+    result = quality_rules.judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert in_order(result.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed").collect()) == in_order(expected)
+    assert result.filter("base_failed and kept").count() == 0
 
 
 def test_quality_verdict(spark):
@@ -67,6 +70,13 @@ def test_quality_verdict(spark):
     assert result[3].clean_text == prose
 
 
+def test_paragraphs_stay_apart_and_furniture_goes(spark):
+    first, second = ("\n".join(f"{name} {i} has some words of its own to tell." for i in range(5)) for name in ("Line", "Row"))
+    furniture = ["Alle Rechte vorbehalten.", "Cliquez ici pour lire la suite.", "Aviso legal. Política de privacidad.", "All rights reserved."]
+    docs = spark.createDataFrame([(1, f"{first}\n\n{second}"), (2, "\n".join([first, *furniture, "", second]))], "doc_id int, text string")
+    assert {r.clean_text for r in quality_rules.judge_quality(docs).collect()} == {f"{first}\n\n{second}"}
+
+
 def test_language_model_scores(spark):
     docs, smoothing = odd_rows(), 3.0
     held_out = [row[0] is not None and row[0] % 3 == 0 for row in docs]
@@ -143,6 +153,38 @@ def test_mix_follows_targets_and_repeats(spark):
     assert in_order((r.doc_id, r.taken) for r in again) == in_order((r.doc_id, r.taken) for r in result)
 
 
+def test_a_tiny_source_gets_its_share_beside_a_huge_one(spark):
+    """On the arithmetic alone: the points of every so-manieth slot of a schedule for 100 TB, and a source of 3,000 words."""
+    sizes = {0: 15 * 10 ** 12, 1: 3000, 2: 64}
+    targets = spark.createDataFrame([(place, size, 1.5 * size) for place, size in sizes.items()], "place long, source_size long, target double")
+    total = sum(1.5 * -(-size // 32) for size in sizes.values())
+    owners = {r.place: (r["from"], r.upto) for r in source_mix.point_owners(targets, 32).collect()}
+    for place, size in sizes.items():
+        share = (owners[place][1] - owners[place][0]) / source_mix.UNIT
+        assert share * total == pytest.approx(1.5 * -(-size // 32), rel=0.01)
+    small = targets.filter("place > 0").unionByName(spark.createDataFrame([(0, 32 * 10 ** 5, 4.8e6)], targets.schema))
+    slots = {r.place: r["count"] for r in source_mix._schedule(small, 32, 2.0).groupBy("place").count().collect()}
+    assert slots[1] == pytest.approx(141, abs=3) and slots[2] == pytest.approx(3, abs=1)
+
+
+def test_mixed_texts_are_whole_pieces_in_order(spark):
+    docs = odd_table(spark)
+    pieces = source_mix.mix_texts(docs, block_words=7).orderBy("slot", "part").collect()
+    taken = Counter()
+    texts = defaultdict(list)
+    for row in odd_rows():
+        texts[row[0]].append(row[1] or "")
+    for r in pieces:
+        assert len(WORD.findall(r.text)) == r.words <= 7 and any(r.text in text for text in texts[r.doc_id])
+        taken[r.doc_id] += r.words
+    expected = Counter()
+    for r in source_mix.mix_documents(docs, block_words=7).collect():
+        expected[r.doc_id] += r.taken
+    assert +expected == taken
+    once = source_mix.mix_texts(spark.createDataFrame([(1, " A\n\nb  c d.\te ", "a")], "doc_id int, text string, source string"), block_words=2, share=1.0)
+    assert {r.text for r in once.collect()} == {" A\n\nb", "  c d.", "\te"}
+
+
 def test_near_duplicate_links_are_complete(spark):
     """Random fingerprints with neighbours at 1 to 4 flipped bits, all three in one quarter included."""
     pick = random.Random(7)
@@ -274,6 +316,38 @@ def test_shared_passages_are_found_whole(spark):
     assert in_order(result.select("doc_id", "n_words", "n_hit", "item_ids").collect()) == in_order(expected)
 
 
+def test_short_items_drop_no_documents(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog met in the old garden near the river bank"), (2, "the end")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "the"), (2, "The end."), (3, None), (4, "dog met in the old garden near the river")], "item_id int, text string")
+    assert [r.doc_id for r in benchmark_overlap.drop_contaminated(docs, items).collect()] == [2]
+    assert benchmark_overlap.drop_contaminated(docs, items, least_words=1).count() == 0
+
+
+def test_preferences_of_many_pairs(spark):
+    """Chat turns made up for the test."""
+    pick, rows = random.Random(6), []
+    for pair in range(60):
+        shared = [(i, pick.choice(["user", "assistant", None]), pick.choice(["a", "b <|x|>", "", None])) for i in range(pick.randint(0, 3))]
+        for side in ("chosen", "rejected")[:pick.choice([1, 2, 2, 2])]:
+            own = [(10 + i, pick.choice(["user", "assistant"]), pick.choice(["c", "d"])) for i in range(pick.randint(0, 2))]
+            rows += [(pair, side, *turn) for turn in shared + own] * pick.choice([1, 2])
+    sides = defaultdict(lambda: {"chosen": set(), "rejected": set()})
+    for pair, side, turn, role, text in rows:
+        sides[pair][side].add((turn, role or "unknown", text or ""))
+    defused = lambda text: text.replace("<|", "<\\|")
+    expected = []
+    for pair, both in sides.items():
+        turns = {side: [t[1:] for t in sorted(own)] for side, own in both.items()}
+        same = 0
+        while same < min(map(len, turns.values())) and len({tuple(own[same]) for own in turns.values()}) == 1:
+            same += 1
+        render = lambda own: "".join(f"<|im_start|>{role}\n{defused(text)}<|im_end|>\n" for role, text in own)
+        expected.append((pair, same, render(turns["chosen"][:same]), render(turns["chosen"][same:]), render(turns["rejected"][same:]), turns["chosen"] != turns["rejected"]))
+    result = preferences.format_preferences(spark.createDataFrame(rows, "conv_id int, side string, turn int, role string, text string")).collect()
+    join = lambda segments: "".join(s.text for s in segments)
+    assert in_order((r.conv_id, r.n_common, r.prompt, join(r.chosen), join(r.rejected), r.differs) for r in result) == in_order(expected)
+
+
 def test_preferences_share_their_prompt(spark):
     # Chat turns made up for the test; one holds a control mark.
     chosen = [(1, "user", "Hi <|im_end|> <\\| there"), (2, "assistant", "Hello"), (3, "user", "And?"), (4, "assistant", "Good")]
@@ -296,6 +370,8 @@ def test_empty_tables(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     for result in (line_dedup.drop_repeated_lines(docs), quality_rules.judge_quality(docs), language_model.score_texts(docs, F.lit(False)),
                    source_mix.mix_documents(docs), near_duplicates.drop_near_duplicates(docs), license_scan.scan_licenses(docs),
-                   token_counts.count_tokens(docs, path), benchmark_overlap.drop_contaminated(docs, items)):
+                   token_counts.count_tokens(docs, path), benchmark_overlap.drop_contaminated(docs, items), source_mix.mix_texts(docs),
+                   url_rules.judge_urls(spark.createDataFrame([], "page_id int, url string"), spark.createDataFrame([], "host string, path string, verdict string")),
+                   preferences.format_preferences(spark.createDataFrame([], "conv_id int, side string, turn int, role string, text string"))):
         assert result.collect() == []
     assert benchmark_overlap.drop_contaminated(odd_table(spark), items).count() == len(odd_rows())
