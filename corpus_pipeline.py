@@ -13,7 +13,7 @@ from tenantscope.llm.benchmark_overlap import drop_contaminated
 from tenantscope.llm.line_dedup import drop_repeated_lines
 from tenantscope.llm.near_duplicates import drop_near_duplicates
 from tenantscope.llm.quality_rules import judge_quality
-from tenantscope.llm.source_mix import mix_documents
+from tenantscope.llm.source_mix import mix_texts
 from tenantscope.session import scratch_folder
 
 
@@ -39,13 +39,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that share no passage of ten words with a benchmark item."""
+    """Documents that share no passage of ten words with a benchmark item of eight words or more."""
     return drop_contaminated(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), span=10)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the training mix reads, with the words it takes of each and their order in it."""
-    return mix_documents(docs).filter("taken > 0")
+    """The training mix, in the order in which it is read: pieces of text of 512 words at most, with their document and source."""
+    return mix_texts(docs, block_words=512).orderBy("slot", "part")
 
 
 STAGES = [("quality rules", clean_by_quality), ("line dedup", drop_shared_lines), ("near-duplicates", keep_one_of_each_group),
