@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 import sentencepiece
@@ -18,6 +17,8 @@ SPACE = "▁"
 PRE_TOKENS = re.compile(" +[^ ]*").findall
 #: Longer pre-tokens hardly recur, so no cache keeps them.
 LONGEST_KEPT = 40
+#: Of each text in the sample that the table of frequent pre-tokens is chosen from.
+SAMPLED_CHARACTERS = 4000
 
 _models: dict[bytes, tuple[sentencepiece.SentencePieceProcessor, dict[str, int]]] = {}
 
@@ -33,16 +34,13 @@ def encoded_lengths(model: sentencepiece.SentencePieceProcessor, words: list[str
 
 
 def frequent_pre_tokens(docs: DataFrame, size: int, texts: int, text_col: str = "text") -> list[str]:
-    """The ``size`` most frequent pre-tokens of so many texts.  The choice affects speed only, not any result."""
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(pre_tokens(text or ""))
-        top = [word for word, n in seen.most_common(size) if n > 1 and len(word) <= LONGEST_KEPT]
-        yield pa.RecordBatch.from_arrays([pa.array(top, pa.string())], ["word"])
-
-    return [row.word for row in docs.select(text_col).limit(texts).coalesce(1).mapInArrow(heads, "word string").collect()]
+    """The ``size`` most frequent pre-tokens in the beginnings of so many texts.
+
+    The sample is bounded, so it comes to the driver.  The choice affects speed only, not any result.
+    """
+    sample = docs.select(F.substring(text_col, 1, SAMPLED_CHARACTERS).alias("text")).limit(texts).collect()
+    seen = Counter(word for row in sample for word in pre_tokens(row.text or ""))
+    return [word for word, n in seen.most_common(size) if n > 1 and len(word) <= LONGEST_KEPT]
 
 
 def count_tokens(docs: DataFrame, model_file: str, table_size: int = 20_000, cache_size: int = 300_000,
