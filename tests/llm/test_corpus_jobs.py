@@ -154,7 +154,7 @@ def test_mix_follows_targets_and_repeats(spark):
 
 
 def test_a_tiny_source_gets_its_share_beside_a_huge_one(spark):
-    """On the arithmetic alone: the points of every so-manieth slot of a schedule for 100 TB, and a source of 3,000 words."""
+    """On the arithmetic alone: shares of a source of 3,000 words in a mix of 100 TB, then the slots of a smaller mix."""
     sizes = {0: 15 * 10 ** 12, 1: 3000, 2: 64}
     targets = spark.createDataFrame([(place, size, 1.5 * size) for place, size in sizes.items()], "place long, source_size long, target double")
     total = sum(1.5 * -(-size // 32) for size in sizes.values())
