@@ -24,6 +24,7 @@ from tenantscope.operators import (
     evidence,
     findings,
     forecast,
+    headlines,
     lease_history as history,
     lease_merge,
     metrics,
@@ -380,6 +381,10 @@ def churn_gap_drivers(spark, data_dir) -> DataFrame:
     return churn.churn_gap_drivers(_p(spark, data_dir))
 
 
+def headline_trend(spark, data_dir, **options) -> DataFrame:
+    return headlines.headline_trend(_p(spark, data_dir), **options)
+
+
 def benefit_end_causes(spark, data_dir, **options) -> DataFrame:
     return benefit_ends.benefit_end_causes(_p(spark, data_dir), **options)
 def early_activation_effect(spark, data_dir, **options) -> DataFrame:

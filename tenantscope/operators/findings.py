@@ -3,34 +3,29 @@ that gathers the figures quoted in the written analysis."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import ratio, round_half_away
-from tenantscope.operators.churn import churn_by_activation_speed, churn_lift_by_city, EARLY_LABEL, LATE_LABEL
 from tenantscope.operators.facts import attach_row, lease_property_pairs, with_totals
+from tenantscope.operators.headlines import BRIEF_FIGURES, CITY, SITE, headline_figures
 from tenantscope.operators.metrics import DEFAULT_EXCLUDE, executive_summary
-from tenantscope.operators.quality import dq_activation_gap
-from tenantscope.session import checkpoint_root
 from tenantscope.sources.tables import Portfolio
 
 
-def retention_impact(p: Portfolio, exclude=DEFAULT_EXCLUDE, pairs: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
+def retention_impact(p: Portfolio, exclude=DEFAULT_EXCLUDE) -> DataFrame:
     """Residents and CARR kept if each city's churn fell to the rate of the rest.
 
     x = max(0, own rate - rest rate) * residents; CARR kept is x times CARR per
-    active unit, both taken from the executive summary.  Counts per city and the
-    summary may be given if they are there already.
+    active unit, both taken from the executive summary.
     """
-    pairs = pairs or lease_property_pairs(p.leases, p.properties, ["city"])
+    pairs = lease_property_pairs(p.leases, p.properties, ["city"])
     counts = with_totals(pairs.select("city", F.col("churned").alias("c"), F.col("pairs").alias("n")),
                          _C=F.sum("c"), _N=F.sum("n"))
     rest = ratio(F.col("_C") - F.col("c"), F.col("_N") - F.col("n"))
     x = F.when(rest.isNotNull(),
                F.greatest(F.lit(0.0), ratio(F.col("c"), F.col("n")) - rest) * F.col("n"))
-    summary = (summary or executive_summary(p, exclude)).select("carr", "active_units")
+    summary = executive_summary(p, exclude).select("carr", "active_units")
     j = attach_row(counts.withColumn("_x", x), summary)
     carr_kept = F.when(F.col("active_units") != 0, F.col("_x") * F.col("carr") / F.col("active_units"))
     return j.select(
@@ -57,42 +52,6 @@ select city, round(x, 0) as residents_retained,
 from x, m, a order by residents_retained desc
 """
 
-#: The market and the site that the brief is about.
-CITY, SITE = "Alexandria", "P017"
-FIGURES = ("alexandria_churn_pct", "rest_churn_pct", "alexandria_lift_pct", "residents_retained",
-           "carr_preserved", "early_churn_pct", "late_churn_pct", "p017_null_activation_pct",
-           "portfolio_null_activation_pct")
-
-
-def findings_brief(p: Portfolio, city: str = CITY, site: str = SITE, summary: DataFrame | None = None) -> DataFrame:
-    """Nine headline figures, each a double (NULL when its source row is absent).
-
-    Counts per city are computed once for all figures; so is the executive ``summary``, if it is given.
-    """
-    checkpoint_root(p.leases.sparkSession)
-    pairs = lease_property_pairs(p.leases, p.properties, ["city"]).checkpoint()
-    def pick(df, key_col, key, cols_as):
-        """The named columns of one row of ``df`` as (figure, value) rows, one pass over ``df``."""
-        figures = F.explode(F.array(*[F.struct(F.lit(name).alias("figure"), F.col(c).cast("double").alias("value"))
-                                      for c, name in cols_as]))
-        return [df.where(F.col(key_col) == F.lit(key)).select(figures.alias("f")).select("f.*")]
-    speed = churn_by_activation_speed(p)
-    speed_wide = speed.groupBy().agg(
-        F.max(F.when(F.col("activation_group") == EARLY_LABEL, F.col("churn_rate_pct"))).alias("early"),
-        F.max(F.when(F.col("activation_group") == LATE_LABEL, F.col("churn_rate_pct"))).alias("late"),
-    ).withColumn("_k", F.lit(1))
-    parts = (
-        pick(churn_lift_by_city(p, pairs), "city", city, [("churn_rate_pct", "alexandria_churn_pct"),
-                                                   ("rest_churn_rate_pct", "rest_churn_pct"),
-                                                   ("relative_lift_pct", "alexandria_lift_pct")])
-        + pick(retention_impact(p, pairs=pairs, summary=summary), "city", city, [("residents_retained", "residents_retained"),
-                                                   ("carr_preserved", "carr_preserved")])
-        + pick(speed_wide, "_k", 1, [("early", "early_churn_pct"), ("late", "late_churn_pct")])
-        + pick(dq_activation_gap(p), "property_id", site,
-               [("null_activation_pct", "p017_null_activation_pct"),
-                ("portfolio_null_activation_pct", "portfolio_null_activation_pct")])
-    )
-    found = reduce(DataFrame.unionByName, parts).groupBy("figure").agg(F.first("value").alias("value"))
-    names = p.leases.sparkSession.createDataFrame([(f, i) for i, f in enumerate(FIGURES)],
-                                                  "figure string, _pos int")
-    return (names.join(found, "figure", "left").orderBy("_pos").select("figure", "value"))
+def findings_brief(p: Portfolio, city: str = CITY, site: str = SITE) -> DataFrame:
+    """Nine headline figures about ``city`` and ``site``, each a double (NULL when its source row is absent)."""
+    return headline_figures(p, BRIEF_FIGURES, city, site)

@@ -3,22 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tenantscope.operators.findings import findings_brief
-from tenantscope.operators.metrics import executive_summary
-from tenantscope.session import checkpoint_root
+from tenantscope.operators.headlines import headline_figures
 from tenantscope.sources.tables import Portfolio
 
 
-def headline_figures(p: Portfolio) -> DataFrame:
-    """The executive summary's and the findings brief's figures, one per row, as doubles."""
-    checkpoint_root(p.leases.sparkSession)
-    summary = executive_summary(p).checkpoint()
-    rows = F.array(*[F.struct(F.lit(name).alias("figure"), F.col(name).cast("double").alias("value")) for name in summary.columns])
-    return summary.select(F.inline(rows)).unionByName(findings_brief(p, summary=summary))
-
-
 def compare_headline_figures(raw: Portfolio, trusted: Portfolio) -> DataFrame:
     """``raw_value`` and ``trusted_value`` of every headline figure."""
     return (headline_figures(raw).withColumnRenamed("value", "raw_value")
