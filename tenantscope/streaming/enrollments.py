@@ -14,6 +14,8 @@ finalise and drop each week once rows are far enough past it.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -230,13 +232,15 @@ def future_rows(query: StreamingQuery) -> int:
 
 def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, quarantine_dir: str,
                         checkpoint_dir: str, max_files_per_trigger: int | None = None,
-                        until_done: bool = True):
+                        until_done: bool = True, compact_every: int = 100):
     """Merge streaming lease rows into a table keyed by resident_id.
 
     The latest row per resident in table order (arrival, file, row) wins.  Each batch
     adds only the residents it changed, to ``output_dir/batch_id=n``; a rerun of a batch
-    replaces its own folder.  ``read_merged_leases`` gives the table as it stands.  Rows
-    without a resident_id go to a quarantine file sink.  Returns both queries.
+    replaces its own folder.  ``read_merged_leases`` gives the table as it stands.  Every
+    ``compact_every`` batches the earlier ones are merged into one, so that a long-lived
+    stream stays quick to read.  Rows without a resident_id go to a quarantine file sink.
+    Returns both queries.
     """
     leases = read_table_stream(spark, data_dir, LEASES, LEASES_SCHEMA, max_files_per_trigger)
     ordered = leases.select(*LEASE_COLUMNS, table_order().alias("_pos"))
@@ -245,6 +249,8 @@ def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, qua
              .select("resident_id", *[F.col(f"_r.{c}").alias(c) for c in LEASE_COLUMNS[1:]]))
 
     def add_changes(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            compact_merged_leases(batch.sparkSession, output_dir, batch_id)
         batch.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
     writer = (keyed.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint_dir}/lease_upsert")
@@ -260,10 +266,36 @@ def lease_upsert_stream(spark: SparkSession, data_dir: str, output_dir: str, qua
     return merge, _run(writer.start(), until_done)
 
 
+def compact_merged_leases(spark: SparkSession, output_dir: str, before: int | None = None) -> None:
+    """Merge the batches earlier than ``before`` into one table that readers start from.
+
+    By default all but the latest batch, which a running stream may still be writing, are
+    merged.  The merged table appears whole or not at all, so the job may be stopped and
+    repeated at any time.  It deletes nothing: batches up to the one in the name of the newest
+    folder in ``_compacted`` are no longer read, and may be archived.
+    """
+    before = before if before is not None else _latest_batch_before(spark, output_dir, sys.maxsize)
+    last = None if before is None else _latest_batch_before(spark, output_dir, before)
+    merged = f"{output_dir}/_compacted"
+    if last is not None and not exists(spark, f"{merged}/batch_id={last}"):
+        publish(_merged_leases(spark, output_dir, last), merged, f"batch_id={last}")
+
+
 def read_merged_leases(spark: SparkSession, output_dir: str) -> DataFrame:
     """The lease table that ``lease_upsert_stream`` keeps: each resident's row from the last batch that changed it."""
     if not exists(spark, output_dir):
         return spark.createDataFrame([], LEASES_SCHEMA)
-    changes = spark.read.schema(StructType([*LEASES_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(output_dir)
+    return _merged_leases(spark, output_dir, sys.maxsize)
+
+
+def _merged_leases(spark: SparkSession, output_dir: str, upto: int) -> DataFrame:
+    """Each resident's row from the last batch up to ``upto`` that changed it."""
+    batch = F.col("batch_id")
+    changes = (spark.read.schema(StructType([*LEASES_SCHEMA.fields, StructField("batch_id", LongType())])).parquet(output_dir)
+               .where(batch <= upto))
+    merged = _latest_batch_before(spark, f"{output_dir}/_compacted", upto)
+    if merged is not None:
+        base = spark.read.schema(LEASES_SCHEMA).parquet(f"{output_dir}/_compacted/batch_id={merged}")
+        changes = changes.where(batch > merged).unionByName(base.withColumn("batch_id", F.lit(merged).cast("long")))
     return (changes.groupBy("resident_id").agg(F.max_by(F.struct(*LEASE_COLUMNS[1:]), "batch_id").alias("_r"))
             .select("resident_id", "_r.*"))

@@ -6,7 +6,7 @@ import pytest
 from tenantscope.operators import metrics
 from tenantscope.sources.tables import load_portfolio
 from tenantscope.streaming import enrollments as streams
-from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA
+from tenantscope.sources.schemas import ENROLLMENTS_SCHEMA, LEASES_SCHEMA
 from tests.oracle_support import duck, same_rows
 from tests.portfolio_builder import d, enr
 
@@ -90,6 +90,31 @@ def test_lease_upsert_keeps_the_last_row(spark, tmp_path, data_root):
     assert spark.read.parquet(bad).count() == int(df.resident_id.isna().sum())
 
 
+def test_lease_upsert_merges_old_batches(spark, tmp_path):
+    """Invented corrections, one a batch.  Readers skip merged batches, also when merging is stopped or repeated."""
+    folder, out, bad, ck = (str(tmp_path / x) for x in ("data", "out", "bad", "ck"))
+    for batch in range(5):
+        rows = [("R1", "P001", None, None, None, 1000 + batch), (f"R-{batch}", "P002", None, None, None, batch)]
+        spark.createDataFrame(rows, LEASES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/resident_leases.parquet")
+        streams.lease_upsert_stream(spark, folder, out, bad, ck, compact_every=2)
+    expected = {"R1": 1004} | {f"R-{i}": i for i in range(5)}
+
+    def table():
+        merged = streams.read_merged_leases(spark, out)
+        folders = {path.split(out)[1].rpartition("/")[0] for path in merged.inputFiles()}
+        return {r.resident_id: r.rent_amount for r in merged.collect()}, {f for f in folders if "_compacted" in f}
+
+    assert table() == (expected, {"/_compacted/batch_id=3"})
+    spark.createDataFrame([("R1", "P001", None, None, None, -1)], LEASES_SCHEMA).write.parquet(f"{out}/_compacted/_staging/batch_id=4/stopped")
+    streams.compact_merged_leases(spark, out)   # the latest batch may still be written, so nothing is left to merge
+    assert table() == (expected, {"/_compacted/batch_id=3"})
+    streams.compact_merged_leases(spark, out, before=5)
+    streams.compact_merged_leases(spark, out, before=5)
+    assert table() == (expected, {"/_compacted/batch_id=4"})
+    plan = streams.read_merged_leases(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
 def test_weekly_watermarked_counts_final_weeks(spark, tmp_path, data_root):
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     streams.weekly_enrollments_watermarked(spark, f"{data_root}/sf0.01", out, ck)
