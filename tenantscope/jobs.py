@@ -352,6 +352,13 @@ def stream_weekly_enrollments_watermarked(spark, data_dir) -> DataFrame:
                           "week_start date, week_end date, enrollments bigint, activated bigint")
 
 
+def activation_reminder_stream(spark, data_dir) -> DataFrame:
+    work = scratch_folder(spark, "activation_reminder_stream")
+    streams.activation_reminder_stream(spark, data_dir, f"{work}/result", f"{work}/checkpoints")
+    return _stream_result(spark, f"{work}/result", "enrollment_id string, resident_id string, benefit_type string, "
+                                                   "enrollment_date date, reminder_date date")
+
+
 def lease_upsert_stream(spark, data_dir) -> DataFrame:
     work = scratch_folder(spark, "lease_upsert_stream")
     streams.lease_upsert_stream(spark, data_dir, f"{work}/leases", f"{work}/quarantine", f"{work}/checkpoints")
@@ -425,3 +432,7 @@ def renewal_outcomes(spark, data_dir, **options) -> DataFrame:
 
 def rent_roll(spark, data_dir, **options) -> DataFrame:
     return renewals.rent_roll(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)
+
+
+def renewal_rent_response(spark, data_dir, **options) -> DataFrame:
+    return renewals.renewal_rent_response(_p(spark, data_dir), read_table(spark, data_dir, RENEWALS), **options)

@@ -1,13 +1,14 @@
-"""What happens at the end of a lease term: renewals, and the rent roll they leave."""
+"""What happens at the end of a lease term: renewals, the rent roll they leave, and how rent increases bear on them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantscope.functions.expressions import as_date, is_churned, pct
+from tenantscope.functions.expressions import as_date, is_churned, pct, ratio, round_half_away
 from tenantscope.operators.cleanse import latest_per_key
 from tenantscope.operators.metrics import resident_facts
+from tenantscope.session import checkpoint_root
 from tenantscope.sources.schemas import LEASE_COLUMNS, RENEWAL_COLUMNS
 from tenantscope.sources.tables import Portfolio
 
@@ -77,3 +78,47 @@ def rent_roll(p: Portfolio, renewals: DataFrame, as_of: str = AS_OF) -> DataFram
                     in_force("rent_amount", "rent_amount").alias("monthly_rent"), "benefit_fees")
             .select("resident_id", "property_id", "term_end_date", "monthly_rent",
                     (c("term_end_date") < today).alias("month_to_month"), "benefit_fees"))
+
+
+def renewal_rent_response(p: Portfolio, renewals: DataFrame, as_of: str = AS_OF, lowest: int = -10, highest: int = 30) -> DataFrame:
+    """How often terms were renewed again, by the rent increase that they had begun with.
+
+    A term that began with a renewal and whose end is past counts once, under its increase
+    over the term before, in whole percent; those beyond ``lowest`` and ``highest`` count with
+    them.  It was renewed if the resident has a later term.  Each lease's and each renewal's last
+    row counts, and of terms that start on one day the renewal signed last.  Increases that
+    residents turned down are not on record, so this is the response to increases lived with.
+
+    ``fitted_rate_pct`` is the closest rate that never rises with the increase (isotonic
+    regression, weighted by terms), which evens out steps with few terms.
+    """
+    from pyspark.ml.regression import IsotonicRegression
+
+    c = F.col
+    first = (latest_per_key(p.leases, "resident_id", LEASE_COLUMNS)
+             .select("resident_id", c("lease_start_date").alias("start"), c("lease_end_date").alias("end"),
+                     c("rent_amount").alias("rent"), F.lit(None).cast("date").alias("signed"), F.lit(0).cast("long").alias("id")))
+    later = (latest_per_key(renewals, "renewal_id", RENEWAL_COLUMNS)
+             .select("resident_id", c("term_start_date").alias("start"), c("term_end_date").alias("end"),
+                     c("rent_amount").alias("rent"), c("signed_date").alias("signed"), c("renewal_id").alias("id")))
+    # One term per resident and day, so that no resident's list of terms grows with the data.
+    terms = (first.unionByName(later).where(c("resident_id").isNotNull() & c("start").isNotNull()).groupBy("resident_id", "start")
+             .agg(F.max_by(F.struct("end", "rent", c("signed").isNotNull().alias("renewal")), F.struct("signed", "id")).alias("_t"))
+             .select("resident_id", "start", "_t.*"))
+    in_order = Window.partitionBy("resident_id").orderBy("start")
+    change = ratio(c("rent") - c("before"), c("before")) * 100
+    steps = (terms.withColumns({"before": F.lag("rent").over(in_order), "again": F.lead("start").over(in_order).isNotNull()})
+             .where(c("renewal") & (c("end") < as_date(as_of)) & (c("before") > 0) & c("rent").isNotNull())
+             .groupBy(F.greatest(F.lit(lowest), F.least(F.lit(highest), F.round(change))).cast("long").alias("increase_pct"))
+             .agg(F.count(F.lit(1)).alias("terms"), F.count_if("again").alias("renewed")))
+    # At most one row per whole percent; written once, as the fit and its result both read it.
+    checkpoint_root(p.leases.sparkSession)
+    rates = steps.withColumns({"_rate": ratio(c("renewed"), c("terms")), "_weight": c("terms").cast("double"),
+                               "_x": c("increase_pct").cast("double")}).checkpoint()
+    if rates.isEmpty():
+        fitted = rates.withColumn("_fitted", F.lit(None).cast("double"))
+    else:
+        fitted = IsotonicRegression(isotonic=False, featuresCol="_x", labelCol="_rate", weightCol="_weight",
+                                    predictionCol="_fitted").fit(rates).transform(rates)
+    return fitted.select("increase_pct", "terms", "renewed", pct(c("renewed"), c("terms")).alias("renewal_rate_pct"),
+                         round_half_away(c("_fitted") * 100, 1).alias("fitted_rate_pct")).orderBy("increase_pct")

@@ -215,6 +215,50 @@ def weekly_enrollments_watermarked(spark: SparkSession, data_dir: str, output_di
     return _run(writer.start(), until_done)
 
 
+def activation_reminder_stream(spark: SparkSession, data_dir: str, output_dir: str, checkpoint_dir: str, days: int = 7,
+                               max_files_per_trigger: int | None = None, until_done: bool = True):
+    """Enrollments that are neither activated nor cancelled ``days`` days after enrolling, each told once.
+
+    Every enrollment waits in the stream's state for its own reminder day.  Rows that arrive
+    meanwhile, such as the one that records its activation, join it there.  Time is the latest
+    enrollment date seen: once it is past the reminder day, the enrollment is written (append
+    mode, exactly-once file sink) or dropped, and its state is freed.  So state holds about
+    ``days`` days of enrollments, however long the stream runs.
+
+    Rows of an enrollment that arrive after its reminder day has passed change nothing.  Rows without
+    an enrollment_id or enrollment date cannot be followed and are left out, as are dates after the day
+    on which a row is read, which would end all waiting at once.
+    """
+    c = F.col
+    e = read_table_stream(spark, data_dir, ENROLLMENTS, ENROLLMENTS_SCHEMA, max_files_per_trigger)
+    remind_on = F.date_add("enrollment_date", days)
+    in_time = lambda date: F.max(F.coalesce(c(date) <= remind_on, F.lit(False)))
+    # The watermark is the day before the latest enrollment date: the reminder day itself still counts.
+    waiting = (e.where(c("enrollment_id").isNotNull() & (c("enrollment_date") <= F.current_date()))
+               .withColumn("due", remind_on.cast("timestamp")).withWatermark("due", f"{days + 1} days")
+               .groupBy("enrollment_id", "due")
+               .agg(F.max("resident_id").alias("resident_id"), F.max("benefit_type").alias("benefit_type"),
+                    (in_time("activation_date") | in_time("cancellation_date")).alias("settled")))
+    reminders = waiting.where(~c("settled")).select(
+        "enrollment_id", "resident_id", "benefit_type", F.date_sub(c("due").cast("date"), days).alias("enrollment_date"),
+        c("due").cast("date").alias("reminder_date"))
+    writer = (reminders.writeStream.outputMode("append").format("parquet").option("path", output_dir)
+              .option("checkpointLocation", f"{checkpoint_dir}/activation_reminders"))
+    writer = writer.trigger(availableNow=True) if until_done else writer
+    return _run(writer.start(), until_done)
+
+
+ACTIVATION_REMINDERS_SQL = """
+select enrollment_id, max(resident_id) as resident_id, max(benefit_type) as benefit_type, enrollment_date,
+       enrollment_date + 7 as reminder_date
+from benefit_enrollments
+where enrollment_id is not null
+  and enrollment_date + 7 < (select max(enrollment_date) from benefit_enrollments where enrollment_id is not null)
+group by enrollment_id, enrollment_date
+having count(*) filter (where least(activation_date, cancellation_date) <= enrollment_date + 7) = 0
+"""
+
+
 def late_rows(query: StreamingQuery) -> int:
     """Groups of rows that came too late for their window, per the progress reports that Spark still keeps.
 

@@ -161,3 +161,32 @@ def test_weekly_counts_report_late_rows_and_ignore_future_dates(spark, tmp_path)
     assert streams.late_rows(add("2024-01-03", "2024-06-05")) == 0
     assert streams.late_rows(add("2024-01-04")) == 1
     assert [(str(r.week_start), r.enrollments) for r in spark.read.parquet(str(tmp_path / "out")).collect()] == [("2024-01-01", 2)]
+
+
+def test_reminders_go_to_enrollments_without_activation(spark, tmp_path, data_root):
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    streams.activation_reminder_stream(spark, f"{data_root}/odd", out, ck)
+    expected = duck(f"{data_root}/odd").execute(streams.ACTIVATION_REMINDERS_SQL).fetchall()
+    ok, why = same_rows(spark.read.parquet(out).collect(), expected)
+    assert ok and expected, why
+
+
+def test_reminders_wait_for_their_day(spark, tmp_path):
+    """Invented enrollments that arrive a file at a time; the stream stops after each."""
+    folder, out, ck = str(tmp_path / "data"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def add(*rows):
+        rows = [(i, "R1", "pet", d(enrolled), d(active), d(ended), 10) for i, enrolled, active, ended in rows]
+        spark.createDataFrame(rows, ENROLLMENTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/benefit_enrollments.parquet")
+        streams.activation_reminder_stream(spark, folder, out, ck)
+        return sorted((r.enrollment_id, str(r.reminder_date)) for r in spark.read.schema(
+            "enrollment_id string, reminder_date date").parquet(out).collect())
+
+    assert add(("E1", "2024-01-01", None, None), ("E2", "2024-01-01", None, None), ("E3", "2024-01-02", None, "2024-01-04"),
+               (None, "2024-01-01", None, None), ("E4", None, None, None), ("E5", "2999-01-01", None, None)) == []
+    # E1 is activated in time, in a row of its own; it is only the eighth day.
+    assert add(("E1", "2024-01-01", "2024-01-08", None), ("E6", "2024-01-08", "2024-01-20", None)) == []
+    told = [("E2", "2024-01-08")]
+    assert add(("E7", "2024-01-09", None, None)) == told
+    # Too late for E2, which is not told again.
+    assert add(("E2", "2024-01-01", None, None), ("E8", "2024-01-16", None, None)) == [*told, ("E6", "2024-01-15")]
