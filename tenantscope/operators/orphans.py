@@ -30,15 +30,18 @@ def suggest_keys(rows: DataFrame, existing: DataFrame, source_table: str) -> Dat
     Keys that differ only in case or white space come first.  Where none does, keys
     one edit apart are taken.  Two such keys have a form in common once one character is
     taken from either, so they are found by a join on these forms, not by comparing all keys.
+
+    Existing keys are never broadcast: Spark judges them by their size in the file, but each has a form per character.
     """
     plain = lambda key: F.lower(F.regexp_replace(key, r"(?U)\s", ""))
     known = existing.toDF("candidate").where("candidate is not null").distinct()
+    by_merge = lambda keys: keys.hint("merge")
     counted = rows.toDF("orphan_key").where("orphan_key is not null").groupBy("orphan_key").agg(F.count(F.lit(1)).alias("row_count"))
-    orphans = counted.join(known, counted["orphan_key"] == known["candidate"], "left_anti")
-    alike = (orphans.withColumn("plain", plain(F.col("orphan_key"))).join(known.withColumn("plain", plain(F.col("candidate"))), "plain")
+    orphans = counted.join(by_merge(known), counted["orphan_key"] == known["candidate"], "left_anti")
+    alike = (orphans.withColumn("plain", plain(F.col("orphan_key"))).join(by_merge(known.withColumn("plain", plain(F.col("candidate")))), "plain")
              .select("orphan_key", "candidate"))
     left = orphans.join(alike, "orphan_key", "left_anti").select("orphan_key", F.explode(_shortened(F.col("orphan_key"))).alias("form"))
-    near = (left.join(known.select("candidate", F.explode(_shortened(F.col("candidate"))).alias("form")), "form")
+    near = (left.join(by_merge(known.select("candidate", F.explode(_shortened(F.col("candidate"))).alias("form"))), "form")
             .select("orphan_key", "candidate").distinct().where(_one_edit(F.col("orphan_key"), F.col("candidate"))))
     found = alike.unionByName(near).groupBy("orphan_key").agg(F.count(F.lit(1)).alias("candidates"), F.min("candidate").alias("first"))
     return orphans.join(found, "orphan_key", "left").select(

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -167,6 +168,16 @@ def test_suggested_keys(spark):
     assert sorted(map(tuple, result)) == sorted(expected, key=lambda r: r[1])
 
 
+def test_existing_keys_are_not_broadcast(spark, tmp_path):
+    """In a file the keys are small, but each has a form per character."""
+    spark.range(1000).selectExpr("concat('R', id) as key").write.parquet(f"{tmp_path}/keys")
+    keys = spark.read.parquet(f"{tmp_path}/keys")
+    plan = orphans.suggest_keys(keys, keys, "t")._jdf.queryExecution().executedPlan().toString()
+    for column in ("orphan_key", "plain", "form"):
+        assert re.search(rf"SortMergeJoin \[{column}#", plan), column
+    assert "BroadcastHashJoin [form#" not in plan and "BroadcastHashJoin [plain#" not in plan
+
+
 def test_orphans_of_three_tables(spark, stored, data_root):
     result = orphans.orphan_key_suggestions(stored, read_table(spark, f"{data_root}/sf0.01", RENEWALS)).collect()
     assert {r.source_table for r in result} == {"resident_leases", "benefit_enrollments", "lease_renewals"}
