@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tenantscope.functions.expressions import as_date, ratio
 from tenantscope.operators.cleanse import enrollment_cleanse, latest_per_key
-from tenantscope.sources.schemas import LEASE_COLUMNS
 from tenantscope.sources.tables import Portfolio
 
 AS_OF = "2025-01-31"
@@ -26,7 +25,7 @@ def benefit_end_causes(p: Portfolio, as_of: str = AS_OF, horizon: int = 360, ste
     """
     a = as_date(as_of)
     benefits = enrollment_cleanse(p.enrollments, p.leases)[0].where(F.col("activation_date") <= a)
-    moves = latest_per_key(p.leases, "resident_id", LEASE_COLUMNS).select("resident_id", "move_out_date").hint("rebalance")
+    moves = latest_per_key(p.leases, "resident_id", ["resident_id", "move_out_date"]).drop("_pos").hint("rebalance")
     out, cancelled = F.col("move_out_date"), F.col("cancellation_date")
     end = F.least(out, cancelled)  # leaves out NULLs
     ended = F.coalesce(end <= a, F.lit(False))

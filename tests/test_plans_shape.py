@@ -48,3 +48,9 @@ def test_executive_summary_broadcasts_only_single_rows(spark, data_root):
 def test_executive_summary_reads_each_table_once(spark, data_root):
     text = plan(jobs.executive_summary(spark, f"{data_root}/sf0.001")).split("Initial Plan")[0]
     assert text.count("FileScan") == 2
+
+
+def test_benefit_ends_read_only_the_move_out_of_leases(spark, data_root):
+    text = plan(jobs.benefit_end_causes(spark, f"{data_root}/sf0.001"))
+    assert "ReadSchema: struct<resident_id:string,move_out_date:date" in text
+    assert "rent_amount" not in text
