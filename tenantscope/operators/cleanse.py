@@ -2,7 +2,7 @@
 rule set aside in a quarantine table naming the first rule they fail.
 
 "Latest" is table order (file, then row within the file): corrections are
-appended after the rows they correct.  ``max_by`` over that position is an
+appended after the rows they correct.  The greatest row by that position is found by an
 ordinary aggregate with map-side combining, so a key with many versions is
 reduced on each executor before the shuffle.
 """
@@ -30,8 +30,9 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
 def latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last row of each key in table order, with its place ``_pos``; rows without a key are left out."""
     ordered = df.select(*columns, table_order().alias("_pos"))
+    # The place comes first and decides; no two rows share one.  So it is carried once, not also as a separate sort key.
     latest = (ordered.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.max_by(F.struct(*[c for c in columns if c != key], "_pos"), "_pos").alias("_r")))
+              .agg(F.max(F.struct("_pos", *[c for c in columns if c != key])).alias("_r")))
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key], F.col("_r._pos").alias("_pos"))
 
 
@@ -77,6 +78,11 @@ def split_checked(checked: DataFrame, columns: list[str]) -> tuple[DataFrame, Da
     return clean, quarantine
 
 
+def without_clean_places(checked: DataFrame) -> DataFrame:
+    """Checked rows as they are kept until they are split: only quarantined rows need their place in the source."""
+    return checked.withColumn("_pos", F.when(F.col("failed_rule").isNotNull(), F.col("_pos")))
+
+
 def lease_cleanse(leases: DataFrame, properties: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (clean, quarantine) lease tables."""
     return split_checked(check_leases(leases, properties), LEASE_COLUMNS)

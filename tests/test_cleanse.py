@@ -1,9 +1,15 @@
 """Trusted tables against a row-by-row Python reading of the same files."""
 
+from pathlib import Path
+
 import pandas as pd
+import pytest
 
+from tenantscope import jobs
 from tenantscope.operators import cleanse
+from tenantscope.session import checkpoint_root
 from tenantscope.sources.tables import load_portfolio
+from tests.portfolio_builder import enr, lease, prop, write_tables
 
 
 def _latest(df: pd.DataFrame, key: str) -> pd.DataFrame:
@@ -54,3 +60,26 @@ def test_enrollment_cleanse_matches_python(spark, data_root):
     clean, _ = cleanse.enrollment_cleanse(p.enrollments, p.leases)
     got = {r.enrollment_id: (r.resident_id, r.benefit_type, r.monthly_fee) for r in clean.collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["lease_cleanse", "enrollment_cleanse"])
+def test_checked_rows_are_kept_small(spark, tmp_path, name):
+    """Checked rows are kept as Parquet, not as a checkpoint, and only quarantined ones with their place.  All rows are invented."""
+    data_dir = write_tables(spark, tmp_path, rental_properties=[prop("P001")], resident_leases=[lease("R1"), lease("R2", rent=-1), lease("R1", rent=1900)],
+                            benefit_enrollments=[enr("E1", "R1"), enr("E2", "R9"), enr("E1", "R1", fee=20)])
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("rdd-*")), set(folder.glob(f"{name}/*"))
+    clean = getattr(jobs, name)(spark, data_dir).collect()
+    assert [tuple(row)[-1] for row in clean] == [1900 if name == "lease_cleanse" else 20]
+    assert set(folder.rglob("rdd-*")) == before[0]
+    (out,) = set(folder.glob(f"{name}/*")) - before[1]
+    assert spark.read.parquet(f"{out}/checked").selectExpr("failed_rule is null as passed", "_pos is null as placeless").distinct().where("passed <> placeless").isEmpty()
+    quarantined = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(row.source_row, row.source_file.endswith(".parquet")) for row in quarantined] == [(1, True)]
+
+
+def test_place_is_carried_once(spark, data_root):
+    """A row's place in its table holds a file's whole path."""
+    leases = load_portfolio(spark, f"{data_root}/sf0.001").leases
+    plan = cleanse.latest_per_key(leases, "resident_id", leases.columns)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(" in plan and "max_by" not in plan
