@@ -19,15 +19,17 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).filter(f"`{a}` <> `{b}`").distinct().checkpoint()
-    before = None
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         edges = _to_smallest(both, both.filter("root > node")).checkpoint()
         edges = _to_smallest(edges, edges).checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
-        if now == before:
-            return edges.union(edges.select("root", "root")).distinct()
-        before = now
+    return edges.union(edges.select("root", "root")).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node has a single root, which has none itself.  Then nothing is left to do."""
+    ends = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root")).union(edges.select("root", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("roots").alias("roots"), F.max("is_root").alias("is_root")).filter("roots + is_root > 1").isEmpty()
 
 
 def _to_smallest(neighbours: DataFrame, moved: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Group texts that share most of their word n-grams, by a similarity join on prefix trees.
+"""Group texts that share most of their word n-grams, by a similarity join on their rarest ones.
 
 A text is the set of its n-grams.  Few texts are like another one, so the join goes
 from coarse to fine:
@@ -7,7 +7,7 @@ from coarse to fine:
    too few are found in other sets have no partner.
 2. The n-grams of the remaining sets are ordered by frequency, rarest first.  Similar sets share
    one of their first n-grams, which brings them into one cluster.
-3. The sets of a cluster form a trie, which is searched for the partners of each.
+3. An index of a cluster's n-grams tells what each of its sets shares with the others.
 
 No step leaves out a pair that is similar enough.
 """
@@ -121,93 +121,34 @@ def sets_with_partners(texts: DataFrame, size: int, percent: int) -> DataFrame:
             .groupBy("number").agg(F.sum("found").alias("found"), F.max("least").alias("least")).filter("found >= least").select("number"))
 
 
-class SetTrie:
-    """Sets as paths of n-grams from the most frequent one down, so that similar sets share much of their way.
+def connecting_links(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets, by place in the list; fewer than there are sets.
 
-    A set is a whole number with one bit per n-gram, the highest for the most
-    frequent.  A node stands for the sets that agree in all bits from ``low`` up.
+    An index says which sets hold an n-gram, so one count over it gives what a set shares
+    with every other one.  A set that is reached leaves the search, and from time to time the index.
     """
-
-    def __init__(self, sets: list[np.ndarray], sizes: list[int], percent: int):
-        self.sizes, self.percent = sizes, percent
-        _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        rank = np.empty(len(counts), np.int64)
-        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        self.bits = []
-        for own in np.split(rank[codes], np.cumsum([len(s) for s in sets])[:-1]):
-            row = np.zeros(-(-len(counts) // 8) * 8, bool)
-            row[own] = True
-            self.bits.append(int.from_bytes(np.packbits(row).tobytes(), "big"))
-        order = sorted(range(len(sets)), key=self.bits.__getitem__, reverse=True)
-        self.edge, self.below, self.left, self.smallest, self.waiting, self.above, self.kids, self.members = ([] for _ in range(8))
-        self.leaf = [0] * len(sets)
-        todo = [(0, len(order), -1, len(counts) + 8)]
-        while todo:
-            start, end, above, high = todo.pop()
-            node, first = len(self.edge), self.bits[order[start]]
-            low = (first ^ self.bits[order[end - 1]]).bit_length()
-            own = order[start:end]
-            self.edge.append((first & ((1 << high) - 1)) >> low << low)
-            self.below.append((1 << low) - 1)
-            self.left.append(max((self.bits[i] & self.below[node]).bit_count() for i in own) if low else 0)
-            self.smallest.append(min(sizes[i] for i in own))
-            self.waiting.append(len(own))
-            self.above.append(above)
-            self.kids.append([])
-            self.members.append([] if low else own)
-            if above >= 0:
-                self.kids[above].append(node)
-            if low:
-                a, b = start, end  # the sets without the highest bit that differs come last
-                while a < b:
-                    middle = (a + b) // 2
-                    a, b = (middle + 1, b) if self.bits[order[middle]] >> (low - 1) & 1 else (a, middle)
-                todo += [(start, a, node, low), (a, end, node, low)]
-            else:
-                for i in own:
-                    self.leaf[i] = node
-
-    def remove(self, i: int) -> None:
-        node = self.leaf[i]
-        self.members[node].remove(i)
-        while node >= 0:
-            self.waiting[node] -= 1
-            node = self.above[node]
-
-    def partners(self, i: int) -> list[int]:
-        """Sets still in the trie that are similar enough to set ``i``.
-
-        The n-grams shared so far are counted once for all sets under a node.  A
-        node is left if the n-grams still to come, on either side, cannot make up for those missed.
-        """
-        own, size, percent, found = self.bits[i], self.sizes[i], self.percent, []
-        todo = [(0, 0)]
-        while todo:
-            node, shared = todo.pop()
-            if not self.waiting[node]:
-                continue
-            shared += (self.edge[node] & own).bit_count()
-            most = shared + min(self.left[node], (self.below[node] & own).bit_count())
-            if (100 + percent) * most >= percent * (size + self.smallest[node]):
-                todo += [(kid, shared) for kid in self.kids[node]]
-                found += [k for k in self.members[node] if (100 + percent) * shared >= percent * (size + self.sizes[k])]
-        return found
-
-
-def links_in_trie(sets: list[np.ndarray], sizes: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets, by place in the list; fewer than there are sets."""
-    trie, links = SetTrie(sets, sizes, percent), []
-    reached, waiting = [], set(range(len(sets)))
-    while waiting:
+    sizes, lengths = np.array(sizes), np.array([len(s) for s in sets])
+    _, grams = np.unique(np.concatenate(sets), return_inverse=True)
+    owners, own = np.repeat(np.arange(len(sets)), lengths), np.split(grams, np.cumsum(lengths)[:-1])
+    waiting, indexed = np.ones(len(sets), bool), np.empty(0, int)
+    links, reached = [], []
+    while waiting.any():
+        left = np.flatnonzero(waiting)
+        if not len(indexed) or 2 * len(left) < len(indexed):
+            indexed, held = left, np.flatnonzero(waiting[owners])
+            held = held[np.argsort(grams[held], kind="stable")]
+            holders = np.searchsorted(indexed, owners[held])
+            starts = np.searchsorted(grams[held], np.arange(grams.max(initial=-1) + 2))
         if not reached:
-            reached.append(waiting.pop())
-            trie.remove(reached[0])
+            reached.append(int(left[0]))
+            waiting[left[0]] = False
         one = reached.pop()
-        for other in trie.partners(one):
-            links.append((one, other))
-            reached.append(other)
-            waiting.remove(other)
-            trie.remove(other)
+        spans = zip(starts[own[one]].tolist(), starts[own[one] + 1].tolist(), strict=True)
+        shared = np.bincount(np.concatenate([holders[start:end] for start, end in spans]), minlength=len(indexed))
+        found = indexed[waiting[indexed] & ((100 + percent) * shared >= percent * (sizes[one] + sizes[indexed]))]
+        waiting[found] = False
+        links += [(one, other) for other in found.tolist()]
+        reached += found.tolist()
     return links
 
 
@@ -218,7 +159,7 @@ def _links(members: DataFrame, percent: int, *unit: str) -> DataFrame:
         table = table.take(first)
         grams = table["grams"].combine_chunks()
         sets = np.split(grams.flatten().to_numpy(), np.cumsum(grams.value_lengths().to_numpy())[:-1])
-        links = np.array(links_in_trie(sets, table["n"].to_pylist(), percent), np.int64).reshape(-1, 2)
+        links = np.array(connecting_links(sets, table["n"].to_pylist(), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": numbers[links[:, 0]], "b": numbers[links[:, 1]]})
 
     return members.select(*unit, "set", "n", "grams").groupBy(*unit).applyInArrow(search, "a long, b long")
@@ -251,6 +192,8 @@ def similar_sets(sets: DataFrame, percent: int, grams_at_once: int) -> DataFrame
 
     large = members.filter("blocks > 1")
     roots = component_roots(links)
+    if large.isEmpty():
+        return roots
     placed = large.join(roots, F.col("set") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set"))
     main = placed.groupBy("cluster", "root").count().groupBy("cluster").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     # A set with too few shared n-grams for even the smallest of the cluster has no partner.
@@ -264,7 +207,7 @@ def similar_sets(sets: DataFrame, percent: int, grams_at_once: int) -> DataFrame
 
 
 def group_similar_texts(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
-                        grams_at_once: int = 1 << 22) -> DataFrame:
+                        grams_at_once: int = 1 << 20) -> DataFrame:
     """The group of every row of ``docs``, linked by shared runs of words.
 
     Two texts are linked if they share ``percent`` of all distinct runs of ``words`` words that

@@ -5,8 +5,10 @@ All texts and chat turns are made up for the tests.
 
 import hashlib
 import random
+import time
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tenantscope.llm import jaccard_join, periodic_runs, prefix_trie
@@ -157,6 +159,23 @@ def test_groups_of_similar_texts(spark, grams_at_once):
     assert in_order(result.collect()) == in_order(plain_groups(rows, 3, 80))
 
 
+def test_large_clusters_are_searched_quickly():
+    """Copies of one made-up text with up to 12 words changed: many are similar to few or none of the others."""
+    draw = random.Random(3)
+    text, sets = [f"w{draw.randrange(5000)}" for _ in range(300)], []
+    for _ in range(2000):
+        words = list(text)
+        for _ in range(draw.randrange(13)):
+            words[draw.randrange(len(words))] = f"w{draw.randrange(50)}"
+        sets.append(jaccard_join.gram_set(" ".join(words).encode(), 5))
+    began = time.process_time()
+    links = jaccard_join.connecting_links(sets, [len(s) for s in sets], 80)
+    assert time.process_time() - began < 12
+    assert len(links) < len(sets) and len({b for _, b in links}) == len(links)
+    for a, b in links[::50]:
+        assert 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))
+
+
 def test_groups_of_odd_rows(spark):
     result = jaccard_join.group_similar_texts(odd_table(spark), words=2, percent=50)
     assert in_order(result.collect()) == in_order(plain_groups([row[:2] for row in odd_rows()], 2, 50))
