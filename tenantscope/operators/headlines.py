@@ -9,8 +9,7 @@ count is the product of two running sums, and moves by the product of two change
 later one's month.  Changes are therefore summed per resident and month first: a resident
 with a third of all enrollments meets its leases as one short list.
 
-The figures of the tables as stored are the same sums over a single month in which
-everything has happened.
+The figures of the tables as stored come from the same counts, taken at once.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantscope.functions.expressions import count_if, days_between, pct, ratio, round_half_away
+from tenantscope.functions.expressions import count_if, days_between, is_active, pct, ratio, round_half_away
+from tenantscope.operators.facts import lease_facts
 from tenantscope.operators.metrics import DEFAULT_EXCLUDE, excluded_ids
 from tenantscope.operators.timeline import AS_OF, FIRST_MONTH, _month_count, _month_grid, month_index
 from tenantscope.sources.tables import Portfolio
@@ -50,6 +50,12 @@ def _change(month: Column, **amounts: Column) -> Column:
     return F.struct(month.alias("month"), *[amounts.get(name, zero).cast("long").alias(name) for name in COUNTS])
 
 
+def _property_rows(p: Portfolio, city: str) -> DataFrame:
+    """Per property_id: its rows (``market``) and those in ``city``."""
+    return (p.properties.where(F.col("property_id").isNotNull()).groupBy("property_id")
+            .agg(F.count(F.lit(1)).alias("market"), count_if(F.col("city") == city).alias("city")))
+
+
 def _lease_changes(p: Portfolio, begun: MonthOf, happened: MonthOf, city: str, site: str, exclude) -> DataFrame:
     """Per resident and month: what begins and ends among the resident's leases.
 
@@ -57,12 +63,10 @@ def _lease_changes(p: Portfolio, begun: MonthOf, happened: MonthOf, city: str, s
     more while any lease is active (``present``).  Leases without a resident_id are one resident.
     """
     c, one = F.col, F.lit(1)
-    per_property = (p.properties.where(c("property_id").isNotNull()).groupBy("property_id")
-                    .agg(F.count(one).alias("market"), count_if(c("city") == city).alias("city")))
     known = F.coalesce(c("property_id"), F.lit(""))
     out = happened(c("move_out_date"))
     leases = (p.leases.withColumn("start", begun(c("lease_start_date"))).where(c("start").isNotNull())
-              .join(per_property, "property_id", "left")
+              .join(_property_rows(p, city), "property_id", "left")
               .select("resident_id", "start", F.greatest("start", out).alias("_later"), out.isNotNull().alias("gone"),
                       F.when(out.isNotNull(), c("move_out_date")).alias("move_out_date"), "market", "city",
                       (c("property_id").isNotNull() & ~known.isin(excluded_ids(exclude))).alias("kept"),
@@ -175,16 +179,43 @@ def _as_rows(counts: DataFrame, names, *keys: str) -> DataFrame:
     return counts.select(*keys, F.inline(rows))
 
 
+def _present_counts(p: Portfolio, city: str, site: str, exclude, days: int) -> DataFrame:
+    """One row with ``COUNTS`` of the tables as stored.
+
+    No dates are needed but those of move-outs, so leases are summed per property before they meet the property rows.
+    """
+    c = F.col
+    active, resident = is_active(), c("l_group").isNotNull()
+    activator = resident & (c("e_activated") > 0)
+    early = activator & (c("e_fastest_lag") <= days)
+    pairs = lambda column: F.sum(c("l_rows") * c(column))
+    per_property = lease_facts(p).groupBy("property_id").agg(
+        F.sum("l_rows").alias("leases"), F.sum(F.when(~active, c("l_rows"))).alias("churned"),
+        F.sum(F.when(active, c("l_rows"))).alias("active_units"), count_if(active & resident).alias("active_residents"),
+        count_if(activator).alias("activators"), count_if(activator & ~active).alias("activators_churned"),
+        count_if(early).alias("early"), count_if(early & ~active).alias("early_churned"),
+        F.sum(F.when(active, c("l_rows") * c("e_with_id"))).alias("benefits_held"),
+        F.sum(F.when(active, c("l_rows") * c("e_live_fee"))).alias("fees"),
+        F.count(F.when(active, c("e_live_fee"))).alias("fees_known"),
+        pairs("e_rows").alias("enrolled"), pairs("e_activated").alias("activated"))
+    rows = _property_rows(p, city)
+    known = F.coalesce(c("property_id"), F.lit(""))
+    kept, of_site = c("property_id").isNotNull() & ~known.isin(excluded_ids(exclude)), known == site
+    derived = {"market_leases": c("leases") * c("market"), "market_churned": c("churned") * c("market"),
+               "city_leases": c("leases") * c("city"), "city_churned": c("churned") * c("city"),
+               "kept_enrolled": F.when(kept, c("enrolled")), "kept_activated": F.when(kept, c("activated")),
+               "site_enrolled": F.when(of_site, c("enrolled")), "site_activated": F.when(of_site, c("activated"))}
+    return per_property.join(rows, "property_id", "left").agg(
+        *[F.coalesce(F.sum(derived.get(name, c(name))), F.lit(0)).alias(name) for name in COUNTS])
+
+
 def headline_figures(p: Portfolio, names=SUMMARY_FIGURES + BRIEF_FIGURES, city: str = CITY, site: str = SITE,
                      exclude=DEFAULT_EXCLUDE, days: int = 7) -> DataFrame:
     """The named figures of the tables as stored, one row each; NULL where there is nothing to count.
 
     The figures named after a market and a site are about ``city`` and ``site``.
     """
-    now = F.lit(0).cast("long")
-    changes = _monthly_changes(p, lambda date: now, lambda date: F.when(date.isNotNull(), now), city, site, exclude, days)
-    counts = changes.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in COUNTS])
-    return _as_rows(counts, names)
+    return _as_rows(_present_counts(p, city, site, exclude, days), names)
 
 
 def headline_trend(p: Portfolio, as_of: str = AS_OF, first_month: str = FIRST_MONTH, city: str = CITY, site: str = SITE,

@@ -21,7 +21,7 @@ from tenantscope.functions.expressions import (
     sum_if,
     as_date,
 )
-from tenantscope.operators.facts import enrollment_rollup, with_totals
+from tenantscope.operators.facts import lease_facts, with_totals
 from tenantscope.sources.tables import Portfolio
 
 AS_OF = "2025-01-31"
@@ -240,12 +240,9 @@ select count(*) filter (where cancellation_date = activation_date) as same_day_c
 
 def _activation_pairs_by_property(p: Portfolio) -> DataFrame:
     """Enrollment x lease pairs per lease property_id (NULL a group): n pairs, m not activated."""
-    facts = enrollment_rollup(p.enrollments).select("resident_id", "e_rows", "e_not_activated")
-    leases = (p.leases.where(F.col("resident_id").isNotNull())
-              .groupBy("resident_id", "property_id").agg(F.count(F.lit(1)).alias("k")))
-    return leases.join(facts, "resident_id").groupBy("property_id").agg(
-        F.sum(F.col("k") * F.col("e_rows")).alias("n"),
-        F.sum(F.col("k") * F.col("e_not_activated")).alias("m"))
+    return lease_facts(p).where(F.col("e_rows").isNotNull()).groupBy("property_id").agg(
+        F.sum(F.col("l_rows") * F.col("e_rows")).alias("n"),
+        F.sum(F.col("l_rows") * F.col("e_not_activated")).alias("m"))
 
 
 def dq_missing_activation_by_property(p: Portfolio) -> DataFrame:

@@ -20,6 +20,7 @@ def executive_dashboard_export(p: Portfolio, pub: Publisher, exclude=DEFAULT_EXC
 
     ``exclude`` names the properties that activation rates leave out.
     """
+    p = pub.with_lease_facts(p)
     builders = metric_builders(p, ("executive_summary", "active_units", "carr", "activation_rate", "activation_by_benefit", "mrr_by_benefit"), exclude)
     builders |= {"churn_by_city": lambda: churn.churn_by_city(p), "churn_by_activation_speed": lambda: churn.churn_by_activation_speed(p)}
     start = len(pub.records)
@@ -29,6 +30,7 @@ def executive_dashboard_export(p: Portfolio, pub: Publisher, exclude=DEFAULT_EXC
 
 def retention_dashboard_export(p: Portfolio, pub: Publisher, as_of: str = AS_OF) -> DataFrame:
     """Write the retention page's eight datasets for ``as_of``; return (dataset, row_count)."""
+    p = pub.with_lease_facts(p)
     builders = {
         "cohort_retention": lambda: cohorts.cohort_retention(p, as_of),
         "cohort_churn": lambda: cohorts.cohort_churn(p, as_of),

@@ -98,6 +98,7 @@ def full_analysis_run(spark: SparkSession, data_dir: str, output_dir: str, as_of
     if data_dir.startswith(("csv:", "csv-lines:", "catalog:")):
         given = {PROPERTIES: p.properties, LEASES: p.leases, ENROLLMENTS: p.enrollments}
         p = Portfolio(*publisher("tables").put_all({name: (lambda df=df: df) for name, df in given.items()}).values())
+    p = publisher("facts").with_lease_facts(p)
     steps = [
         ("audit", lambda pub: refresh.portfolio_quality_audit(p, pub, as_of)),
         ("metrics", lambda pub: refresh.core_metrics_refresh(p, pub, exclude)),

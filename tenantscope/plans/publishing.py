@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenantscope.operators.facts import lease_facts
 from tenantscope.sources.datasets import publish, read_dataset
+from tenantscope.sources.tables import Portfolio
 
 
 class Publisher:
@@ -40,6 +43,10 @@ class Publisher:
             self._shared.setdefault(name, df)
         return df, df.count()
 
+    def with_lease_facts(self, p: Portfolio) -> Portfolio:
+        """The portfolio with its lease facts kept as Parquet, for analyses that share them; they are no record."""
+        return p if p.lease_facts is not None else replace(p, lease_facts=self._write("lease_facts", lambda: lease_facts(p))[0])
+
     def put(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         df, n = self._write(name, build)
         self.records.append((name, n))

@@ -28,6 +28,7 @@ def portfolio_quality_audit(p: Portfolio, pub: Publisher, as_of: str = AS_OF) ->
     audit reads each large table once for all of them rather than once per check.
     """
     checkpoint_root(p.leases.sparkSession)
+    p = pub.with_lease_facts(p)
     lease_row = quality.lease_row_checks(p, as_of).checkpoint()
     enrollment_row = quality.enrollment_row_checks(p).checkpoint()
 
@@ -123,6 +124,7 @@ CHURN_DATASETS = ("churn_by_city", "churn_top_properties", "churn_by_activation_
 
 def churn_investigation_refresh(p: Portfolio, pub: Publisher) -> DataFrame:
     """Publish the twelve churn breakdowns; return churn by city."""
+    p = pub.with_lease_facts(p)
     out = pub.put_all({name: (lambda name=name: getattr(churn, name)(p)) for name in CHURN_DATASETS})
     return out["churn_by_city"]
 

@@ -3,6 +3,9 @@
 import pytest
 
 from tenantscope import jobs
+from tenantscope.operators import churn, findings, metrics, quality
+from tenantscope.plans.publishing import Publisher
+from tenantscope.sources.tables import load_portfolio
 
 NO_PYTHON = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 NO_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -54,3 +57,13 @@ def test_benefit_ends_read_only_the_move_out_of_leases(spark, data_root):
     text = plan(jobs.benefit_end_causes(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<resident_id:string,move_out_date:date" in text
     assert "rent_amount" not in text
+
+
+def test_analyses_share_what_residents_enrolled_in(spark, data_root, tmp_path):
+    """Once leases are kept beside their residents' enrollment counts, no analysis of residents reads the enrollments again."""
+    p = load_portfolio(spark, f"{data_root}/odd")
+    shared = Publisher(spark, str(tmp_path)).with_lease_facts(p)
+    for analysis in (churn.churn_by_activation_speed, churn.churn_by_benefit_count, churn.churn_by_activation_status,
+                     churn.churn_lift_by_activation, quality.dq_activation_gap, metrics.core_figures, findings.findings_brief):
+        assert "activation_date" not in plan(analysis(shared)), analysis.__name__
+        assert sorted(analysis(shared).collect(), key=str) == sorted(analysis(p).collect(), key=str), analysis.__name__
