@@ -67,3 +67,9 @@ def test_analyses_share_what_residents_enrolled_in(spark, data_root, tmp_path):
                      churn.churn_lift_by_activation, quality.dq_activation_gap, metrics.core_figures, findings.findings_brief):
         assert "activation_date" not in plan(analysis(shared)), analysis.__name__
         assert sorted(analysis(shared).collect(), key=str) == sorted(analysis(p).collect(), key=str), analysis.__name__
+
+
+def test_revenue_by_benefit_sums_enrollments_by_type_once(spark, data_root, tmp_path):
+    shared = Publisher(spark, str(tmp_path)).with_lease_facts(load_portfolio(spark, f"{data_root}/odd"))
+    text = plan(metrics.mrr_by_benefit(shared)).split("Initial Plan")[0]
+    assert sum("FileScan" in line and "activation_date" in line for line in text.splitlines()) == 1
