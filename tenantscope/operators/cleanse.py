@@ -9,7 +9,7 @@ reduced on each executor before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantscope.sources.schemas import ENROLLMENT_COLUMNS, LEASE_COLUMNS, PROPERTY_COLUMNS
@@ -17,6 +17,8 @@ from tenantscope.sources.tables import table_order
 
 MAX_RENT = 10000
 MAX_FEE = 1000
+# Bits of a row's number within its file.
+ROW_BITS = 40
 
 
 def _first_failure(rules: list[tuple[str, Column]]) -> Column:
@@ -27,13 +29,38 @@ def _first_failure(rules: list[tuple[str, Column]]) -> Column:
     return out
 
 
+def _numbered_files(df: DataFrame) -> DataFrame:
+    """The files of a table in table order, numbered: a row for each file, whatever the table's size."""
+    files = df.select(table_order().alias("_pos")).select("_pos.arrived", "_pos.file").distinct()
+    return F.broadcast(files.withColumn("_file", F.row_number().over(Window.orderBy("arrived", "file")).cast("long")))
+
+
+def _latest_by_place(df: DataFrame, files: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The last row of each key in table order; rows without a key are left out.
+
+    ``_place`` is the number of the row's file and the row in it, in one number: a file's whole
+    path beside every row would be most of what is sorted and exchanged.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(*columns, table_order().alias("_pos"))
+    place = F.shiftleft("_file", ROW_BITS) + F.col("_pos.row")
+    ordered = (rows.join(files, (F.col("_pos.file") == files["file"]) & (F.col("_pos.arrived") == files["arrived"]))
+               .select(*columns, place.alias("_place")))
+    # The place comes first and decides; no two rows share one.  So it is carried once, not also as a separate sort key.
+    latest = ordered.groupBy(key).agg(F.max(F.struct("_place", *[c for c in columns if c != key])).alias("_r"))
+    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key], F.col("_r._place").alias("_place"))
+
+
+def _with_position(df: DataFrame, files: DataFrame) -> DataFrame:
+    """``_place`` replaced by ``_pos``, as ``table_order`` gives it."""
+    row = F.col("_place").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return (df.join(files, F.shiftright("_place", ROW_BITS) == F.col("_file"), "left")
+            .withColumn("_pos", F.struct("arrived", "file", row.alias("row"))).drop("_place", "_file", "arrived", "file"))
+
+
 def latest_per_key(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The last row of each key in table order, with its place ``_pos``; rows without a key are left out."""
-    ordered = df.select(*columns, table_order().alias("_pos"))
-    # The place comes first and decides; no two rows share one.  So it is carried once, not also as a separate sort key.
-    latest = (ordered.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.max(F.struct("_pos", *[c for c in columns if c != key])).alias("_r")))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in columns if c != key], F.col("_r._pos").alias("_pos"))
+    files = _numbered_files(df)
+    return _with_position(_latest_by_place(df, files, key, columns), files)
 
 
 def _known(parents: DataFrame, key: str) -> DataFrame:
@@ -49,7 +76,8 @@ def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
     ``leases`` and ``properties`` must be read straight from files (their table
     order comes from the Parquet scan).  Values are kept as stored.
     """
-    latest = latest_per_key(leases, "resident_id", LEASE_COLUMNS)
+    files = _numbered_files(leases)
+    latest = _latest_by_place(leases, files, "resident_id", LEASE_COLUMNS)
     known = _known(properties, "property_id")
     checked = latest.join(known, latest["property_id"] == known["_known"], "left")
     c = F.col
@@ -63,11 +91,11 @@ def check_leases(leases: DataFrame, properties: DataFrame) -> DataFrame:
         ("rent_amount_null", c("rent_amount").isNull()),
         ("rent_out_of_range", (c("rent_amount") <= 0) | (c("rent_amount") > MAX_RENT)),
     ]
-    flagged = checked.withColumn("failed_rule", _first_failure(rules)).select(*LEASE_COLUMNS, "_pos", "failed_rule")
+    flagged = checked.withColumn("failed_rule", _first_failure(rules)).select(*LEASE_COLUMNS, "_place", "failed_rule")
     null_keys = (leases.where(c("resident_id").isNull())
                  .select(*LEASE_COLUMNS, table_order().alias("_pos"))
                  .withColumn("failed_rule", F.lit("resident_id_null")))
-    return flagged.unionByName(null_keys)
+    return _with_position(flagged, files).unionByName(null_keys)
 
 
 def split_checked(checked: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -115,7 +143,8 @@ def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:
     resident; a resident holding a large share of enrollments is a skewed key
     on the left side, which adaptive execution splits across tasks.
     """
-    latest = latest_per_key(enrollments, "enrollment_id", ENROLLMENT_COLUMNS)
+    files = _numbered_files(enrollments)
+    latest = _latest_by_place(enrollments, files, "enrollment_id", ENROLLMENT_COLUMNS)
     known = _known(leases, "resident_id")
     checked = latest.join(known, latest["resident_id"] == known["_known"], "left")
     c = F.col
@@ -133,11 +162,11 @@ def check_enrollments(enrollments: DataFrame, leases: DataFrame) -> DataFrame:
     flagged = flagged.withColumn(
         "benefit_type",
         F.when(c("failed_rule").isNull(), normal_benefit_type(c("benefit_type"))).otherwise(c("benefit_type")),
-    ).select(*ENROLLMENT_COLUMNS, "_pos", "failed_rule")
+    ).select(*ENROLLMENT_COLUMNS, "_place", "failed_rule")
     null_keys = (enrollments.where(c("enrollment_id").isNull())
                  .select(*ENROLLMENT_COLUMNS, table_order().alias("_pos"))
                  .withColumn("failed_rule", F.lit("enrollment_id_null")))
-    return flagged.unionByName(null_keys)
+    return _with_position(flagged, files).unionByName(null_keys)
 
 
 def enrollment_cleanse(enrollments: DataFrame, leases: DataFrame) -> tuple[DataFrame, DataFrame]:

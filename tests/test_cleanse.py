@@ -83,3 +83,11 @@ def test_place_is_carried_once(spark, data_root):
     leases = load_portfolio(spark, f"{data_root}/sf0.001").leases
     plan = cleanse.latest_per_key(leases, "resident_id", leases.columns)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max(" in plan and "max_by" not in plan
+
+
+def test_no_path_is_sorted_with_a_row(spark, data_root):
+    """Rows are compared by a number for their place; only results name the file."""
+    p = load_portfolio(spark, f"{data_root}/sf0.001")
+    for checked in (cleanse.check_enrollments(p.enrollments, p.leases), cleanse.check_leases(p.leases, p.properties)):
+        plan = checked._jdf.queryExecution().executedPlan().toString()
+        assert "partial_max(struct(_place" in plan and "partial_max(struct(_pos" not in plan
