@@ -85,9 +85,9 @@ def test_place_is_carried_once(spark, data_root):
     assert "partial_max(" in plan and "max_by" not in plan
 
 
-def test_no_path_is_sorted_with_a_row(spark, data_root):
-    """Rows are compared by a number for their place; only results name the file."""
-    p = load_portfolio(spark, f"{data_root}/sf0.001")
+def test_no_path_is_sorted_with_a_row(spark, tmp_path):
+    """Rows are compared by a number for their place; only results name the file.  All rows are invented."""
+    p = load_portfolio(spark, write_tables(spark, tmp_path, rental_properties=[prop("P001")], resident_leases=[lease("R1")], benefit_enrollments=[enr("E1", "R1")]))
     for checked in (cleanse.check_enrollments(p.enrollments, p.leases), cleanse.check_leases(p.leases, p.properties)):
         plan = checked._jdf.queryExecution().executedPlan().toString()
         assert "partial_max(struct(_place" in plan and "partial_max(struct(_pos" not in plan

@@ -6,6 +6,7 @@ from tenantscope import jobs
 from tenantscope.operators import churn, findings, metrics, quality
 from tenantscope.plans.publishing import Publisher
 from tenantscope.sources.tables import load_portfolio
+from tests.portfolio_builder import enr, lease, prop, write_tables
 
 NO_PYTHON = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 NO_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -59,9 +60,18 @@ def test_benefit_ends_read_only_the_move_out_of_leases(spark, data_root):
     assert "rent_amount" not in text
 
 
-def test_analyses_share_what_residents_enrolled_in(spark, data_root, tmp_path):
+def made_portfolio(spark, folder):
+    """A few leases and enrollments as Parquet tables; all rows are invented."""
+    return load_portfolio(spark, write_tables(
+        spark, folder, rental_properties=[prop("P001", city="Alexandria"), prop("P002"), prop("P017")],
+        resident_leases=[lease("R1"), lease("R1", "P002"), lease("R1", out="2023-09-01"), lease("R2", "P017"), lease("R3", None), lease(None), lease(None, "P002")],
+        benefit_enrollments=[enr("E1", "R1", ac="2023-01-06"), enr("E2", "R1", "parking", ac="2023-03-06"), enr(None, "R2", ac="2023-01-30", fee=None),
+                             enr("E3", "R2"), enr("E4", "R9", ac="2023-01-06"), enr("E5", None, ac="2023-01-06")]))
+
+
+def test_analyses_share_what_residents_enrolled_in(spark, tmp_path):
     """Once leases are kept beside their residents' enrollment counts, no analysis of residents reads the enrollments again."""
-    p = load_portfolio(spark, f"{data_root}/odd")
+    p = made_portfolio(spark, tmp_path / "tables")
     shared = Publisher(spark, str(tmp_path)).with_lease_facts(p)
     for analysis in (churn.churn_by_activation_speed, churn.churn_by_benefit_count, churn.churn_by_activation_status,
                      churn.churn_lift_by_activation, quality.dq_activation_gap, metrics.core_figures, findings.findings_brief):
@@ -69,7 +79,7 @@ def test_analyses_share_what_residents_enrolled_in(spark, data_root, tmp_path):
         assert sorted(analysis(shared).collect(), key=str) == sorted(analysis(p).collect(), key=str), analysis.__name__
 
 
-def test_revenue_by_benefit_sums_enrollments_by_type_once(spark, data_root, tmp_path):
-    shared = Publisher(spark, str(tmp_path)).with_lease_facts(load_portfolio(spark, f"{data_root}/odd"))
+def test_revenue_by_benefit_sums_enrollments_by_type_once(spark, tmp_path):
+    shared = Publisher(spark, str(tmp_path)).with_lease_facts(made_portfolio(spark, tmp_path / "tables"))
     text = plan(metrics.mrr_by_benefit(shared)).split("Initial Plan")[0]
     assert sum("FileScan" in line and "activation_date" in line for line in text.splitlines()) == 1
